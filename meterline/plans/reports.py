@@ -155,7 +155,9 @@ def rank_change_history(top_rows: DataFrame, first_month: str) -> DataFrame:
     complete = keyed.where(~nullable)
     runs = complete.withColumn("_island", F.col("_mi") - F.row_number().over(w))
     w_run = Window.partitionBy("pick_up", "drop_off", "ranking", "_island")
-    kept = runs.where(((F.col("_mi") - F.min("_mi").over(w_run)) % 2) == 0)
+    kept = runs.withColumn("_run_start", F.min("_mi").over(w_run)).where(
+        ((F.col("_mi") - F.col("_run_start")) % 2) == 0
+    )
     cols = ["month", "pick_up", "drop_off", "ranking"]
     return kept.select(*cols).unionByName(keyed.where(nullable).select(*cols))
 
@@ -343,3 +345,10 @@ SELECT month, pick_up, drop_off, ranking FROM day_rides WHERE ranking <= {TOP_BO
 
 FIRST_DAY_CURRENT_TOP_SQL = f"""WITH {FIRST_DAY_BOROUGH_RIDES_CTE_SQL}
 SELECT pick_up, drop_off, ranking FROM day_rides WHERE ranking <= {TOP_BOROUGHS}"""
+
+LOCATION_DIM_QUERY_SQL = f"WITH {LOCATION_DIM_SQL} SELECT LocationID, Borough, Zone, load_timestamp FROM dim"
+
+BACKFILL_RANKINGS_SQL = f"""WITH {BOROUGH_RIDES_BY_MONTH_SQL}
+SELECT month, pick_up, drop_off, CAST(total_rides AS BIGINT) AS total_rides, ranking
+FROM borough_rides WHERE month BETWEEN '2023-01' AND '2024-12'
+"""
