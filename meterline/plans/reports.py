@@ -352,3 +352,7 @@ BACKFILL_RANKINGS_SQL = f"""WITH {BOROUGH_RIDES_BY_MONTH_SQL}
 SELECT month, pick_up, drop_off, CAST(total_rides AS BIGINT) AS total_rides, ranking
 FROM borough_rides WHERE month BETWEEN '2023-01' AND '2024-12'
 """
+
+ALL_MONTHS_BOROUGH_RANKING_SQL = f"""WITH {BOROUGH_RIDES_BY_MONTH_SQL}
+SELECT month, pick_up, drop_off, CAST(total_rides AS BIGINT) AS total_rides, ranking FROM borough_rides
+"""

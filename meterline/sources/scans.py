@@ -47,6 +47,12 @@ def _positional(df: DataFrame, names: list[str], what: str, path_hint: str) -> D
     )
 
 
+def is_hidden_name(key: str) -> bool:
+    """Spark's file sources skip files whose name starts with '_' or '.'."""
+    name = key.rsplit("/", 1)[-1]
+    return name.startswith("_") or name.startswith(".")
+
+
 def scan_positional(
     spark: SparkSession, root: str, keys: list[str], names: list[str], what: str
 ) -> DataFrame:
@@ -54,16 +60,19 @@ def scan_positional(
 
     Files are grouped by physical schema (a footer read per file) and each group is read with
     one scan; groups are unioned by name. A file with another column count is refused. Adds
-    ``source_file``, the key.
+    ``source_file``, the key. Files whose names Spark's sources hide ('_x', '.x') are read by
+    :func:`scan_hidden_files`.
     """
     groups: dict[str, list[str]] = defaultdict(list)
     schemas: dict[str, T.StructType] = {}
     base = root.rstrip("/")
-    for key in keys:
+    visible = [k for k in keys if not is_hidden_name(k)]
+    hidden = [k for k in keys if is_hidden_name(k)]
+    for key in visible:
         schema = spark.read.parquet(f"{base}/{key}").schema
         groups[schema.json()].append(f"{base}/{key}")
         schemas[schema.json()] = schema
-    out = None
+    out = scan_hidden_files(spark, root, hidden, names, what) if hidden else None
     for sig, paths in groups.items():
         df = spark.read.schema(schemas[sig]).parquet(*paths)
         part = _positional(df, names, what, paths[0]).withColumn(
@@ -77,6 +86,71 @@ def scan_positional(
     return out
 
 
+def _py_text(v) -> str | None:
+    import datetime as dt
+    import math
+
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        r = repr(v)
+        return format(v, "f") if ("e" in r or "E" in r) else r
+    if isinstance(v, dt.datetime):
+        return v.strftime("%Y-%m-%d %H:%M:%S")
+    return str(v)
+
+
+def scan_hidden_files(
+    spark: SparkSession, root: str, keys: list[str], names: list[str], what: str
+) -> DataFrame:
+    """Read files with hidden names, one task per file, with Arrow inside the task.
+
+    Spark's file index drops names starting with '_' or '.', yet such keys can be real landed
+    files. Each task opens one file through Arrow's file system layer and binds its columns by
+    position to ``names`` as text.
+    """
+    base = root.rstrip("/")
+    out_schema = T.StructType(
+        [T.StructField(n, T.StringType()) for n in names + ["source_file"]]
+    )
+    files = spark.createDataFrame([(k,) for k in keys], "key string").repartition(
+        max(1, len(keys)), "key"
+    )
+
+    def read(batches):
+        import pandas as pd
+        import pyarrow.parquet as pq
+        from pyarrow import fs as pafs
+
+        from urllib.parse import quote, unquote
+
+        if "://" in base and not base.startswith("file:"):
+            filesystem, base_path = pafs.FileSystem.from_uri(quote(base, safe="/:@"))
+            base_path = unquote(base_path)
+        else:
+            filesystem = pafs.LocalFileSystem()
+            base_path = "/" + base.removeprefix("file:").lstrip("/")
+        for batch in batches:
+            for key in batch["key"]:
+                table = pq.read_table(f"{base_path}/{key}", filesystem=filesystem)
+                if table.num_columns != len(names):
+                    raise ValueError(
+                        f"{what} file {key} has {table.num_columns} columns, expected {len(names)}"
+                    )
+                if table.num_rows == 0:
+                    continue
+                cols = {
+                    n: [_py_text(v) for v in table.column(i).to_pylist()]
+                    for i, n in enumerate(names)
+                }
+                cols["source_file"] = [key] * table.num_rows
+                yield pd.DataFrame(cols, columns=names + ["source_file"])
+
+    return files.mapInPandas(read, out_schema)
+
+
 def scan_trip_files(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
     """Trip files bound by position to the 19 bronze text columns, plus ``source_file``."""
     return scan_positional(spark, root, keys, TRIP_COLUMNS, "trip")

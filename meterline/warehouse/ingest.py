@@ -1,8 +1,8 @@
 """Staging landed files into bronze, driven by the file ledger.
 
-One run: list the landing area, keep the keys a loader's pattern matches, drop keys the ledger
-already records (and keys bronze already holds, whose ledger row a stopped run failed to
-write), scan every new file in one pass per physical schema, stamp the rows with the run time
+One run: record files that bronze holds but the ledger lacks (the trace of a run that stopped
+between the two writes), list the landing area, keep the keys a loader's pattern matches, drop
+keys the ledger records, scan every new file in one pass per physical schema, stamp the rows with the run time
 and append them to bronze; only then record one ledger row per new file. A rerun finds nothing
 new and adds nothing.
 """
@@ -24,12 +24,10 @@ BRONZE_TABLE = {"trip": "bronze_trips", "zone": "bronze_zones"}
 
 
 def new_files(wh: Warehouse, landing_root: str, kind: str) -> DataFrame:
-    """Keys of ``kind`` in the landing area that neither the ledger nor bronze records."""
+    """Keys of ``kind`` in the landing area that the ledger does not record."""
     listing = list_landing(wh.spark, landing_root)
     candidates = match_loaders(listing, {kind: LOADER_PATTERNS[kind]}).select("key")
-    fresh = unrecorded(candidates, wh.read("file_ledger"))
-    staged = wh.read(BRONZE_TABLE[kind]).select(F.col("source_file").alias("key")).distinct()
-    return fresh.join(staged, "key", "left_anti")
+    return unrecorded(candidates, wh.read("file_ledger"))
 
 
 def missing_ledger_rows(wh: Warehouse, kind: str = "trip") -> DataFrame:
@@ -82,6 +80,9 @@ def stage_files(
     leaves bronze untouched otherwise. Files with no rows are still recorded in the ledger.
     """
     spark = wh.spark
+    if not replace:
+        # Files a stopped run staged without recording are recorded now, not loaded again.
+        repair_ledger(wh, run_time, kind)
     # The list of new keys is metadata, one entry per file.
     keys = sorted(r["key"] for r in new_files(wh, landing_root, kind).collect())
     if not keys:
