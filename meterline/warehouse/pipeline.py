@@ -72,8 +72,11 @@ def fact_increment(wh: Warehouse) -> DataFrame:
 
 
 def load_fact_increment(wh: Warehouse) -> None:
-    """Append the increment to the month partitions of the fact; a rerun adds nothing."""
-    wh.append("fact_trips", cut_lineage(fact_increment(wh)))
+    """Append the increment to the month partitions of the fact; a rerun adds nothing.
+
+    The mark and the next id are read first, so the append's plan reads bronze only.
+    """
+    wh.append("fact_trips", fact_increment(wh))
 
 
 # ---------------------------------------------------------------- gold runs
@@ -153,13 +156,18 @@ def monthly_refresh(
 
 
 def warehouse_from_tables(spark: SparkSession, tables_dir: str) -> Warehouse:
-    """A new warehouse in the shared scratch space whose bronze holds the staged input rows,
-    with both dimensions and the fact loaded."""
+    """A new warehouse in the shared scratch space whose bronze layer is the staged input
+    tables, read in place, with both dimensions and the fact loaded."""
     use_utc(spark)
-    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
-    wh.create_all()
-    wh.append("bronze_trips", read_table(spark, tables_dir, "raw_trips"))
-    wh.append("bronze_zones", read_table(spark, tables_dir, "raw_zones"))
+    base = tables_dir.rstrip("/")
+    wh = Warehouse(
+        spark,
+        scratch_path(spark, "warehouse"),
+        external={
+            "bronze_trips": f"{base}/raw_trips.parquet",
+            "bronze_zones": f"{base}/raw_zones.parquet",
+        },
+    )
     load_location_dims(wh)
     load_fact_increment(wh)
     return wh

@@ -48,13 +48,18 @@ CATALOG_NAMES = {
 class Warehouse:
     """Path-addressed Parquet tables with create, read, append and replace operations."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, external: dict[str, str] | None = None):
+        """``external`` maps table names to folders or files read in place (read-only), e.g. a
+        bronze layer that another system already stages."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.external = dict(external or {})
 
     # ---------------------------------------------------------------- layout
 
     def path(self, name: str) -> str:
+        if name in self.external:
+            return self.external[name]
         layer = TABLES[name][0]
         return f"{self.root}/{layer}/{name}"
 
@@ -83,19 +88,26 @@ class Warehouse:
 
     def create_all(self) -> list[str]:
         """Create every missing table of the three layers; returns the names created."""
-        return [n for n in TABLES if self.create(n)]
+        return [n for n in TABLES if n not in self.external and self.create(n)]
 
     def reset_all(self) -> None:
         """Recreate every table empty: each folder is overwritten by an empty write."""
         for name in TABLES:
+            if name in self.external:
+                continue
             self._write(self.empty(name), name, "overwrite")
 
     # ---------------------------------------------------------------- reads and writes
 
     def read(self, name: str) -> DataFrame:
+        """The table's rows; a table not created yet reads as empty."""
+        if name not in self.external and not self.exists(name):
+            return self.empty(name)
         return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
 
     def _write(self, df: DataFrame, name: str, mode: str) -> None:
+        if name in self.external:
+            raise ValueError(f"{name} is read in place and cannot be written")
         cols = [f.name for f in self.schema(name).fields]
         part = TABLES[name][2]
         writer = df.select(*cols).write.mode(mode)
@@ -143,7 +155,14 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
         for name, (_, schema, part) in TABLES.items():
             qualified = CATALOG_NAMES[name]
+            self.spark.sql(f"DROP VIEW IF EXISTS {qualified}")
             self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+            if name in self.external:
+                self.spark.sql(
+                    f"CREATE VIEW {qualified} AS SELECT * FROM parquet.`{self.path(name)}`"
+                )
+                continue
+            self.create(name)
             ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
             partitioned = f" PARTITIONED BY ({part})" if part else ""
             self.spark.sql(

@@ -2,20 +2,11 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def tables(name: str) -> str:
-    """Folder of one copy of the input tables, e.g. 'sf0.01' or 'odd'."""
-    return os.path.join(DATA_ROOT, name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = (

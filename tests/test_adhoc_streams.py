@@ -6,8 +6,7 @@ import json
 
 import pytest
 
-from compare import assert_matches_sql, duckdb_rows
-from conftest import tables
+from compare import assert_matches_sql, duckdb_rows, tables
 from meterline.plans import adhoc, reports, streams
 
 # Requests made up for the test; table names are those the warehouse registers.

@@ -6,8 +6,7 @@ import math
 
 import pytest
 
-from compare import assert_matches_sql, duckdb_rows
-from conftest import tables
+from compare import assert_matches_sql, duckdb_rows, tables
 from meterline.plans import analytics as A
 from meterline.plans.fact import FACT_ROWS_SQL
 

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import tables
-from compare import assert_matches_sql
+from compare import assert_matches_sql, tables
 from meterline.plans import questions, reports
 
 CASES = [

@@ -3,8 +3,7 @@ running the months one by one."""
 
 from __future__ import annotations
 
-from compare import duckdb_rows, same_rows
-from conftest import tables
+from compare import duckdb_rows, same_rows, tables
 from meterline.plans import reports
 from meterline.warehouse import pipeline
 

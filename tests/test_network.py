@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from compare import duckdb_rows
-from conftest import tables
+from compare import duckdb_rows, tables
 from meterline.plans import network
 from meterline.plans.fact import FACT_ROWS_SQL
 

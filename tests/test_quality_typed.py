@@ -5,8 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_matches_sql, duckdb_rows, same_rows
-from conftest import tables
+from compare import assert_matches_sql, duckdb_rows, same_rows, tables
 from meterline.plans import fact as fact_plan
 from meterline.plans import quality as Q
 from meterline.plans import reports
