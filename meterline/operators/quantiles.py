@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.session import cut_lineage
 
 
 def _window(cols: Sequence[str]):
@@ -46,10 +46,13 @@ def exact_quantiles(
         .groupBy(*keys, "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    # Bucket ids depend on sampled range bounds; freeze them so every consumer sees one layout.
-    ranged = cut_lineage(
+    # Slice ids come from range bounds sampled once per execution; persisting the sliced table
+    # makes both of its consumers read one layout. A lost block is recomputed through the same
+    # shuffle dependency, so rows land in the same slices again.
+    ranged = (
         counts.repartitionByRange(slices, *[F.col(k).asc_nulls_first() for k in keys], "_v")
         .withColumn("_s", F.spark_partition_id())
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     per_slice = ranged.groupBy(*keys, "_s").agg(F.sum("_c").alias("_sc"))
     offsets = per_slice.select(

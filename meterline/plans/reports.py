@@ -90,8 +90,11 @@ def route_totals(
     """
     if measure == "rides":
         partial = F.count(F.lit(1))
-    else:
+    elif measure == "passengers":
         partial = F.sum(F.col("passenger_count").cast("long"))
+    else:
+        # An already aggregated column of a per-id-route table (see :func:`id_routes`).
+        partial = F.sum(F.col(measure).cast("long"))
     by_ids = trips.groupBy(*group_cols, pickup_id, dropoff_id).agg(partial.alias("_m"))
     named = name_routes(by_ids, pickup_dim, dropoff_dim, attribute, pickup_id, dropoff_id)
     return named.groupBy(*group_cols, "pick_up", "drop_off").agg(
@@ -99,21 +102,42 @@ def route_totals(
     )
 
 
+def id_routes(fact: DataFrame, group_cols: Sequence[str] = ("month",)) -> DataFrame:
+    """Rides and passengers per (group_cols, pickup id, drop-off id): the one fact scan that
+    both month reports can be derived from."""
+    return fact.groupBy(*group_cols, "PULocationID", "DOLocationID").agg(
+        F.count(F.lit(1)).alias("route_rides"),
+        F.sum(F.col("passenger_count").cast("long")).alias("route_passengers"),
+    )
+
+
 def zone_passenger_top(
-    fact: DataFrame, pickup_dim: DataFrame, dropoff_dim: DataFrame, k: int = TOP_ZONES
+    fact: DataFrame,
+    pickup_dim: DataFrame,
+    dropoff_dim: DataFrame,
+    k: int = TOP_ZONES,
+    measure: str = "passengers",
 ) -> DataFrame:
-    """Top-k drop-off zones per pickup zone by passengers, per month of ``fact``; ties kept."""
+    """Top-k drop-off zones per pickup zone by passengers, per month of ``fact``; ties kept.
+
+    ``fact`` may also be an :func:`id_routes` table, with ``measure='route_passengers'``.
+    """
     routes = route_totals(
-        fact, pickup_dim, dropoff_dim, "Zone", ["month"], "passengers", "total_passengers"
+        fact, pickup_dim, dropoff_dim, "Zone", ["month"], measure, "total_passengers"
     )
     return top_k_with_ties(routes, ["month", "pick_up"], "total_passengers", k).select(
         "month", "pick_up", "drop_off", "total_passengers", "ranking"
     )
 
 
-def borough_ride_ranks(fact: DataFrame, pickup_dim: DataFrame, dropoff_dim: DataFrame) -> DataFrame:
-    """Every drop-off borough of each pickup borough ranked by rides, each month on its own."""
-    routes = route_totals(fact, pickup_dim, dropoff_dim, "Borough", ["month"], "rides", "total_rides")
+def borough_ride_ranks(
+    fact: DataFrame, pickup_dim: DataFrame, dropoff_dim: DataFrame, measure: str = "rides"
+) -> DataFrame:
+    """Every drop-off borough of each pickup borough ranked by rides, each month on its own.
+
+    ``fact`` may also be an :func:`id_routes` table, with ``measure='route_rides'``.
+    """
+    routes = route_totals(fact, pickup_dim, dropoff_dim, "Borough", ["month"], measure, "total_rides")
     return rank_within(routes, ["month", "pick_up"], "total_rides").select(
         "month", "pick_up", "drop_off", "total_rides", "ranking"
     )

@@ -12,6 +12,7 @@ from meterline.operators.locations import location_dimension, new_dimension_rows
 from meterline.plans.fact import clean_trips, with_ids
 from meterline.plans.reports import (
     borough_ride_ranks,
+    id_routes,
     current_snapshot,
     rank_change_history,
     rank_changes_step,
@@ -85,14 +86,16 @@ def load_fact_increment(wh: Warehouse) -> None:
 def write_month_reports(wh: Warehouse, month: str) -> None:
     """Replace ``month``'s partition of the three month reports and the current snapshot.
 
-    The borough ranking is computed once (a small per-route table) and reused by the ranking,
-    the rank-change step and the snapshot. The change step compares with the stored changes of
+    The fact partition is scanned once into a per-id-route table that feeds both rankings; the
+    borough ranking is kept and reused by the ranking, the rank-change step and the snapshot. The change step compares with the stored changes of
     the previous month, so a rerun of a month requires rerunning later months.
     """
     fact = wh.read("fact_trips").where(F.col("month") == month)
     dp, dd = wh.read("dim_pickup"), wh.read("dim_dropoff")
-    wh.replace_partition("top_zones_by_passengers", month, zone_passenger_top(fact, dp, dd))
-    ranking = cut_lineage(borough_ride_ranks(fact, dp, dd))
+    routes = cut_lineage(id_routes(fact))
+    top_zones = zone_passenger_top(routes, dp, dd, measure="route_passengers")
+    wh.replace_partition("top_zones_by_passengers", month, top_zones)
+    ranking = cut_lineage(borough_ride_ranks(routes, dp, dd, measure="route_rides"))
     wh.replace_partition("borough_ride_ranking", month, ranking)
     prev = cut_lineage(wh.read_partition("borough_rank_changes", previous_month(month)))
     changes = rank_changes_step(top_of_ranking(ranking), prev)
@@ -119,17 +122,20 @@ def _write_months(wh: Warehouse, table: str, rows: DataFrame, months: list[str])
 def backfill(wh: Warehouse, first: str, last: str) -> None:
     """Write the three month reports for every month of [first, last] and the final snapshot.
 
-    All months are ranked in one pass grouped by month; the rank-change history is folded in
+    The fact range is scanned once into a per-(month, id route) table; all months are ranked
+    from it in one pass grouped by month; the rank-change history is folded in
     closed form (runs of consecutive months per route and rank), equal to running the months
     one by one from ``first``. Months without trips get empty partitions.
     """
     months = month_range(first, last)
     fact = wh.read("fact_trips").where(F.col("month").between(first, last))
     dp, dd = wh.read("dim_pickup"), wh.read("dim_dropoff")
-    ranking = cut_lineage(borough_ride_ranks(fact, dp, dd))
-    _write_months(wh, "top_zones_by_passengers", zone_passenger_top(fact, dp, dd), months)
+    routes = cut_lineage(id_routes(fact))
+    ranking = cut_lineage(borough_ride_ranks(routes, dp, dd, measure="route_rides"))
+    top_zones = cut_lineage(zone_passenger_top(routes, dp, dd, measure="route_passengers"))
+    _write_months(wh, "top_zones_by_passengers", top_zones, months)
     _write_months(wh, "borough_ride_ranking", ranking, months)
-    history = rank_change_history(top_of_ranking(ranking), first)
+    history = cut_lineage(rank_change_history(top_of_ranking(ranking), first))
     _write_months(wh, "borough_rank_changes", history, months)
     wh.overwrite("current_top_boroughs", current_snapshot(ranking.where(F.col("month") == last)))
 
