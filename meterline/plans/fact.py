@@ -15,7 +15,7 @@ bronze row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.functions import (
@@ -83,14 +83,26 @@ def clean_trips(bronze: DataFrame) -> DataFrame:
     )
 
 
-def with_ids(fact: DataFrame, first_id: int | F.Column = 1) -> DataFrame:
-    """Add a bigint ``ID`` unique over the rows, starting at ``first_id``; gaps are allowed.
+def with_ids(fact: DataFrame, first_id: int = 1) -> DataFrame:
+    """Add a dense bigint ``ID``: ``first_id``, ``first_id + 1``, ... one per row, no gaps.
 
-    ``monotonically_increasing_id`` needs no shuffle and is stable for a given scan layout.
+    Each input partition numbers its rows locally; a small table of per-partition row counts
+    (one row per partition) gives every partition its starting offset. No shuffle of the rows
+    is needed, and because ids stay dense, successive loads never approach the bigint limit.
+    The input's partitioning must be deterministic (a file scan and row-wise operators).
     """
-    start = first_id if isinstance(first_id, F.Column) else F.lit(first_id)
-    return fact.select(
-        (start.cast("long") + F.monotonically_increasing_id()).alias("ID"), *FACT_COLUMNS
+    local_bits = (1 << 33) - 1
+    tagged = fact.withColumn("_part", F.spark_partition_id()).withColumn(
+        "_row", F.monotonically_increasing_id().bitwiseAND(F.lit(local_bits))
+    )
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_part",
+        (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"),
+    )
+    return tagged.join(F.broadcast(offsets), "_part").select(
+        (F.lit(first_id).cast("long") + F.col("_offset") + F.col("_row")).alias("ID"),
+        *FACT_COLUMNS,
     )
 
 
