@@ -14,6 +14,7 @@ from meterline.functions.cleaning import (
     present,
     round_half_even_int,
 )
+from meterline.functions.periods import month_before, report_periods, run_month
 
 __all__ = [
     "DEFAULT_TIME",
@@ -25,7 +26,10 @@ __all__ = [
     "file_month",
     "integer_key",
     "is_missing",
+    "month_before",
     "month_label",
     "present",
+    "report_periods",
     "round_half_even_int",
+    "run_month",
 ]

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.functions.periods import month_before
 from meterline.operators.locations import location_dimension, new_dimension_rows
 from meterline.plans.fact import clean_trips, with_ids
 from meterline.plans.reports import (
@@ -26,10 +27,7 @@ from meterline.warehouse.tables import Warehouse
 EMPTY_MARK = dt.datetime(1900, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def previous_month(month: str) -> str:
-    y, m = int(month[:4]), int(month[5:7])
-    y, m = (y - 1, 12) if m == 1 else (y, m - 1)
-    return f"{y:04d}-{m:02d}"
+previous_month = month_before
 
 
 def month_range(first: str, last: str) -> list[str]:
@@ -161,9 +159,11 @@ def monthly_refresh(
 # ---------------------------------------------------------------- queries over the input tables
 
 
-def warehouse_from_tables(spark: SparkSession, tables_dir: str) -> Warehouse:
+def warehouse_from_tables(
+    spark: SparkSession, tables_dir: str, load_fact: bool = True
+) -> Warehouse:
     """A new warehouse in the shared scratch space whose bronze layer is the staged input
-    tables, read in place, with both dimensions and the fact loaded."""
+    tables, read in place, with both dimensions (and, unless told not to, the fact) loaded."""
     use_utc(spark)
     base = tables_dir.rstrip("/")
     wh = Warehouse(
@@ -175,7 +175,8 @@ def warehouse_from_tables(spark: SparkSession, tables_dir: str) -> Warehouse:
         },
     )
     load_location_dims(wh)
-    load_fact_increment(wh)
+    if load_fact:
+        load_fact_increment(wh)
     return wh
 
 
@@ -196,13 +197,13 @@ def backfill_months(
 
 def load_location_dims_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both dimensions loaded from the staged zone rows; returns the pickup dimension."""
-    wh = warehouse_from_tables(spark, tables_dir)
+    wh = warehouse_from_tables(spark, tables_dir, load_fact=False)
     return wh.read("dim_pickup")
 
 
 def rebuild_location_dims_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dimensions emptied and rebuilt from all staged zone rows; returns the pickup dimension."""
-    wh = warehouse_from_tables(spark, tables_dir)
+    wh = warehouse_from_tables(spark, tables_dir, load_fact=False)
     rebuild_location_dims(wh)
     return wh.read("dim_pickup")
 

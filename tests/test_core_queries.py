@@ -27,3 +27,12 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_query_matches_sql(spark, copy, query, sql):
     assert_matches_sql(query(spark, tables(copy)), tables(copy), sql)
+
+
+def test_report_periods(spark):
+    from meterline.functions import month_before, report_periods
+
+    cur, prev = report_periods("2024-06-17", "2024-05-31")
+    row = spark.range(1).select(cur.alias("c"), prev.alias("p")).first()
+    assert (str(row["c"]), str(row["p"])) == ("2024-06-01", "2024-05-01")
+    assert month_before("2024-01") == "2023-12" and month_before("2024-06") == "2024-05"
