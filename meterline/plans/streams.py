@@ -33,7 +33,8 @@ def stream_dedupe_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct trip records per source file after streaming de-duplication."""
     out, ckpt = _paths(spark, "dedupe")
     S.dedupe_trips(spark, S.staged_trip_stream(spark, tables_dir, "raw_trips.parquet"), out, ckpt)
-    return spark.read.parquet(out).groupBy("source_file").agg(F.count(F.lit(1)).alias("trips"))
+    records = spark.read.parquet(out)
+    return records.groupBy("source_file").agg(F.count(F.lit(1)).alias("trips"))
 
 
 def stream_late_trip_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

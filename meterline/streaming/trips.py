@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions import as_wallclock, is_missing
+from meterline.functions import as_wallclock, file_month, is_missing
 from meterline.operators.locations import location_dimension, name_routes
 from meterline.operators.ranking import rank_within
 from meterline.plans.fact import clean_trips
@@ -31,17 +31,22 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def landing_trip_stream(spark: SparkSession, landing_root: str) -> DataFrame:
+def landing_trip_stream(
+    spark: SparkSession, landing_root: str, max_files_per_batch: int = 1000
+) -> DataFrame:
     """New trip files under the landing root as a stream of bronze rows.
 
     Files are read with the 19-column text schema; only keys matching the trip pattern are
     kept. ``load_timestamp`` is the batch's processing time, shared by all rows of a file.
+    A batch takes at most ``max_files_per_batch`` files, so a large backlog is worked off in
+    bounded batches.
     """
     use_utc(spark)
     raw = (
         spark.readStream.schema(RAW_TRIP_TEXT)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.parquet")
+        .option("maxFilesPerTrigger", max_files_per_batch)
         .parquet(landing_root)
     )
     keyed = raw.withColumn("source_file", file_key(landing_root))
@@ -120,17 +125,26 @@ def dedupe_trips(spark: SparkSession, bronze: DataFrame, out_path: str, checkpoi
 
     Each batch collapses its own copies, then anti-joins (NULL equal to NULL) the records the
     table already holds, so a re-staged file, or a batch replayed after a restart, adds nothing.
-    The table itself is the de-duplication state.
+    The table itself is the de-duplication state; it is partitioned by the month named in the
+    file name, so a batch only reads the partitions of the files it carries.
     """
     keys = TRIP_COLUMNS + ["source_file"]
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        fresh = distinct_records(batch).select(*keys, "first_load_timestamp")
+        fresh = distinct_records(batch).select(*keys, "first_load_timestamp").withColumn(
+            "file_month", F.coalesce(file_month("source_file"), F.lit("unknown"))
+        )
+        # The months this batch touches: one value per landed month, a handful per batch.
+        months = [r[0] for r in fresh.select("file_month").distinct().collect()]
         if path_exists(spark, out_path):
-            existing = spark.read.parquet(out_path).select(*keys)
-            cond = [fresh[c].eqNullSafe(existing[c]) for c in keys]
+            existing = (
+                spark.read.parquet(out_path)
+                .where(F.col("file_month").isin(months))
+                .select(*keys, "file_month")
+            )
+            cond = [fresh[c].eqNullSafe(existing[c]) for c in keys + ["file_month"]]
             fresh = fresh.join(existing, cond, "left_anti")
-        fresh.write.mode("append").parquet(out_path)
+        fresh.write.mode("append").partitionBy("file_month").parquet(out_path)
 
     _run(bronze.writeStream.foreachBatch(merge), checkpoint)
 

@@ -87,3 +87,28 @@ def test_records_parse_to_rows(spark):
 )
 def test_streams_equal_tables_at_rest(spark, query, sql):
     assert_matches_sql(query(spark, tables("odd")), tables("odd"), sql)
+
+
+def test_dedupe_stream_replay_adds_nothing(spark, workdir):
+    from meterline.streaming import trips as S
+
+    d = tables("odd")
+    out = workdir + "/dedupe"
+    S.dedupe_trips(spark, S.staged_trip_stream(spark, d, "raw_trips.parquet"), out, workdir + "/c1")
+    first = spark.read.parquet(out).count()
+    # A lost checkpoint replays every file; the table's own records keep the output unchanged.
+    S.dedupe_trips(spark, S.staged_trip_stream(spark, d, "raw_trips.parquet"), out, workdir + "/c2")
+    assert spark.read.parquet(out).count() == first
+    _, expected = duckdb_rows(d, "SELECT COUNT(*) FROM (SELECT DISTINCT * EXCLUDE (load_timestamp) FROM raw_trips)")
+    assert first == expected[0][0]
+
+
+def test_late_alert_stream_restart_emits_nothing_twice(spark, workdir):
+    from meterline.streaming import trips as S
+
+    d = tables("odd")
+    out, ckpt = workdir + "/alerts", workdir + "/ckpt"
+    S.late_trip_alerts(spark, S.staged_trip_stream(spark, d, "raw_trips.parquet"), out, ckpt)
+    n = spark.read.parquet(out).count()
+    S.late_trip_alerts(spark, S.staged_trip_stream(spark, d, "raw_trips.parquet"), out, ckpt)
+    assert spark.read.parquet(out).count() == n > 0
