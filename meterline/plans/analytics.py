@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.functions import DEFAULT_TIME, as_double, calendar_date, integer_key, present
-from meterline.operators.locations import name_routes
 from meterline.operators.quantiles import exact_quantiles
 from meterline.operators.ranking import top_k_with_ties
 from meterline.plans.fact import FACT_ROWS_SQL, bronze_trips, trip_fact

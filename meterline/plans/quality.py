@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterline.functions import as_double, as_wallclock, file_month, integer_key, is_missing, present
+from meterline.functions import as_double, as_wallclock, file_month, integer_key, is_missing
 from meterline.plans.fact import bronze_trips, clean_trips
 from meterline.schemas import TRIP_COLUMNS
 from meterline.session import read_table, use_utc
