@@ -15,6 +15,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterline.session import cut_lineage
+
 
 
 def _window(cols: Sequence[str]):
@@ -34,7 +36,7 @@ def exact_quantiles(
     Quantile p is continuous: with the group's n non-null values sorted, h = p(n-1), and the
     result interpolates linearly between the values at zero-based positions floor(h) and ceil(h).
     Groups are compared null-safely (a NULL key is its own group). Groups without values have
-    no row.
+    no row. The result (one row per group) is computed when the function is called.
     """
     spark = df.sparkSession
     keys = [f"_g{i}" for i in range(len(by))]
@@ -99,4 +101,7 @@ def exact_quantiles(
         h = F.lit(float(p)) * (F.col("_n") - 1)
         lo, hi = F.col(f"_t{2 * i}"), F.col(f"_t{2 * i + 1}")
         outs.append((lo + (hi - lo) * (h - F.floor(h))).alias(name))
-    return picked.select(*[F.col(k).alias(c) for k, c in zip(keys, by)], *outs)
+    # The answer is one row per group: materialise it, then release the persisted slices.
+    result = cut_lineage(picked.select(*[F.col(k).alias(c) for k, c in zip(keys, by)], *outs))
+    ranged.unpersist()
+    return result
