@@ -107,14 +107,27 @@ def with_ids(fact: DataFrame, first_id: int = 1) -> DataFrame:
 
 
 def bronze_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staged bronze trip rows of ``raw_trips``."""
+    """Staged bronze trip rows of ``raw_trips`` (or of a warehouse's bronze layer)."""
     use_utc(spark)
     return read_table(spark, tables_dir, "raw_trips")
 
 
+def stored_fact(tables_dir) -> DataFrame | None:
+    """The typed, month-partitioned fact when ``tables_dir`` is a warehouse, else None."""
+    if hasattr(tables_dir, "read_input"):
+        return tables_dir.read("fact_trips").select(*FACT_COLUMNS)
+    return None
+
+
 def trip_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fact rows of every bronze trip (no ``ID``), the input of the analytic queries."""
-    return clean_trips(bronze_trips(spark, tables_dir))
+    """Fact rows of every bronze trip (no ``ID``), the input of the analytic queries.
+
+    Over a folder of input tables the rows are cleaned from ``raw_trips``; over a warehouse
+    the stored typed fact is read instead (no text parsing, month partitions prunable).
+    """
+    use_utc(spark)
+    stored = stored_fact(tables_dir)
+    return stored if stored is not None else clean_trips(bronze_trips(spark, tables_dir))
 
 
 def pickup_text_starts(prefix: str) -> F.Column:

@@ -23,7 +23,13 @@ from pyspark.sql import functions as F
 from meterline.functions import calendar_date, month_label
 from meterline.operators.locations import location_dimension, name_routes
 from meterline.operators.ranking import rank_within, top_k_with_ties
-from meterline.plans.fact import FACT_ROWS_SQL, bronze_trips, clean_trips, pickup_text_starts
+from meterline.plans.fact import (
+    FACT_ROWS_SQL,
+    bronze_trips,
+    clean_trips,
+    pickup_text_starts,
+    stored_fact,
+)
 from meterline.session import read_table
 
 REPORT_MONTH = "2024-06"
@@ -37,7 +43,11 @@ TOP_BOROUGHS = 10
 
 
 def fact_for_month(spark: SparkSession, tables_dir: str, month: str) -> DataFrame:
-    """Fact rows whose pickup lies in ``month``; the raw-text pre-filter reaches the Parquet scan."""
+    """Fact rows whose pickup lies in ``month``; the raw-text pre-filter reaches the Parquet scan
+    (over a warehouse, the month partition is pruned instead)."""
+    stored = stored_fact(tables_dir)
+    if stored is not None:
+        return stored.where(F.col("month") == month)
     bronze = bronze_trips(spark, tables_dir)
     if not month.startswith("1900-01"):
         bronze = bronze.where(pickup_text_starts(month + "-"))
@@ -46,6 +56,9 @@ def fact_for_month(spark: SparkSession, tables_dir: str, month: str) -> DataFram
 
 def fact_for_months(spark: SparkSession, tables_dir: str, first: str, last: str) -> DataFrame:
     """Fact rows with a pickup month in [first, last]; the text range reaches the Parquet scan."""
+    stored = stored_fact(tables_dir)
+    if stored is not None:
+        return stored.where(F.col("month").between(first, last))
     bronze = bronze_trips(spark, tables_dir)
     if first > "1900-01":
         bronze = bronze.where(
@@ -57,6 +70,11 @@ def fact_for_months(spark: SparkSession, tables_dir: str, first: str, last: str)
 
 def fact_for_day(spark: SparkSession, tables_dir: str, day: str) -> DataFrame:
     """Fact rows whose pickup falls on calendar date ``day`` ('yyyy-MM-dd')."""
+    stored = stored_fact(tables_dir)
+    if stored is not None:
+        return stored.where(
+            (F.col("month") == day[:7]) & (calendar_date("PUDate") == F.lit(day).cast("date"))
+        )
     bronze = bronze_trips(spark, tables_dir)
     if not day.startswith("1900-01-01"):
         bronze = bronze.where(pickup_text_starts(day))
@@ -64,7 +82,9 @@ def fact_for_day(spark: SparkSession, tables_dir: str, day: str) -> DataFrame:
 
 
 def zone_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The location dimension loaded from every staged zone row."""
+    """The location dimension loaded from every staged zone row (a warehouse's stored one)."""
+    if hasattr(tables_dir, "read_input"):
+        return tables_dir.read("dim_pickup")
     return location_dimension(read_table(spark, tables_dir, "raw_zones"))
 
 

@@ -57,6 +57,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one input table, stored as ``<tables_dir>/<name>.parquet``."""
+def read_table(spark: SparkSession, tables_dir, name: str) -> DataFrame:
+    """Read one input table, stored as ``<tables_dir>/<name>.parquet``.
+
+    ``tables_dir`` may also be a warehouse (anything with ``read_input``), whose staged tables
+    then stand in for the input tables.
+    """
+    if hasattr(tables_dir, "read_input"):
+        return tables_dir.read_input(name)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

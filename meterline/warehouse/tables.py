@@ -130,6 +130,19 @@ class Warehouse:
             f"{self.path(name)}/{part}={value}"
         )
 
+    # Input tables that warehouse tables stand in for, when queries run over a warehouse.
+    INPUT_TABLES = {
+        "raw_trips": "bronze_trips",
+        "raw_zones": "bronze_zones",
+        "file_ledger": "file_ledger",
+    }
+
+    def read_input(self, name: str) -> DataFrame:
+        """The warehouse table that holds the rows of input table ``name``."""
+        if name not in self.INPUT_TABLES:
+            raise KeyError(f"a warehouse holds no {name} table")
+        return self.read(self.INPUT_TABLES[name])
+
     def read_partition(self, name: str, value: str) -> DataFrame:
         part = TABLES[name][2]
         return self.read(name).where(F.col(part) == value)

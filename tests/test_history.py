@@ -45,3 +45,20 @@ def test_backfill_equals_monthly_runs(spark):
     pipeline.backfill(wh2, "2024-01", "2024-04")
     for t, rows in one_by_one.items():
         same_rows([tuple(r) for r in wh2.read(t).collect()], rows)
+
+
+def test_queries_over_a_warehouse_equal_queries_over_tables(spark):
+    from meterline.plans import analytics, questions
+
+    d = tables("sf0.01")
+    wh = pipeline.warehouse_from_tables(spark, d)
+    for q in (
+        questions.all_answers,
+        reports.top_zones_by_passengers,
+        reports.borough_ride_ranking_first_day,
+        reports.borough_rank_changes,
+        analytics.monthly_trip_summary,
+        analytics.distance_quartiles_by_borough,
+        analytics.tip_rate_by_borough,
+    ):
+        same_rows([tuple(r) for r in q(spark, wh).collect()], [tuple(r) for r in q(spark, d).collect()])
