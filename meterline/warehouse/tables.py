@@ -168,8 +168,9 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
         for name, (_, schema, part) in TABLES.items():
             qualified = CATALOG_NAMES[name]
-            self.spark.sql(f"DROP VIEW IF EXISTS {qualified}")
-            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+            if self.spark.catalog.tableExists(qualified):
+                kind = self.spark.catalog.getTable(qualified).tableType
+                self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {qualified}")
             if name in self.external:
                 self.spark.sql(
                     f"CREATE VIEW {qualified} AS SELECT * FROM parquet.`{self.path(name)}`"

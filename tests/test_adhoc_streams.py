@@ -112,3 +112,11 @@ def test_late_alert_stream_restart_emits_nothing_twice(spark, workdir):
     n = spark.read.parquet(out).count()
     S.late_trip_alerts(spark, S.staged_trip_stream(spark, d, "raw_trips.parquet"), out, ckpt)
     assert spark.read.parquet(out).count() == n > 0
+
+
+def test_layers_can_be_registered_again(spark):
+    d = tables("sf0.001")
+    assert adhoc.run_query(spark, d).count() > 0
+    assert adhoc.create_warehouse_tables(spark, d).count() == 11
+    rows = adhoc.run_query(spark, d, "SELECT COUNT(*) AS n FROM bronze.staging_yellow_trips").first()
+    assert rows["n"] > 0
