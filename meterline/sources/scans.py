@@ -53,6 +53,23 @@ def is_hidden_name(key: str) -> bool:
     return name.startswith("_") or name.startswith(".")
 
 
+def _common_schema(spark: SparkSession, paths: list[str], width: int) -> T.StructType | None:
+    """The files' shared schema when they all have the same ``width`` columns, else None.
+
+    Footers are merged by Spark's distributed schema merge in one job; if the merged schema has
+    exactly ``width`` columns, every file carries the same names, so one scan reads them all.
+    """
+    if not paths:
+        return None
+    try:
+        merged = spark.read.option("mergeSchema", "true").parquet(*paths).schema
+    except Exception:
+        return None
+    if len(merged.fields) != width:
+        return None
+    return merged
+
+
 def scan_positional(
     spark: SparkSession, root: str, keys: list[str], names: list[str], what: str
 ) -> DataFrame:
@@ -68,10 +85,16 @@ def scan_positional(
     base = root.rstrip("/")
     visible = [k for k in keys if not is_hidden_name(k)]
     hidden = [k for k in keys if is_hidden_name(k)]
-    for key in visible:
-        schema = spark.read.parquet(f"{base}/{key}").schema
-        groups[schema.json()].append(f"{base}/{key}")
-        schemas[schema.json()] = schema
+    paths = [f"{base}/{key}" for key in visible]
+    merged = _common_schema(spark, paths, len(names))
+    if merged is not None:
+        groups[merged.json()] = paths
+        schemas[merged.json()] = merged
+    else:
+        for path in paths:
+            schema = spark.read.parquet(path).schema
+            groups[schema.json()].append(path)
+            schemas[schema.json()] = schema
     out = scan_hidden_files(spark, root, hidden, names, what) if hidden else None
     for sig, paths in groups.items():
         df = spark.read.schema(schemas[sig]).parquet(*paths)

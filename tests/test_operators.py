@@ -105,3 +105,44 @@ def test_rank_history_with_gaps_and_nulls(spark):
         ("2024-01", "A", "B", 1), ("2024-03", "A", "B", 1), ("2024-05", "A", "B", 1),
         ("2024-02", None, "B", 2), ("2024-03", None, "B", 2),
     ], key=key)
+
+
+def test_positional_scan_mixes_layouts(spark, workdir):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from meterline.schemas import TRIP_COLUMNS
+    from meterline.sources.scans import scan_trip_files
+
+    root = os.path.join(workdir, "landing")
+    os.makedirs(os.path.join(root, "trip data", "x"), exist_ok=True)
+    # Made-up trip rows: one text file with the landing names, one typed file with other names,
+    # one file whose name Spark's file index would hide.
+    text = pa.table({c: ["1" if i == 0 else f"v{i}"] for i, c in enumerate(TRIP_COLUMNS)})
+    pq.write_table(text, os.path.join(root, "trip data", "a.parquet"))
+    typed = pa.table({f"c{i}": [float(i) + 0.5] if i % 2 else [i] for i in range(19)})
+    pq.write_table(typed, os.path.join(root, "trip data", "x", "b.parquet"))
+    pq.write_table(text, os.path.join(root, "trip data", "_c.parquet"))
+    keys = ["trip data/a.parquet", "trip data/x/b.parquet", "trip data/_c.parquet"]
+    rows = {r["source_file"]: r for r in scan_trip_files(spark, root, keys).collect()}
+    assert set(rows) == set(keys)
+    assert rows["trip data/a.parquet"]["trip_distance"] == "v4"
+    assert rows["trip data/x/b.parquet"]["VendorID"] == "0"
+    assert rows["trip data/x/b.parquet"]["tpep_pickup_datetime"] == "1.5"
+    assert rows["trip data/_c.parquet"]["airport_fee"] == "v18"
+
+
+def test_positional_scan_refuses_other_widths(spark, workdir):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from meterline.sources.scans import scan_trip_files
+
+    os.makedirs(os.path.join(workdir, "l"), exist_ok=True)
+    pq.write_table(pa.table({"a": ["1"], "b": ["2"]}), os.path.join(workdir, "l", "narrow.parquet"))
+    with pytest.raises(ValueError):
+        scan_trip_files(spark, workdir, ["l/narrow.parquet"]).collect()
