@@ -78,6 +78,44 @@ def load_fact_increment(wh: Warehouse) -> None:
     wh.append("fact_trips", fact_increment(wh))
 
 
+def superseded_stamps(bronze: DataFrame) -> DataFrame:
+    """Load stamps that only earlier stagings of re-staged files carry.
+
+    Each staging of a file has its own stamp; a stamp is superseded when every file staged
+    with it was staged again later. Stamps of any file's latest staging are never superseded.
+    """
+    stagings = bronze.groupBy("source_file", "load_timestamp").agg(F.count(F.lit(1)).alias("_n"))
+    latest = stagings.groupBy("source_file").agg(F.max("load_timestamp").alias("_latest"))
+    marked = stagings.join(latest, "source_file").select(
+        "load_timestamp", (F.col("load_timestamp") < F.col("_latest")).alias("_old")
+    )
+    return (
+        marked.groupBy("load_timestamp")
+        .agg(F.min(F.col("_old").cast("int")).alias("_all_old"))
+        .where(F.col("_all_old") == 1)
+        .select("load_timestamp")
+    )
+
+
+def merge_restaged_files(wh: Warehouse) -> list[str]:
+    """Remove from the fact the rows of earlier stagings of files that were staged again.
+
+    Only the month partitions holding such rows are rewritten; the latest staging's rows stay,
+    so a rerun finds nothing to remove. Returns the months rewritten.
+    """
+    old = cut_lineage(superseded_stamps(wh.read("bronze_trips")))
+    fact = wh.read("fact_trips")
+    hit = fact.join(F.broadcast(old), "load_timestamp", "left_semi")
+    # The affected months: one label per month with superseded rows.
+    months = sorted(r[0] for r in hit.select("month").distinct().collect())
+    for month in months:
+        kept = cut_lineage(
+            wh.read_partition("fact_trips", month).join(F.broadcast(old), "load_timestamp", "left_anti")
+        )
+        wh.replace_partition("fact_trips", month, kept)
+    return months
+
+
 # ---------------------------------------------------------------- gold runs
 
 

@@ -62,3 +62,18 @@ def test_queries_over_a_warehouse_equal_queries_over_tables(spark):
         analytics.tip_rate_by_borough,
     ):
         same_rows([tuple(r) for r in q(spark, wh).collect()], [tuple(r) for r in q(spark, d).collect()])
+
+
+def test_restaged_file_rows_are_replaced_in_the_fact(spark):
+    from meterline.plans.quality import staging_summary
+
+    d = tables("sf0.01")
+    wh = pipeline.warehouse_from_tables(spark, d)
+    before = wh.read("fact_trips").count()
+    replaced = sum(r["replaced_rows"] for r in staging_summary(wh.read("bronze_trips")).collect())
+    assert replaced > 0
+    months = pipeline.merge_restaged_files(wh)
+    assert months
+    assert wh.read("fact_trips").count() == before - replaced
+    assert pipeline.merge_restaged_files(wh) == []
+    assert wh.read("fact_trips").count() == before - replaced
