@@ -1,0 +1 @@
+"""Landing-area listing, loader patterns and the scans that stage landed files."""

@@ -1,0 +1 @@
+"""The Parquet warehouse: table layout, ledger-driven staging, loads and report runs."""
