@@ -364,6 +364,46 @@ def heavy_hitter_routes(spark: SparkSession, tables_dir: str, share: float = 0.0
     return counts.where(F.col("trips_estimate") >= F.lit(share) * n)
 
 
+OUTLIER_MIN_TRIPS = 30
+
+
+def route_fare_outliers(
+    spark: SparkSession, tables_dir: str, min_trips: int = OUTLIER_MIN_TRIPS
+) -> DataFrame:
+    """Per id route with enough paid trips: fare-per-mile quartiles, Tukey fences and the number
+    of trips outside them, for refund and meter-error review.
+
+    Rows are fact trips with distance > 0 and total > 0; fare per mile = total / distance. The
+    quartiles come from the distributed exact-quantile operator grouped by route, so a hot route
+    is spread over range slices; the fences (one row per route) are then joined back to count
+    the outliers.
+    """
+    fact = trip_fact(spark, tables_dir)
+    rows = fact.where((F.col("trip_distance") > 0) & (F.col("total_amount") > 0)).select(
+        "PULocationID", "DOLocationID", (F.col("total_amount") / F.col("trip_distance")).alias("fpm")
+    )
+    route = ["PULocationID", "DOLocationID"]
+    counts = rows.groupBy(*route).agg(F.count(F.lit(1)).alias("trips")).where(
+        F.col("trips") >= min_trips
+    )
+    busy = rows.join(counts.select(*route), route, "left_semi")
+    quartiles = exact_quantiles(busy, "fpm", [0.25, 0.5, 0.75], ["q1", "median", "q3"], by=route)
+    iqr = F.col("q3") - F.col("q1")
+    fences = quartiles.select(
+        *route, "q1", "median", "q3",
+        (F.col("q1") - 1.5 * iqr).alias("low_fence"),
+        (F.col("q3") + 1.5 * iqr).alias("high_fence"),
+    )
+    flagged = busy.join(fences.select(*route, "low_fence", "high_fence"), route).groupBy(*route).agg(
+        F.count_if((F.col("fpm") < F.col("low_fence")) | (F.col("fpm") > F.col("high_fence")))
+        .cast("long")
+        .alias("outliers")
+    )
+    return counts.join(fences, route).join(flagged, route).select(
+        *route, "trips", "q1", "median", "q3", "low_fence", "high_fence", "outliers"
+    )
+
+
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 20240601
 
@@ -518,3 +558,16 @@ WHERE location_id NOT IN (SELECT LocationID FROM dim) GROUP BY 1, 2"""
 HEAVY_HITTER_ROUTES_SQL = f"""WITH {FACT_ROWS_SQL}
 SELECT PULocationID, DOLocationID, CAST(COUNT(*) AS BIGINT) AS trips_estimate FROM fact
 GROUP BY 1, 2 HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM fact)"""
+
+ROUTE_FARE_OUTLIERS_SQL = f"""WITH {FACT_ROWS_SQL},
+r AS (SELECT PULocationID, DOLocationID, total_amount / trip_distance AS fpm FROM fact
+      WHERE trip_distance > 0 AND total_amount > 0),
+q AS (SELECT PULocationID, DOLocationID, CAST(COUNT(*) AS BIGINT) AS trips,
+             quantile_cont(fpm, 0.25) AS q1, quantile_cont(fpm, 0.5) AS median,
+             quantile_cont(fpm, 0.75) AS q3
+      FROM r GROUP BY 1, 2 HAVING COUNT(*) >= {OUTLIER_MIN_TRIPS}),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS low_fence, q3 + 1.5 * (q3 - q1) AS high_fence FROM q)
+SELECT f.PULocationID, f.DOLocationID, f.trips, f.q1, f.median, f.q3, f.low_fence, f.high_fence,
+       CAST(COUNT(*) FILTER (WHERE r.fpm < f.low_fence OR r.fpm > f.high_fence) AS BIGINT) AS outliers
+FROM f JOIN r USING (PULocationID, DOLocationID)
+GROUP BY ALL"""

@@ -31,6 +31,7 @@ CASES = [
     (A.service_zone_trip_mix, A.SERVICE_ZONE_TRIP_MIX_SQL),
     (A.unknown_location_trips, A.UNKNOWN_LOCATION_TRIPS_SQL),
     (A.heavy_hitter_routes, A.HEAVY_HITTER_ROUTES_SQL),
+    (A.route_fare_outliers, A.ROUTE_FARE_OUTLIERS_SQL),
 ]
 
 
