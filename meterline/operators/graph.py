@@ -32,7 +32,7 @@ def route_edges(fact: DataFrame, min_trips: int = 1) -> DataFrame:
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-12,
+    tol: float = 1e-10,
     max_rounds: int = 1000,
     rounds_per_check: int = 10,
 ) -> DataFrame:

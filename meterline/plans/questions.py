@@ -82,8 +82,9 @@ def distance_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 def all_answers(spark: SparkSession, tables_dir: str, day: str = QUESTION_DAY) -> DataFrame:
     """The four questions in one result: one row per longest-trip row, or one row if none.
 
-    Counts and moments share a single scan-and-aggregate; the longest-trip rows are joined to
-    it on a constant key (one-row side), keeping a row with a NULL day for an empty fact.
+    One aggregate gives the counts and the distance moments; the longest trips are found
+    against that aggregate's maximum; the quartiles come from the exact-quantile operator. The
+    one-row parts are joined on a constant key, keeping a row with a NULL day for an empty fact.
     """
     fact = trip_fact(spark, tables_dir)
     d = F.lit(day).cast("date")
@@ -92,14 +93,21 @@ def all_answers(spark: SparkSession, tables_dir: str, day: str = QUESTION_DAY) -
         F.count_if((calendar_date("PUDate") == d) & (calendar_date("DODate") == d))
         .cast("long")
         .alias("trips_on_day"),
+        F.avg("trip_distance").alias("mean_distance"),
+        F.stddev_samp("trip_distance").alias("stddev_distance"),
+        F.min("trip_distance").alias("min_distance"),
+        F.max("trip_distance").alias("max_distance"),
     ).withColumn("_one", F.lit(1))
-    days = longest_trip_days(fact).select(
-        F.lit(1).alias("_one"), F.col("trip_date").alias("longest_trip_day")
+    longest = head.select("max_distance").scalar()
+    days = fact.where(F.col("trip_distance") == longest).select(
+        F.lit(1).alias("_one"), calendar_date("PUDate").alias("longest_trip_day")
+    )
+    quartiles = exact_quantiles(
+        fact.withColumn("_one", F.lit(1)), "trip_distance", QUARTILES, QUARTILE_NAMES, by=["_one"]
     )
-    stats = distance_summary(fact).withColumn("_one", F.lit(1))
     return (
         head.join(days, "_one", "left")
-        .join(stats, "_one", "left")
+        .join(quartiles, "_one", "left")
         .select("total_trips", "trips_on_day", "longest_trip_day", *DISTANCE_STATS)
     )
 
