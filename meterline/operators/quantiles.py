@@ -30,6 +30,7 @@ def exact_quantiles(
     names: Sequence[str],
     by: Sequence[str] = (),
     slices: int | None = None,
+    moments: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per group of ``by`` with a column per probability in ``probs``.
 
@@ -37,8 +38,17 @@ def exact_quantiles(
     result interpolates linearly between the values at zero-based positions floor(h) and ceil(h).
     Groups are compared null-safely (a NULL key is its own group). Groups without values have
     no row. The result (one row per group) is computed when the function is called.
+
+    ``moments``, five column names, adds the group's count, mean, sample standard deviation
+    (NULL below two values), minimum and maximum, computed from the same (value, count) table
+    (two passes over it: the mean, then squared deviations), so the input is scanned once.
     """
     spark = df.sparkSession
+    if not by:
+        # One group: a constant key keeps every join below an equi-join.
+        df, by, whole = df.withColumn("_all", F.lit(1)), ["_all"], True
+    else:
+        whole = False
     keys = [f"_g{i}" for i in range(len(by))]
     slices = slices or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
@@ -47,6 +57,8 @@ def exact_quantiles(
         .select(*[F.col(c).alias(k) for c, k in zip(by, keys)], F.col(value).cast("double").alias("_v"))
         .groupBy(*keys, "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
+        # Kept for the range sampling, the slicing and the moments: the input is scanned once.
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     # Slice ids come from range bounds sampled once per execution; persisting the sliced table
     # makes both of its consumers read one layout. A lost block is recomputed through the same
@@ -101,7 +113,49 @@ def exact_quantiles(
         h = F.lit(float(p)) * (F.col("_n") - 1)
         lo, hi = F.col(f"_t{2 * i}"), F.col(f"_t{2 * i + 1}")
         outs.append((lo + (hi - lo) * (h - F.floor(h))).alias(name))
-    # The answer is one row per group: materialise it, then release the persisted slices.
-    result = cut_lineage(picked.select(*[F.col(k).alias(c) for k, c in zip(keys, by)], *outs))
+    answer = picked.select(*keys, *outs)
+    if moments:
+        answer = answer.join(_moments(counts, keys, moments), _null_safe(keys, "_m"), "left").drop(
+            *["_m" + k for k in keys]
+        )
+    # The answer is one row per group: materialise it, then release the persisted tables.
+    result = cut_lineage(
+        answer.select(*[F.col(k).alias(c) for k, c in zip(keys, by)], *names, *(moments or []))
+    )
+    if whole:
+        result = result.drop("_all")
     ranged.unpersist()
+    counts.unpersist()
     return result
+
+
+def _null_safe(keys: Sequence[str], prefix: str) -> list[F.Column]:
+    return [F.col(k).eqNullSafe(F.col(prefix + k)) for k in keys]
+
+
+def _moments(counts: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Count, mean, sample standard deviation, minimum and maximum per group from (v, c) rows."""
+    n_name, mean_name, sd_name, min_name, max_name = names
+    first = counts.groupBy(*keys).agg(
+        F.sum("_c").alias("_n"),
+        (F.sum(F.col("_v") * F.col("_c")) / F.sum("_c")).alias("_mean"),
+        F.min("_v").alias("_min"),
+        F.max("_v").alias("_max"),
+    )
+    means = first.select(*[F.col(k).alias("_a" + k) for k in keys], F.col("_mean").alias("_amean"))
+    spread = (
+        counts.join(means, _null_safe(keys, "_a"))
+        .groupBy(*keys)
+        .agg(F.sum(F.col("_c") * (F.col("_v") - F.col("_amean")) ** 2).alias("_ss"))
+        .select(*[F.col(k).alias("_b" + k) for k in keys], "_ss")
+    )
+    out = first.join(spread, _null_safe(keys, "_b"), "left")
+    sd = F.when(F.col("_n") > 1, F.sqrt(F.col("_ss") / (F.col("_n") - 1)))
+    return out.select(
+        *[F.col(k).alias("_m" + k) for k in keys],
+        F.col("_n").alias(n_name),
+        F.col("_mean").alias(mean_name),
+        sd.alias(sd_name),
+        F.col("_min").alias(min_name),
+        F.col("_max").alias(max_name),
+    )

@@ -44,19 +44,18 @@ def longest_trip_days(fact: DataFrame) -> DataFrame:
 def distance_summary(fact: DataFrame) -> DataFrame:
     """One row: mean, sample standard deviation, extremes and exact quartiles of distance.
 
-    The moments come from one partial aggregate; the quartiles from the distributed exact
-    quantile operator. Every column is NULL for an empty fact.
+    Everything comes from one pass of the exact-quantile operator over the (distance, count)
+    table; every column is NULL for an empty fact.
     """
-    moments = fact.agg(
-        F.avg("trip_distance").alias("mean_distance"),
-        F.stddev_samp("trip_distance").alias("stddev_distance"),
-        F.min("trip_distance").alias("min_distance"),
-        F.max("trip_distance").alias("max_distance"),
+    stats = exact_quantiles(
+        fact,
+        "trip_distance",
+        QUARTILES,
+        QUARTILE_NAMES,
+        moments=("_n", "mean_distance", "stddev_distance", "min_distance", "max_distance"),
     ).withColumn("_one", F.lit(1))
-    quartiles = exact_quantiles(
-        fact.withColumn("_one", F.lit(1)), "trip_distance", QUARTILES, QUARTILE_NAMES, by=["_one"]
-    )
-    return moments.join(quartiles, "_one", "left").select(*DISTANCE_STATS)
+    base = fact.sparkSession.range(1).select(F.lit(1).alias("_one"))
+    return base.join(stats, "_one", "left").select(*DISTANCE_STATS)
 
 
 def total_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,9 +81,9 @@ def distance_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 def all_answers(spark: SparkSession, tables_dir: str, day: str = QUESTION_DAY) -> DataFrame:
     """The four questions in one result: one row per longest-trip row, or one row if none.
 
-    One aggregate gives the counts and the distance moments; the longest trips are found
-    against that aggregate's maximum; the quartiles come from the exact-quantile operator. The
-    one-row parts are joined on a constant key, keeping a row with a NULL day for an empty fact.
+    One aggregate gives the counts; the distance statistics come from one pass of the
+    exact-quantile operator, whose maximum also selects the longest trips. The one-row parts are
+    joined on a constant key, keeping a row with a NULL day for an empty fact.
     """
     fact = trip_fact(spark, tables_dir)
     d = F.lit(day).cast("date")
@@ -93,21 +92,15 @@ def all_answers(spark: SparkSession, tables_dir: str, day: str = QUESTION_DAY) -
         F.count_if((calendar_date("PUDate") == d) & (calendar_date("DODate") == d))
         .cast("long")
         .alias("trips_on_day"),
-        F.avg("trip_distance").alias("mean_distance"),
-        F.stddev_samp("trip_distance").alias("stddev_distance"),
-        F.min("trip_distance").alias("min_distance"),
-        F.max("trip_distance").alias("max_distance"),
     ).withColumn("_one", F.lit(1))
-    longest = head.select("max_distance").scalar()
+    stats = distance_summary(fact).withColumn("_one", F.lit(1))
+    longest = stats.select("max_distance").scalar()
     days = fact.where(F.col("trip_distance") == longest).select(
         F.lit(1).alias("_one"), calendar_date("PUDate").alias("longest_trip_day")
     )
-    quartiles = exact_quantiles(
-        fact.withColumn("_one", F.lit(1)), "trip_distance", QUARTILES, QUARTILE_NAMES, by=["_one"]
-    )
     return (
         head.join(days, "_one", "left")
-        .join(quartiles, "_one", "left")
+        .join(stats, "_one", "left")
         .select("total_trips", "trips_on_day", "longest_trip_day", *DISTANCE_STATS)
     )
 

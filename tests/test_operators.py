@@ -146,3 +146,26 @@ def test_positional_scan_refuses_other_widths(spark, workdir):
     pq.write_table(pa.table({"a": ["1"], "b": ["2"]}), os.path.join(workdir, "l", "narrow.parquet"))
     with pytest.raises(ValueError):
         scan_trip_files(spark, workdir, ["l/narrow.parquet"]).collect()
+
+
+def test_exact_quantile_moments_match_numpy(spark):
+    rng = random.Random(3)
+    rows = [("a", float(rng.choice([0.0, 1.25, 2.5, 2.5, 900.0]))) for _ in range(500)]
+    rows += [(None, round(rng.uniform(0, 3), 2)) for _ in range(40)] + [("one", 7.0), ("a", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    out = {
+        r["g"]: r
+        for r in exact_quantiles(
+            df, "v", [0.5], ["med"], by=["g"], moments=("n", "mean", "sd", "lo", "hi")
+        ).collect()
+    }
+    for g in ("a", None, "one"):
+        vals = np.array([v for k, v in rows if k == g and v is not None])
+        r = out[g]
+        assert r["n"] == len(vals)
+        assert r["mean"] == pytest.approx(vals.mean(), rel=1e-12)
+        assert (r["lo"], r["hi"]) == (vals.min(), vals.max())
+        if len(vals) > 1:
+            assert r["sd"] == pytest.approx(vals.std(ddof=1), rel=1e-10)
+        else:
+            assert r["sd"] is None
