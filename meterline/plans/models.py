@@ -1,4 +1,4 @@
-"""Learned models over the trip fact: fare and duration regressors judged on a later year, an
+"""Learned models over the trip fact: fare and duration regressors evaluated on a later year, an
 hourly demand forecast per zone, and clusters of zones with similar daily pickup patterns.
 
 Training and scoring run on Spark ML (distributed feature assembly, tree and linear learners);
@@ -44,7 +44,7 @@ def model_rows(fact: DataFrame) -> DataFrame:
     )
 
 
-def _fit_and_judge(
+def _fit_and_evaluate(
     spark: SparkSession, rows: DataFrame, label: str, features: list[str], learner, name: str
 ) -> DataFrame:
     train = cut_lineage(rows.where(F.col("year") == TRAIN_YEAR))
@@ -58,8 +58,8 @@ def _fit_and_judge(
     scored.write.mode("overwrite").parquet(f"{base}/predictions")
     predictions = spark.read.parquet(f"{base}/predictions")
     mean = train.agg(F.avg(label).alias("_mean")).withColumn("_k", F.lit(1))
-    judged = predictions.withColumn("_k", F.lit(1)).join(F.broadcast(mean), "_k")
-    err = judged.agg(
+    scored_mean = predictions.withColumn("_k", F.lit(1)).join(F.broadcast(mean), "_k")
+    err = scored_mean.agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.sqrt(F.avg((F.col(label) - F.col("_mean")) ** 2)).alias("baseline_rmse"),
         F.sqrt(F.avg((F.col(label) - F.col("prediction")) ** 2)).alias("rmse"),
@@ -71,7 +71,7 @@ def _fit_and_judge(
 def fare_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict a trip's total amount from distance, minutes, time, locations and passengers.
 
-    Gradient-boosted trees on 2023 trips, judged on 2024 trips against the train-mean baseline.
+    Gradient-boosted trees on 2023 trips, evaluated on 2024 trips against the train-mean baseline.
     """
     rows = model_rows(trip_fact(spark, tables_dir))
     features = [
@@ -87,13 +87,13 @@ def fare_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     learner = GBTRegressor(
         featuresCol="features", labelCol="total_amount", maxIter=30, maxDepth=5, seed=11
     )
-    return _fit_and_judge(spark, rows, "total_amount", features, learner, "fare-model")
+    return _fit_and_evaluate(spark, rows, "total_amount", features, learner, "fare-model")
 
 
 def duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict trip minutes from distance, pickup time, locations, passengers and payment type.
 
-    A linear model on 2023 trips (minutes grow nearly linearly with distance), judged on 2024.
+    A linear model on 2023 trips (minutes grow nearly linearly with distance), evaluated on 2024.
     """
     rows = model_rows(trip_fact(spark, tables_dir))
     features = [
@@ -106,7 +106,7 @@ def duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         "payment_type",
     ]
     learner = LinearRegression(featuresCol="features", labelCol="minutes")
-    return _fit_and_judge(spark, rows, "minutes", features, learner, "duration-model")
+    return _fit_and_evaluate(spark, rows, "minutes", features, learner, "duration-model")
 
 
 # ---------------------------------------------------------------- demand forecast
