@@ -26,12 +26,14 @@ def as_text(c: F.Column, dtype: T.DataType) -> F.Column:
         return c.cast("timestamp_ntz").cast("string")
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
         text = c.cast("double").cast("string")
+        # Java prints very large and very small doubles in scientific form; write those out in
+        # plain decimals (values beyond 38 digits keep the scientific text).
         plain = F.regexp_replace(
-            F.format_number(c.cast("decimal(38,18)"), 18), ",", ""
+            F.format_number(c.try_cast("decimal(38,18)"), 18), ",", ""
         )
         plain = F.regexp_replace(plain, r"(\.[0-9]*?)0+$", "$1")
         plain = F.regexp_replace(plain, r"\.$", ".0")
-        return F.when(text.contains("E"), plain).otherwise(text)
+        return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
     return c.cast("string")
 
 
