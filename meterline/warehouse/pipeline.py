@@ -20,7 +20,7 @@ from meterline.plans.reports import (
     top_of_ranking,
     zone_passenger_top,
 )
-from meterline.session import cut_lineage, read_table, scratch_path, use_utc
+from meterline.session import cut_lineage, path_exists, read_table, scratch_path, use_utc
 from meterline.warehouse.ingest import stage_files
 from meterline.warehouse.tables import Warehouse
 
@@ -56,9 +56,31 @@ def rebuild_location_dims(wh: Warehouse) -> None:
         wh.overwrite(table, dim)
 
 
+def _marks_path(wh: Warehouse) -> str:
+    # Beside the fact, not inside it; the leading '_' keeps it out of table listings.
+    return f"{wh.root}/silver/_fact_marks"
+
+
 def fact_mark(wh: Warehouse) -> tuple[dt.datetime, int]:
-    """The fact's latest load stamp (1900-01-01 when empty) and the next free ID."""
-    row = wh.read("fact_trips").agg(F.max("load_timestamp"), F.max("ID")).first()
+    """The fact's latest load stamp (1900-01-01 when empty) and the next free ID.
+
+    Each load records its mark in a one-row-per-load table beside the fact. The recorded mark
+    is trusted only after checking that no fact row lies beyond it, a filter Parquet answers
+    from row-group statistics; otherwise (or with no record) the fact's two columns are scanned.
+    """
+    spark = wh.spark
+    fact = wh.read("fact_trips")
+    if path_exists(spark, _marks_path(wh)):
+        rec = spark.read.parquet(_marks_path(wh)).agg(
+            F.max("load_timestamp"), F.max("next_id")
+        ).first()
+        if rec[0] is not None:
+            beyond = fact.where(
+                (F.col("load_timestamp") > F.lit(rec[0])) | (F.col("ID") >= F.lit(rec[1]))
+            )
+            if beyond.isEmpty():
+                return rec[0], int(rec[1])
+    row = fact.agg(F.max("load_timestamp"), F.max("ID")).first()
     mark = row[0] if row[0] is not None else EMPTY_MARK
     return mark, (row[1] or 0) + 1
 
@@ -73,9 +95,21 @@ def fact_increment(wh: Warehouse) -> DataFrame:
 def load_fact_increment(wh: Warehouse) -> None:
     """Append the increment to the month partitions of the fact; a rerun adds nothing.
 
-    The mark and the next id are read first, so the append's plan reads bronze only.
+    The mark and the next id are read first, so the append's plan reads bronze only. After
+    the append, the new mark (latest stamp loaded, next free id) is recorded; a stop before
+    that record, or rows staged during the load, only make the next run scan for the mark.
     """
-    wh.append("fact_trips", fact_increment(wh))
+    mark, next_id = fact_mark(wh)
+    fresh = wh.read("bronze_trips").where(F.col("load_timestamp") > F.lit(mark))
+    # What this load covers, read before the append: should more rows arrive meanwhile, the
+    # fact ends up beyond the recorded mark and the next run falls back to scanning.
+    # Parquet skips row groups at or below the old mark.
+    loaded = fresh.agg(F.max("load_timestamp").alias("m"), F.count(F.lit(1)).alias("n")).first()
+    wh.append("fact_trips", with_ids(clean_trips(fresh), next_id))
+    if loaded["m"] is not None:
+        wh.spark.createDataFrame(
+            [(loaded["m"], next_id + loaded["n"])], "load_timestamp timestamp, next_id long"
+        ).write.mode("append").parquet(_marks_path(wh))
 
 
 def superseded_stamps(bronze: DataFrame) -> DataFrame:

@@ -77,3 +77,18 @@ def test_restaged_file_rows_are_replaced_in_the_fact(spark):
     assert wh.read("fact_trips").count() == before - replaced
     assert pipeline.merge_restaged_files(wh) == []
     assert wh.read("fact_trips").count() == before - replaced
+
+
+def test_recorded_mark_is_used_and_checked(spark):
+    from pyspark.sql import functions as F
+
+    d = tables("sf0.001")
+    wh = pipeline.warehouse_from_tables(spark, d)
+    mark, next_id = pipeline.fact_mark(wh)
+    fact = wh.read("fact_trips")
+    assert next_id == fact.count() + 1
+    assert mark == fact.agg(F.max("load_timestamp")).first()[0]
+    # A second load adds nothing and keeps the mark.
+    pipeline.load_fact_increment(wh)
+    assert wh.read("fact_trips").count() == fact.count()
+    assert pipeline.fact_mark(wh) == (mark, next_id)
