@@ -58,12 +58,15 @@ def pagerank(
     # A zero-weight self row per node keeps every node in each round's output.
     keep = nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("p"))
     trans = cut_lineage(flows.unionByName(keep))
+    # Rounds shuffle per destination into a number of partitions sized by the graph, not by
+    # the session's shuffle setting: tiny graphs take one task per round, large ones spread.
+    width = max(1, min(edges.sparkSession.sparkContext.defaultParallelism * 4, n // 20_000))
     x = cut_lineage(nodes.select("id", F.lit(1.0 / max(n, 1)).alias("x")))
     checked = x
     teleport = (1.0 - damping) / max(n, 1)
     for i in range(1, max_rounds + 1):
         held = _maybe_broadcast(x.select(F.col("id").alias("src"), "x"), n)
-        x = trans.join(held, "src").groupBy(F.col("dst").alias("id")).agg(
+        x = trans.join(held, "src").repartition(width, "dst").groupBy(F.col("dst").alias("id")).agg(
             (F.lit(teleport) + F.lit(damping) * F.sum(F.col("p") * F.col("x"))).alias("x")
         )
         if i % rounds_per_check == 0 or i == max_rounds:
