@@ -169,3 +169,14 @@ def test_exact_quantile_moments_match_numpy(spark):
             assert r["sd"] == pytest.approx(vals.std(ddof=1), rel=1e-10)
         else:
             assert r["sd"] is None
+
+
+def test_command_line_query_and_sql(spark, workdir):
+    from meterline.__main__ import main
+
+    out = workdir + "/trips"
+    assert main(["query", "total_trips", "--tables", __import__("compare").tables("sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).first()["total_trips"] > 0
+    assert main(["backfill", "--warehouse", workdir + "/wh", "--first", "2024-01", "--last", "2024-01"]) == 0
+    with pytest.raises(Exception):
+        main(["sql", "DROP TABLE silver.fact_trips", "--warehouse", workdir + "/wh"])
