@@ -14,6 +14,7 @@ from meterline.functions import DEFAULT_TIME, as_double, calendar_date, integer_
 from meterline.operators.quantiles import exact_quantiles
 from meterline.operators.ranking import top_k_with_ties
 from meterline.plans.fact import FACT_ROWS_SQL, bronze_trips, trip_fact
+from meterline.plans.quality import zone_versions
 from meterline.plans.reports import LOCATION_DIM_SQL, route_totals, zone_dimension
 from meterline.session import read_table
 
@@ -404,6 +405,43 @@ def route_fare_outliers(
     )
 
 
+def borough_as_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rides per month by pickup borough as the warehouse knew it when each trip was loaded,
+    beside the first-loaded borough the insert-only dimension reports.
+
+    An as-of join: the versioned zone history (valid_from, valid_to) is matched to each trip's
+    load stamp. Trips are first reduced per (month, pickup id, load stamp), so the range join
+    works on a few rows per month and id; the version table is a small lookup the planner
+    broadcasts, with the equality on the id and the validity range as the join condition.
+    """
+    fact = trip_fact(spark, tables_dir)
+    reduced = fact.groupBy("month", "PULocationID", "load_timestamp").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    versions = zone_versions(read_table(spark, tables_dir, "raw_zones")).select(
+        F.col("LocationID").alias("_vid"),
+        F.col("Borough").alias("as_loaded"),
+        "valid_from",
+        "valid_to",
+    )
+    as_of = reduced.join(
+        versions,
+        (reduced["PULocationID"] == versions["_vid"])
+        & (versions["valid_from"] <= reduced["load_timestamp"])
+        & (versions["valid_to"].isNull() | (reduced["load_timestamp"] < versions["valid_to"])),
+        "left",
+    )
+    dim = zone_dimension(spark, tables_dir).select(
+        F.col("LocationID").alias("_did"), F.col("Borough").alias("first_loaded")
+    )
+    named = as_of.join(dim, as_of["PULocationID"] == dim["_did"], "left")
+    return named.groupBy(
+        "month",
+        F.col("as_loaded").alias("pick_up_as_loaded"),
+        F.col("first_loaded").alias("pick_up_first_loaded"),
+    ).agg(F.sum("n").cast("long").alias("rides"))
+
+
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 20240601
 
@@ -571,3 +609,22 @@ SELECT f.PULocationID, f.DOLocationID, f.trips, f.q1, f.median, f.q3, f.low_fenc
        CAST(COUNT(*) FILTER (WHERE r.fpm < f.low_fence OR r.fpm > f.high_fence) AS BIGINT) AS outliers
 FROM f JOIN r USING (PULocationID, DOLocationID)
 GROUP BY ALL"""
+
+BOROUGH_AS_LOADED_SQL = f"""WITH {FACT_ROWS_SQL}, {LOCATION_DIM_SQL},
+k AS (SELECT CAST(trim(LocationID) AS INTEGER) AS LocationID, Borough, Zone, load_timestamp
+      FROM raw_zones WHERE regexp_full_match(trim(LocationID), '[+-]?[0-9]+')),
+o AS (SELECT *, row_number() OVER w AS rn, lag(Borough) OVER w AS pb, lag(Zone) OVER w AS pz
+      FROM k WINDOW w AS (PARTITION BY LocationID ORDER BY load_timestamp NULLS FIRST,
+                          Borough NULLS FIRST, Zone NULLS FIRST)),
+v0 AS (SELECT LocationID, Borough, Zone, load_timestamp AS valid_from FROM o
+       WHERE rn = 1 OR NOT (Borough IS NOT DISTINCT FROM pb AND Zone IS NOT DISTINCT FROM pz)),
+v AS (SELECT LocationID, Borough, valid_from,
+             lead(valid_from) OVER (PARTITION BY LocationID ORDER BY valid_from NULLS FIRST,
+                                    Borough NULLS FIRST, Zone NULLS FIRST) AS valid_to FROM v0)
+SELECT f.month, v.Borough AS pick_up_as_loaded, d.Borough AS pick_up_first_loaded,
+       CAST(COUNT(*) AS BIGINT) AS rides
+FROM fact f
+LEFT JOIN v ON f.PULocationID = v.LocationID AND v.valid_from <= f.load_timestamp
+           AND (v.valid_to IS NULL OR f.load_timestamp < v.valid_to)
+LEFT JOIN dim d ON f.PULocationID = d.LocationID
+GROUP BY 1, 2, 3"""

@@ -32,6 +32,7 @@ CASES = [
     (A.unknown_location_trips, A.UNKNOWN_LOCATION_TRIPS_SQL),
     (A.heavy_hitter_routes, A.HEAVY_HITTER_ROUTES_SQL),
     (A.route_fare_outliers, A.ROUTE_FARE_OUTLIERS_SQL),
+    (A.borough_as_loaded, A.BOROUGH_AS_LOADED_SQL),
 ]
 
 

@@ -51,3 +51,11 @@ def test_no_python_in_hot_paths(spark, query):
 def test_partial_aggregation_before_shuffle(spark):
     plan = plan_text(analytics.hourly_demand_by_zone(spark, tables("sf0.01")))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_as_of_join_is_a_broadcast_hash_join(spark):
+    from meterline.plans import analytics as A
+
+    plan = plan_text(A.borough_as_loaded(spark, tables("sf0.01")))
+    assert "BroadcastHashJoin" in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
