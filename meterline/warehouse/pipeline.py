@@ -173,6 +173,56 @@ def write_month_reports(wh: Warehouse, month: str) -> None:
     wh.overwrite("current_top_boroughs", current_snapshot(ranking))
 
 
+def touched_months(wh: Warehouse, since: dt.datetime) -> list[str]:
+    """Months of fact rows loaded after ``since``: the report months a load changed.
+
+    Late trips land in their own (earlier) month, so a load can touch several months. The list
+    is one label per month.
+    """
+    fresh = wh.read("fact_trips").where(F.col("load_timestamp") > F.lit(since))
+    return sorted(r[0] for r in fresh.select("month").distinct().collect())
+
+
+def rerun_months(wh: Warehouse, months: list[str], first: str, through: str) -> list[str]:
+    """Rewrite the reports of the touched months within [first, through] and refold the
+    rank-change history from the earliest of them through ``through``; returns the months
+    rewritten.
+
+    Rankings depend only on their own month, so only touched months are rewritten; the
+    rank-change history depends on the previous month's stored changes, so it is refolded
+    month by month. Touched months outside the reported range (wild pickup years) are left.
+    """
+    months = sorted(m for m in months if first <= m <= through)
+    if not months:
+        return []
+    dp, dd = wh.read("dim_pickup"), wh.read("dim_dropoff")
+    for month in months:
+        fact = wh.read("fact_trips").where(F.col("month") == month)
+        routes = cut_lineage(id_routes(fact))
+        wh.replace_partition(
+            "top_zones_by_passengers",
+            month,
+            zone_passenger_top(routes, dp, dd, measure="route_passengers"),
+        )
+        wh.replace_partition(
+            "borough_ride_ranking",
+            month,
+            borough_ride_ranks(routes, dp, dd, measure="route_rides"),
+        )
+    for month in month_range(months[0], through):
+        ranking = cut_lineage(wh.read_partition("borough_ride_ranking", month))
+        if month == first:
+            prev = wh.empty("borough_rank_changes")
+        else:
+            prev = cut_lineage(wh.read_partition("borough_rank_changes", previous_month(month)))
+        wh.replace_partition(
+            "borough_rank_changes", month, rank_changes_step(top_of_ranking(ranking), prev)
+        )
+        if month == through:
+            wh.overwrite("current_top_boroughs", current_snapshot(ranking))
+    return months
+
+
 def _write_months(wh: Warehouse, table: str, rows: DataFrame, months: list[str]) -> None:
     present = {r[0] for r in rows.select("month").distinct().collect()}
     cols = [f.name for f in wh.schema(table).fields]

@@ -92,3 +92,39 @@ def test_recorded_mark_is_used_and_checked(spark):
     pipeline.load_fact_increment(wh)
     assert wh.read("fact_trips").count() == fact.count()
     assert pipeline.fact_mark(wh) == (mark, next_id)
+
+
+def test_late_trips_rerun_touched_months(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from meterline.warehouse.tables import Warehouse
+    from meterline.session import scratch_path
+
+    d = tables("sf0.01")
+    raw = spark.read.parquet(d + "/raw_trips.parquet")
+    cutoff = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+    wh = Warehouse(spark, scratch_path(spark, "wh"))
+    wh.create_all()
+    wh.append("bronze_zones", spark.read.parquet(d + "/raw_zones.parquet"))
+    pipeline.load_location_dims(wh)
+    wh.append("bronze_trips", raw.where(F.col("load_timestamp") < F.lit(cutoff)))
+    pipeline.load_fact_increment(wh)
+    pipeline.backfill(wh, "2024-01", "2024-06")
+    # Later files arrive; some of their trips are late and belong to months already reported.
+    mark, _ = pipeline.fact_mark(wh)
+    wh.append("bronze_trips", raw.where(F.col("load_timestamp") >= F.lit(cutoff)))
+    pipeline.load_fact_increment(wh)
+    touched = pipeline.touched_months(wh, mark)
+    assert touched and any(m <= "2024-06" for m in touched)
+    assert pipeline.rerun_months(wh, touched, "2024-01", "2024-06")
+    # The result equals a fresh backfill over everything loaded.
+    fresh = pipeline.warehouse_from_tables(spark, d)
+    pipeline.backfill(fresh, "2024-01", "2024-06")
+    for t in ("top_zones_by_passengers", "borough_ride_ranking", "borough_rank_changes", "current_top_boroughs"):
+        got = wh.read(t)
+        exp = fresh.read(t)
+        if "month" in got.columns:
+            got, exp = got.where("month between '2024-01' and '2024-06'"), exp.where("month between '2024-01' and '2024-06'")
+        same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in exp.collect()])
