@@ -165,7 +165,8 @@ class Warehouse:
     def register(self) -> None:
         """Expose every table to SQL under its layer-qualified name (external Parquet tables)."""
         for layer in ("bronze", "silver", "gold"):
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+            # The layer's namespace lives in the warehouse, not in the session's default folder.
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
         for name, (_, schema, part) in TABLES.items():
             qualified = CATALOG_NAMES[name]
             if self.spark.catalog.tableExists(qualified):
