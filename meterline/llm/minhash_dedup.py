@@ -192,16 +192,17 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     )
     present = described.where("node is not null and doc_id is not null")
     first = cut_lineage(present.groupBy("node").agg(F.min("doc_id").alias("doc_id")))
-    nodes = present.join(first, ["node", "doc_id"]).select("node", "signature").dropDuplicates(["node"])
+    nodes = cut_lineage(
+        present.join(first, ["node", "doc_id"]).select("node", "signature").dropDuplicates(["node"])
+    )
     bands = F.array(*[
         F.xxhash64(F.lit(k), F.substring("signature", 1 + 4 * ROWS * k, 4 * ROWS)) for k in range(BANDS)
     ])
-    members = nodes.withColumn("bucket", F.explode(bands))
+    members = cut_lineage(nodes.select("node", F.explode(bands).alias("bucket")))
     shared = members.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("main")).where("members > 1")
     shared = cut_lineage(shared.select("*", F.lit(1).alias("lefts"), F.lit(True).alias("main_is_left")))
-    members = cut_lineage(
-        members.join(shared.select("bucket"), "bucket").select("bucket", "node", "signature")
-    )
+    # Signatures join only the members of shared buckets, a small part of all.
+    members = cut_lineage(members.join(shared.select("bucket"), "bucket").join(nodes, "node"))
 
     needed = least_matches(percent)
     start = members.select("*", F.col("node").alias("key"), F.col("node").alias("component"))
