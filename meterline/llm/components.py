@@ -25,6 +25,15 @@ def _hang(edges: DataFrame, least: DataFrame) -> DataFrame:
     return edges.join(cut_lineage(least), "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node hangs on one node that hangs on none."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")).union(
+        edges.select("v", F.lit(0), F.lit(1))
+    )
+    seen = ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds"))
+    return seen.where("hangs > 1 or hangs = 1 and holds = 1").isEmpty()
+
+
 def connected_components(pairs: DataFrame) -> DataFrame:
     """Label the nodes of the edges (``a``, ``b``) with the least node they reach.
 
@@ -32,16 +41,10 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     and repeated edges have no effect; without edges the result is empty.
     """
     edges = _edges(pairs.where(F.col("a").isNotNull() & F.col("b").isNotNull()))
-    before = None
-    while True:
+    while not _all_stars(edges):
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         edges = _edges(_hang(both.where("v > u"), least).union(edges.select("u", "v")))
         least = edges.groupBy("u").agg(F.min("v").alias("m"))
         edges = _edges(_hang(edges, least).union(least.select("u", "m")))
-        now = edges.agg(
-            F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")), F.count_distinct("u")
-        ).first()
-        if now == before:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
-        before = now
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))

@@ -207,7 +207,8 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     needed = least_matches(percent)
     start = members.select("*", F.col("node").alias("key"), F.col("node").alias("component"))
     links = cut_lineage(_confirm(_candidates(start, shared, needed), documents, first, percent).select("a", "b"))
-    found = cut_lineage(connected_components(links))
+    # A node shares the component of the least node it is linked to; bands have most of these in common.
+    found = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("component"))
     split = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = cut_lineage(split.withColumn("key", F.col("component")))
     sizes = split.groupBy("bucket", "component").count()
@@ -218,7 +219,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     )
     rest = cut_lineage(rest.where("lefts > 0").withColumn("main_is_left", F.lit(False)))
     more = _confirm(_candidates(split, rest, needed), documents, first, percent).select("a", "b")
-    found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    found = connected_components(links.union(more))
 
     grouped = first.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = cut_lineage(grouped.groupBy("component").agg(F.min("doc_id").alias("component_id")))
