@@ -67,7 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     s = sub.add_parser("sql", help="run one read-only query over the registered layers")
     s.add_argument("text")
     s.add_argument("--warehouse", required=True)
-    s.add_argument("--limit", type=int, default=20, help="rows to print")
+    s.add_argument("--out", help="write all rows here as Parquet instead of printing them")
     return p
 
 
@@ -91,7 +91,12 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "sql":
         wh = Warehouse(spark, args.warehouse)
         wh.register()
-        adhoc.run_read_only(spark, args.text).show(args.limit, truncate=False)
+        rows = adhoc.run_read_only(spark, args.text)
+        if args.out:
+            rows.write.mode("overwrite").parquet(args.out)
+        else:
+            for record in rows.toJSON().toLocalIterator():
+                print(record)
     return 0
 
 

@@ -46,8 +46,8 @@ def as_int(c: str | Column) -> Column:
 
 
 def integer_key(c: str | Column) -> Column:
-    """A lookup key: surrounding blanks removed, base-10 integer text only, else NULL."""
-    t = F.trim(_col(c))
+    """A lookup key: surrounding white space removed, base-10 integer text only, else NULL."""
+    t = F.btrim(_col(c), F.lit(" \t\n\r\f\v"))
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
 
 

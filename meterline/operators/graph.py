@@ -2,25 +2,18 @@
 
 Edges are aggregated from trips first (one row per id pair), so every round works on the route
 graph, whatever the number of trips. State that every round reads (ranks, labels, distances)
-is one row per location id; it is broadcast only when its row count is under a checked limit,
-and lineage is cut in the shared checkpoint folder every few rounds.
+is one row per location id; the planner picks its joins, and lineage is cut in the shared checkpoint folder every few rounds.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.session import cut_lineage
 
-# Largest per-node table that rounds broadcast; beyond it the planner shuffles instead.
-BROADCAST_NODES = 2_000_000
-
-
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_NODES else df
-
-
 def route_edges(fact: DataFrame, min_trips: int = 1) -> DataFrame:
     """Directed (src, dst, w) with w = trips from src to dst, self-loops kept, w >= min_trips."""
     edges = fact.groupBy(
@@ -33,7 +26,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_rounds: int = 1000,
     rounds_per_check: int = 10,
 ) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling mass spread over all nodes.
@@ -64,12 +56,12 @@ def pagerank(
     x = cut_lineage(nodes.select("id", F.lit(1.0 / max(n, 1)).alias("x")))
     checked = x
     teleport = (1.0 - damping) / max(n, 1)
-    for i in range(1, max_rounds + 1):
-        held = _maybe_broadcast(x.select(F.col("id").alias("src"), "x"), n)
+    for i in count(1):
+        held = x.select(F.col("id").alias("src"), "x")
         x = trans.join(held, "src").repartition(width, "dst").groupBy(F.col("dst").alias("id")).agg(
             (F.lit(teleport) + F.lit(damping) * F.sum(F.col("p") * F.col("x"))).alias("x")
         )
-        if i % rounds_per_check == 0 or i == max_rounds:
+        if i % rounds_per_check == 0:
             x = cut_lineage(x)
             moved = (
                 x.alias("a")
@@ -88,7 +80,7 @@ def pagerank(
     )
 
 
-def hop_distances(edges: DataFrame, source: int, max_rounds: int = 10_000) -> DataFrame:
+def hop_distances(edges: DataFrame, source: int) -> DataFrame:
     """Breadth-first search: the least number of edges from ``source`` to each reachable node.
 
     Each round expands the current frontier by one edge and keeps nodes not reached before.
@@ -98,7 +90,7 @@ def hop_distances(edges: DataFrame, source: int, max_rounds: int = 10_000) -> Da
     links = cut_lineage(edges.select("src", "dst").distinct())
     reached = cut_lineage(spark.createDataFrame([(source, 0)], "id int, hops int"))
     frontier = reached
-    for hop in range(1, max_rounds + 1):
+    for hop in count(1):
         step = (
             links.join(frontier.select(F.col("id").alias("src")), "src")
             .select(F.col("dst").alias("id"))
@@ -113,7 +105,7 @@ def hop_distances(edges: DataFrame, source: int, max_rounds: int = 10_000) -> Da
     return reached.select(F.col("id").alias("location_id"), "hops")
 
 
-def connected_components(pairs: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(pairs: DataFrame) -> DataFrame:
     """Label every node of an undirected graph with the least node id of its component.
 
     ``pairs`` holds (a, b) edges. Each round every node takes the least label among itself and
@@ -125,7 +117,7 @@ def connected_components(pairs: DataFrame, max_rounds: int = 10_000) -> DataFram
         .distinct()
     )
     labels = cut_lineage(both.select(F.col("src").alias("id")).distinct().withColumn("label", F.col("id")))
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels.select(F.col("id").alias("src"), "label"), "src").groupBy(
             F.col("dst").alias("id")
         ).agg(F.min("label").alias("offer"))

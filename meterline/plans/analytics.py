@@ -449,13 +449,16 @@ SAMPLE_SEED = 20240601
 def sample_trips_by_month(
     spark: SparkSession, tables_dir: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
 ) -> DataFrame:
-    """Each fact row kept independently with probability ``fraction``; the seed fixes the sample.
+    """Each fact row kept with probability ``fraction``; the seed fixes the sample.
 
-    Bernoulli sampling is per row and needs no shuffle, so every month is sampled at the same
-    rate independently of its size.
+    A hash of the row's values and the seed decides, so the sample does not depend on how files
+    are split, and exact repeats of a row stay or go together. It needs no shuffle, and every month
+    is sampled at the same rate independently of its size.
     """
     fact = trip_fact(spark, tables_dir)
-    return fact.sample(withReplacement=False, fraction=fraction, seed=seed).select(
+    values = [F.col(name) for name in sorted(fact.columns) if name != "ID"]
+    chance = F.pmod(F.xxhash64(F.lit(seed), *values), F.lit(1_000_000)) / 1_000_000
+    return fact.where(chance < fraction).select(
         "month",
         "PUDate",
         "DODate",

@@ -118,13 +118,14 @@ def demand_forecast(spark: SparkSession, tables_dir: str, history_months: int =
     """Hourly pickups per zone for the month after the last month with data.
 
     Seasonal average: for each (zone, weekday, hour), the mean pickups per such hour over the
-    last ``history_months`` calendar months of the 2023-2024 span; every hour of the next month
-    gets the mean of its weekday and hour. Counts are reduced per (zone, date, hour) before any
+    last ``history_months`` calendar months; every hour of the next month gets the mean of its
+    weekday and hour, 0 where the zone had no pickup then. Pickups dated after their file was staged
+    are clock errors and don't count. Counts are reduced per (zone, date, hour) before any
     join, and the calendar of the next month is a small generated table.
     """
     fact = trip_fact(spark, tables_dir)
     day = calendar_date("PUDate")
-    span = fact.where((day >= F.lit("2023-01-01").cast("date")) & (day <= F.lit("2024-12-31").cast("date")))
+    span = fact.where(day <= F.to_date("load_timestamp"))
     last_month = span.agg(F.max(F.trunc(day, "month")).alias("m"))
     hourly = span.groupBy("PULocationID", day.alias("d"), F.hour("PUDate").alias("hour")).agg(
         F.count(F.lit(1)).alias("n")
@@ -147,8 +148,21 @@ def demand_forecast(spark: SparkSession, tables_dir: str, history_months: int =
     slot = recent.groupBy("PULocationID", F.dayofweek("d").alias("weekday"), "hour").agg(
         F.sum("n").alias("n")
     )
-    rate = slot.join(F.broadcast(weekday_days), "weekday").select(
-        "PULocationID", "weekday", "hour", (F.col("n") / F.col("days")).alias("forecast_trips")
+    every_slot = (
+        recent.select("PULocationID")
+        .distinct()
+        .withColumn("weekday", F.explode(F.sequence(F.lit(1), F.lit(7))))
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    )
+    rate = (
+        every_slot.join(slot, ["PULocationID", "weekday", "hour"], "left")
+        .join(F.broadcast(weekday_days), "weekday")
+        .select(
+            "PULocationID",
+            "weekday",
+            "hour",
+            (F.coalesce("n", F.lit(0)) / F.col("days")).alias("forecast_trips"),
+        )
     )
     next_hours = window.select(
         F.explode(

@@ -8,6 +8,7 @@ stored as text in bronze.
 from __future__ import annotations
 
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from pyspark.sql import types as T
 from meterline.schemas import RAW_ZONE_TEXT, TRIP_COLUMNS, TYPED_TRIPS
 from meterline.sources.landing import file_key
 
+FOOTER_READERS = 16
+
 
 def as_text(c: F.Column, dtype: T.DataType) -> F.Column:
     """A typed value as bronze text: integers in decimal, doubles in shortest round-trip form
@@ -26,17 +29,24 @@ def as_text(c: F.Column, dtype: T.DataType) -> F.Column:
         return c.cast("timestamp_ntz").cast("string")
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
         text = c.cast("double").cast("string")
-        # Java prints very large and very small doubles in scientific form; write those out in
-        # plain decimals (values beyond 38 digits keep the scientific text).
-        plain = F.regexp_replace(
-            F.format_number(c.try_cast("decimal(38,18)"), 18), ",", ""
-        )
-        plain = F.regexp_replace(plain, r"(\.[0-9]*?)0+$", "$1")
-        plain = F.regexp_replace(plain, r"\.$", ".0")
-        return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
+        return F.when(text.contains("E"), _plain_decimal(text)).otherwise(text)
     return c.cast("string")
 
 
+def _plain_decimal(text: F.Column) -> F.Column:
+    """Scientific text such as '-1.25E-5' written out in full, without losing a digit."""
+    part = lambda i: F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i)
+    power = part(4).cast("int")
+    decimals = F.regexp_replace(part(3), "0+$", "")
+    digits = F.concat(part(2), decimals)
+    small = F.concat(part(1), F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole = F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, F.lit("0"))
+    rest = F.substring(digits, power + 2, F.length(digits))
+    return F.when(power < 0, small).otherwise(
+        F.concat(part(1), whole, F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest))
+    )
+
+
 def _positional(df: DataFrame, names: list[str], what: str, path_hint: str) -> DataFrame:
     if len(df.columns) != len(names):
         raise ValueError(
@@ -55,21 +65,10 @@ def is_hidden_name(key: str) -> bool:
     return name.startswith("_") or name.startswith(".")
 
 
-def _common_schema(spark: SparkSession, paths: list[str], width: int) -> T.StructType | None:
-    """The files' shared schema when they all have the same ``width`` columns, else None.
-
-    Footers are merged by Spark's distributed schema merge in one job; if the merged schema has
-    exactly ``width`` columns, every file carries the same names, so one scan reads them all.
-    """
-    if not paths:
-        return None
-    try:
-        merged = spark.read.option("mergeSchema", "true").parquet(*paths).schema
-    except Exception:
-        return None
-    if len(merged.fields) != width:
-        return None
-    return merged
+def _file_schemas(spark: SparkSession, paths: list[str]) -> list[T.StructType]:
+    """Each file's own schema; footers are read side by side, whatever the other files hold."""
+    with ThreadPoolExecutor(FOOTER_READERS) as readers:
+        return list(readers.map(lambda path: spark.read.parquet(path).schema, paths))
 
 
 def scan_positional(
@@ -88,15 +87,11 @@ def scan_positional(
     visible = [k for k in keys if not is_hidden_name(k)]
     hidden = [k for k in keys if is_hidden_name(k)]
     paths = [f"{base}/{key}" for key in visible]
-    merged = _common_schema(spark, paths, len(names))
-    if merged is not None:
-        groups[merged.json()] = paths
-        schemas[merged.json()] = merged
-    else:
-        for path in paths:
-            schema = spark.read.parquet(path).schema
-            groups[schema.json()].append(path)
-            schemas[schema.json()] = schema
+    for path, schema in zip(paths, _file_schemas(spark, paths), strict=True):
+        if len(schema.fields) != len(names):
+            raise ValueError(f"{what} file {path} has {len(schema.fields)} columns, expected {len(names)}")
+        groups[schema.json()].append(path)
+        schemas[schema.json()] = schema
     out = scan_hidden_files(spark, root, hidden, names, what) if hidden else None
     for sig, paths in groups.items():
         df = spark.read.schema(schemas[sig]).parquet(*paths)
@@ -119,7 +114,7 @@ def _py_text(v) -> str | None:
         return None
     if isinstance(v, float):
         if math.isnan(v):
-            return None
+            return "NaN"
         r = repr(v)
         return format(v, "f") if ("e" in r or "E" in r) else r
     if isinstance(v, dt.datetime):
@@ -196,6 +191,7 @@ def scan_zone_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(RAW_ZONE_TEXT)
         .option("header", True)
         .option("mode", "FAILFAST")
+        .option("columnPruning", False)  # else a read of few columns skips the check of the others
         .option("enforceSchema", False)
         .option("quote", '"')
         .option("escape", '"')
@@ -216,6 +212,7 @@ def scan_typed_csv(spark: SparkSession, root: str, glob: str = "data/yellow*") -
         spark.read.schema(TYPED_TRIPS)
         .option("header", True)
         .option("mode", "FAILFAST")
+        .option("columnPruning", False)  # else a read of few columns skips the check of the others
         .option("enforceSchema", False)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(f"{root.rstrip('/')}/{glob}")

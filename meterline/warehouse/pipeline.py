@@ -65,8 +65,8 @@ def fact_mark(wh: Warehouse) -> tuple[dt.datetime, int]:
     """The fact's latest load stamp (1900-01-01 when empty) and the next free ID.
 
     Each load records its mark in a one-row-per-load table beside the fact. The recorded mark
-    is trusted only after checking that no fact row lies beyond it, a filter Parquet answers
-    from row-group statistics; otherwise (or with no record) the fact's two columns are scanned.
+    is trusted only after checking that the fact holds a row with its stamp and none beyond it,
+    filters Parquet answers from row-group statistics; otherwise (or with no record) the fact's two columns are scanned.
     """
     spark = wh.spark
     fact = wh.read("fact_trips")
@@ -78,20 +78,14 @@ def fact_mark(wh: Warehouse) -> tuple[dt.datetime, int]:
             beyond = fact.where(
                 (F.col("load_timestamp") > F.lit(rec[0])) | (F.col("ID") >= F.lit(rec[1]))
             )
-            if beyond.isEmpty():
+            reached = fact.where(F.col("load_timestamp") == F.lit(rec[0]))
+            if beyond.isEmpty() and not reached.isEmpty():
                 return rec[0], int(rec[1])
     row = fact.agg(F.max("load_timestamp"), F.max("ID")).first()
     mark = row[0] if row[0] is not None else EMPTY_MARK
     return mark, (row[1] or 0) + 1
 
 
-def fact_increment(wh: Warehouse) -> DataFrame:
-    """Fact rows for bronze rows staged strictly after the mark, with IDs above every ID used."""
-    mark, next_id = fact_mark(wh)
-    fresh = wh.read("bronze_trips").where(F.col("load_timestamp") > F.lit(mark))
-    return with_ids(clean_trips(fresh), next_id)
-
-
 def load_fact_increment(wh: Warehouse) -> None:
     """Append the increment to the month partitions of the fact; a rerun adds nothing.
 
@@ -353,3 +347,31 @@ def load_trip_fact_incremental(
     before, _ = fact_mark(wh)
     load_fact_increment(wh)
     return wh.read("fact_trips").where(F.col("load_timestamp") > F.lit(before))
+
+
+def monthly_refresh_late_rerun(
+    spark: SparkSession, tables_dir: str, cutoff: dt.datetime = INCREMENT_CUTOFF
+) -> DataFrame:
+    """An increment with late trips, then new reports for every month it touched.
+
+    The fact and all month reports first hold the rows staged before ``cutoff``. The rest is loaded,
+    the touched months are rewritten and the rank-change history is refolded from the earliest of
+    them. Returns the rank changes from that month on; none if no month was touched.
+    """
+    use_utc(spark)
+    base = tables_dir.rstrip("/")
+    wh = Warehouse(
+        spark, scratch_path(spark, "warehouse"), external={"bronze_zones": f"{base}/raw_zones.parquet"}
+    )
+    wh.create_all()
+    load_location_dims(wh)
+    raw = read_table(spark, tables_dir, "raw_trips")
+    wh.append("bronze_trips", raw.where(F.col("load_timestamp") < F.lit(cutoff)))
+    load_fact_increment(wh)
+    backfill(wh, BACKFILL_FIRST, BACKFILL_LAST)
+    before, _ = fact_mark(wh)
+    wh.append("bronze_trips", raw.where(F.col("load_timestamp") >= F.lit(cutoff)))
+    load_fact_increment(wh)
+    months = rerun_months(wh, touched_months(wh, before), BACKFILL_FIRST, BACKFILL_LAST)
+    first = min(months, default="9999-99")
+    return wh.read("borough_rank_changes").where(F.col("month") >= first).select("month", "pick_up", "drop_off", "ranking")
