@@ -7,12 +7,29 @@ minimum per node is aggregated, so a node with very many links never gathers the
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.session import cut_lineage
 
 
+def spanning_links(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
+    """Links that join the same nodes as all the pairs, one fewer than nodes per group."""
+    parent: dict[int, int] = {}
+
+    def root(x: int) -> int:
+        while parent.setdefault(x, x) != x:
+            parent[x] = x = parent[parent[x]]
+        return x
+
+    for x, y in zip(a.tolist(), b.tolist(), strict=True):
+        x, y = root(x), root(y)
+        if x != y:
+            parent[max(x, y)] = min(x, y)
+    return [(x, root(x)) for x in parent if root(x) != x]
+
+
 def _edges(pairs: DataFrame) -> DataFrame:
     """Distinct edges from the larger node ``u`` to the smaller node ``v``."""
     return cut_lineage(

@@ -8,7 +8,9 @@ asked similarity. The search runs in these steps:
 3. In each bucket every node is compared with the bucket's least node. Nodes linked so far need no
    further comparison, so a large group of true near-copies costs about one comparison a node.
 4. The nodes outside the bucket's main component are then compared with all others of the bucket,
-   in blocks of bounded size spread over tasks.
+   in blocks of bounded size spread over tasks. Pairs are never written out here: a first pass finds
+   the nodes that any signature leaves in doubt, a second compares their full sets inside the block
+   and returns only as many links as join the linked nodes.
 
 A comparison reads the two signatures in batches and stops as soon as the posterior probability of
 reaching the similarity falls below ``MISS``. Survivors are checked on their full shingle sets.
@@ -24,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm.components import connected_components
+from meterline.llm.components import connected_components, spanning_links
 from meterline.llm.textblocks import block_words, text_blocks, window_hashes
 from meterline.session import cut_lineage, read_table
 
@@ -33,7 +35,8 @@ BANDS, ROWS = 20, 6
 HASHES = BANDS * ROWS
 BATCHES = (24, 48, 84, HASHES)
 MISS = 1e-5
-LEFT_BLOCK, RIGHT_BLOCK = 256, 2048
+LEFT_BLOCK, RIGHT_BLOCK = 128, 512
+MATRIX_SHINGLES = 2048
 
 _rng = np.random.default_rng(20)
 _FLIPS = _rng.integers(1, 2**32, HASHES, dtype=np.uint32)
@@ -74,14 +77,20 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def fingerprint(shingles: np.ndarray) -> int | None:
+    """A 63-bit number for a set; null for an empty one."""
+    if not len(shingles):
+        return None
+    return int(shingles.sum() ^ (np.bitwise_xor.reduce(shingles) << np.uint64(1))) >> 1
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document: set size, node (a 63-bit fingerprint of the set; null if empty) and signature."""
     for batch in batches:
         nodes, sizes, signatures = [], [], []
         for shingles in shingle_sets(batch["text"]):
             sizes.append(len(shingles))
-            print_ = int(shingles.sum() ^ (np.bitwise_xor.reduce(shingles) << np.uint64(1))) >> 1 if len(shingles) else None
-            nodes.append(print_)
+            nodes.append(fingerprint(shingles))
             signatures.append(signature(shingles).tobytes() if len(shingles) else None)
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(signatures, pa.binary())],
@@ -89,8 +98,34 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _compare(needed: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Compare left with right members of each block; blocks arrive whole and in order."""
+def shared_shingles(sets: pa.Array, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Sizes of the intersections of sets ``i`` with sets ``j``, by products of membership matrices."""
+    sizes = np.diff(sets.offsets.to_numpy())
+    _, code, times = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    number = np.cumsum(times > 1) - 1  # a shingle of one set alone is in no intersection
+    owner, common = np.repeat(np.arange(len(sets)), sizes), times[code] > 1
+    owner, code = owner[common], number[code[common]]
+    order = np.argsort(code, kind="stable")
+    owner, code = owner[order], code[order]
+    (left, at_left), (right, at_right) = (np.unique(x, return_inverse=True) for x in (i, j))
+    shared = np.zeros(len(i))
+    for low in range(0, int(code[-1]) + 1 if len(code) else 0, MATRIX_SHINGLES):
+        part = slice(*np.searchsorted(code, [low, low + MATRIX_SHINGLES]))
+        holds = np.zeros((len(sets), MATRIX_SHINGLES), dtype=np.float32)
+        holds[owner[part], code[part] - low] = 1
+        shared += (holds[left] @ holds[right].T)[at_left, at_right]
+    return shared
+
+
+def _compare(
+    needed: list[int], result: str, percent: int = 0
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Compare left with right members of each block; blocks arrive whole and in order.
+
+    ``result`` says what to return of the pairs whose signatures allow the similarity: "pairs",
+    "nodes" (the nodes of any such pair), or "links" (after an exact check against ``percent``, as
+    many as join the linked nodes).
+    """
 
     def survivors(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         node = block["node"].to_numpy()
@@ -105,6 +140,12 @@ def _compare(needed: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator
             matches += (prints[i, start:stop] == prints[j, start:stop]).sum(axis=1)
             keep = matches >= least
             i, j, matches, start = i[keep], j[keep], matches[keep], stop
+        if result == "links" and len(i):
+            sets = block["shingles"].combine_chunks()
+            sizes = np.diff(sets.offsets.to_numpy())
+            shared = shared_shingles(sets, i, j)
+            keep = 100 * shared >= percent * (sizes[i] + sizes[j] - shared)
+            i, j = i[keep], j[keep]
         return np.minimum(node[i], node[j]), np.maximum(node[i], node[j])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +156,11 @@ def _compare(needed: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator
             cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
             found = [survivors(table.slice(x, y - x)) for x, y in zip([0, *cuts], [*cuts, len(table)], strict=True)]
             a, b = (np.concatenate([pair[k] for pair in found]) for k in (0, 1))
+            if result == "nodes":
+                return pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate([a, b])))], ["node"])
             pairs = np.unique(np.stack([a, b], axis=1), axis=0)
+            if result == "links":
+                pairs = np.array(spanning_links(pairs[:, 0], pairs[:, 1]), dtype=np.int64).reshape(-1, 2)
             return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
         for batch in batches:
@@ -134,8 +179,10 @@ def _compare(needed: list[int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     return run
 
 
-def _candidates(members: DataFrame, leaders: DataFrame, needed: list[int]) -> DataFrame:
-    """Pairs that survive the signature comparison, from members of buckets and each bucket's left side.
+def _candidates(
+    members: DataFrame, leaders: DataFrame, needed: list[int], result: str = "pairs", percent: int = 0
+) -> DataFrame:
+    """Compare members of buckets with each bucket's left side; see ``_compare`` for the result.
 
     ``leaders``: bucket, members, lefts (how many are on the left) and main (the component, or the
     node, that the left side is chosen by). Left members are dealt to blocks and repeated for every
@@ -146,29 +193,38 @@ def _candidates(members: DataFrame, leaders: DataFrame, needed: list[int]) -> Da
     own = lambda count, size: F.pmod(F.xxhash64("node"), blocks(count, size)).cast("int")
     every = lambda count, size: F.explode(F.sequence(F.lit(0), blocks(count, size) - 1))
     columns = ["bucket", "node", "component", "signature", "is_left"]
+    columns += ["shingles"] if result == "links" else []
     left = rows.where("on_left").select("*", F.lit(True).alias("is_left"), own("lefts", LEFT_BLOCK).alias("left_block"))
     right = rows.select("*", F.lit(False).alias("is_left"), own("members", RIGHT_BLOCK).alias("right_block"))
     dealt = left.select(*columns, "left_block", every("members", RIGHT_BLOCK).alias("right_block")).unionByName(
         right.select(*columns, every("lefts", LEFT_BLOCK).alias("left_block"), "right_block")
     )
     keys = ["bucket", "left_block", "right_block"]
-    return (
-        dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_compare(needed), "a long, b long").distinct()
-    )
+    schema = "node long" if result == "nodes" else "a long, b long"
+    sorted_blocks = dealt.repartition(*keys).sortWithinPartitions(*keys)
+    return sorted_blocks.mapInArrow(_compare(needed, result, percent), schema).distinct()
 
 
-def _confirm(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Keep the pairs whose full shingle sets overlap by at least ``percent``."""
-    pairs = cut_lineage(pairs)
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes, "node")
+def _full_sets(wanted: DataFrame, documents: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The shingle sets of the wanted nodes, each made from its first document."""
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.view(np.int64) for s in shingle_sets(batch["text"])]
-            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
+            # Another text may have the same doc_id, so the set must match the node.
+            found = zip(batch["node"].to_pylist(), shingle_sets(batch["text"]), strict=True)
+            rows = [(node, s.view(np.int64)) for node, s in found if fingerprint(s) == node]
+            arrays = [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(arrays, ["node", "shingles"])
+
+    texts = documents.join(wanted.join(nodes, "node"), "doc_id").select("node", "text")
+    sets = texts.mapInArrow(whole_sets, "node long, shingles array<long>")
+    return cut_lineage(sets.dropDuplicates(["node"]))
+
 
-    texts = documents.join(wanted.select("node", "doc_id"), "doc_id").select("node", "text")
-    sets = cut_lineage(texts.mapInArrow(whole_sets, "node long, shingles array<long>"))
+def _confirm(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Keep the pairs whose full shingle sets overlap by at least ``percent``."""
+    pairs = cut_lineage(pairs)
+    sets = _full_sets(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), documents, nodes)
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_set"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
     shared = F.size(F.array_intersect("a_set", "b_set"))
@@ -177,6 +233,17 @@ def _confirm(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, percent:
     )
 
 
+def _others(members: DataFrame) -> DataFrame:
+    """Buckets with several components; the nodes outside the largest one form the left side."""
+    sizes = members.groupBy("bucket", "component").count()
+    rest = sizes.groupBy("bucket").agg(
+        F.sum("count").alias("members"),
+        (F.sum("count") - F.max("count")).alias("lefts"),
+        F.max_by("component", F.struct("count", "component")).alias("main"),
+    )
+    return cut_lineage(rest.where("lefts > 0").withColumn("main_is_left", F.lit(False)))
+
+
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     """Find groups of near-duplicate documents.
 
@@ -211,14 +278,10 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     found = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("component"))
     split = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = cut_lineage(split.withColumn("key", F.col("component")))
-    sizes = split.groupBy("bucket", "component").count()
-    rest = sizes.groupBy("bucket").agg(
-        F.sum("count").alias("members"),
-        (F.sum("count") - F.max("count")).alias("lefts"),
-        F.max_by("component", F.struct("count", "component")).alias("main"),
-    )
-    rest = cut_lineage(rest.where("lefts > 0").withColumn("main_is_left", F.lit(False)))
-    more = _confirm(_candidates(split, rest, needed), documents, first, percent).select("a", "b")
+    doubtful = cut_lineage(_candidates(split, _others(split), needed, "nodes"))
+    sets = _full_sets(doubtful, documents, first)
+    split = cut_lineage(split.join(sets, "node"))
+    more = _candidates(split, _others(split), needed, "links", percent)
     found = connected_components(links.union(more))
 
     grouped = first.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm.components import connected_components
+from meterline.llm.components import connected_components, spanning_links
 from meterline.session import cut_lineage, read_table
 
 SHARD_ROWS = 12_000
@@ -181,22 +181,6 @@ def linked(graph: Graph, vectors: np.ndarray, queries: np.ndarray, least: float)
     return q[exact >= least], e[exact >= least]
 
 
-def _forest(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
-    """Links that join the same nodes as all the pairs, one less than nodes per group."""
-    parent: dict[int, int] = {}
-
-    def root(x: int) -> int:
-        while parent.setdefault(x, x) != x:
-            parent[x] = x = parent[parent[x]]
-        return x
-
-    for x, y in zip(a.tolist(), b.tolist(), strict=True):
-        x, y = root(x), root(y)
-        if x != y:
-            parent[max(x, y)] = min(x, y)
-    return [(x, root(x)) for x in parent if root(x) != x]
-
-
 def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9) -> DataFrame:
     """Groups of vectors whose cosine is at least ``least``.
 
@@ -238,7 +222,7 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9) -> DataFra
             ids, others = b.id.to_numpy(), a.id.to_numpy()
             links = np.bincount(q, a.copies.to_numpy()[e], minlength=len(ids)).astype(np.int64)
             out.append(pd.DataFrame({"a": ids, "b": ids, "links": links}))
-            pairs = _forest(ids[q], others[e])
+            pairs = spanning_links(ids[q], others[e])
             out.append(pd.DataFrame({"a": [p[0] for p in pairs], "b": [p[1] for p in pairs], "links": 0}))
         return pd.concat(out) if out else pd.DataFrame({"a": [], "b": [], "links": []})
 
