@@ -287,7 +287,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     grouped = first.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = cut_lineage(grouped.groupBy("component").agg(F.min("doc_id").alias("component_id")))
     labels = cut_lineage(grouped.join(least, "component").select("node", "component_id"))
-    own = F.coalesce("component_id", "doc_id")
+    own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return described.join(labels, "node", "left").select(
         "doc_id",
         "n_shingles",

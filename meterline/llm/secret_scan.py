@@ -73,7 +73,7 @@ def randomness(token: bytes) -> float:
     uniformity = float(((np.bincount(codes, minlength=len(alphabet)) - expected) ** 2).sum() / expected)
     mean, deviation = _moments(alphabet, n)
     by_uniformity = 0.5 * math.erfc((mean - uniformity) / deviation / math.sqrt(2))
-    kinds = [0 if 48 <= c < 58 else 1 if 65 <= c < 91 else 2 if 97 <= c < 123 else 3 for c in token]
+    kinds = [c // 32 for c in token if c not in b"+/_=-"]  # digits, capitals and small letters; joints don't count
     changes = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False))
     by_changes = sum(
         math.comb(n - 1, k) * KIND_CHANGES**k * (1 - KIND_CHANGES) ** (n - 1 - k) for k in range(changes, n)

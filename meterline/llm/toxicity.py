@@ -1,8 +1,8 @@
 """Toxicity scores from a string-kernel support vector machine.
 
 Two strings are alike when they share subsequences of four letters whose neighbours stand next to
-each other or around one other character; each skipped character halves a subsequence's weight. So
-"idiot", "id1iot" and "i.d.i.o.t" stay close. The machine is trained on sentences, seen through
+each other or around one other character; a skipped character takes a little off the weight. So
+"idiot" and "id1iot" stay close. The machine is trained on sentences, seen through
 their kernel values with a set of landmark words (the Nyström method). Its decision is linear in
 the subsequences of a sentence, so the landmarks fold into one weight per subsequence and scoring
 is a table lookup per character. Labels belong to documents: in a toxic document at least one
@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ BITS = 5
 CODES = 1 << 4 * BITS
 #: The parts of a code that hold a zero symbol name no subsequence.
 GAPS = [(a, b, c) for a in (1, 2) for b in (1, 2) for c in (1, 2)]
-SKIP_WEIGHT = 0.8
+SKIP_WEIGHT = 0.95
 SENTENCE_BYTES = 240
 WINDOW = 16
 PADDING = 24
@@ -137,10 +138,16 @@ def landmark_words(sample: list[tuple[str, int]], count: int) -> dict[str, float
 
     A word that mostly repeats the letters of one already taken is passed over. Each comes with its contrast: positive if it is commoner in toxic texts, larger if it is frequent.
     """
+    # Most words occur once; a small table of hashed counts keeps them out of the exact ones.
+    rough = np.zeros(1 << 20, dtype=np.int32)
+    for text, _ in sample:
+        slots = [crc32(word.encode()) & 0xFFFFF for word in set(re.findall(r"[a-z]{4,}", text.lower()))]
+        np.add.at(rough, np.array(slots, dtype=int), 1)
     seen: tuple[Counter, Counter] = (Counter(), Counter())
     sizes = [1, 1]
     for text, label in sample:
-        seen[label].update(set(re.findall(r"[a-z]{4,}", text.lower())))
+        words = set(re.findall(r"[a-z]{4,}", text.lower()))
+        seen[label].update(word for word in words if rough[crc32(word.encode()) & 0xFFFFF] > 2)
         sizes[label] += 1
     share = {w: (seen[1][w] / sizes[1], seen[0][w] / sizes[0]) for w in seen[0] | seen[1] if seen[0][w] + seen[1][w] > 2}
     contrast = {w: (a - b) / (a + b + 0.02) ** 0.5 for w, (a, b) in share.items()}
@@ -235,11 +242,11 @@ def window_features(
         ends = np.append(starts[1:], len(block.data))
         at = np.array([starts[i] + np.argmax(sums[starts[i] : ends[i]]) for i in kept])
         places = np.maximum(at[:, None] - np.arange(WINDOW), 0)
-        x = np.zeros((len(kept), reduced.shape[1]))
+        x = np.zeros((len(kept), reduced.shape[1]), dtype=np.float32)
         for codes, weight in subsequences(block.data):
             row = row_of[codes[places]]
             line, column = np.nonzero(row >= 0)
-            np.add.at(x, line, weight * reduced[row[line, column]])
+            np.add.at(x, line, np.float32(weight) * reduced[row[line, column]].astype(np.float32))
         features.append(x)
         owners.append(text[kept] + first)
         first += len(block)
@@ -288,8 +295,9 @@ def train(sample: list[tuple[str, int]], landmarks: int = 200) -> ToxicityModel:
     weights[used] = reduced @ w[:-1]
     model = ToxicityModel(weights, float(w[-1]), 1.0, 0.0)
     best = np.concatenate([block_margins(block, model) for block in blocks])
+    # Margins beyond two are no better separated; counting them would move the limit away from disguised insults.
     plain = len(labels) - copies
-    model.slope, model.shift = fit_sigmoid(best[:plain], labels[:plain])
+    model.slope, model.shift = fit_sigmoid(np.clip(best[:plain], -2, 2), labels[:plain])
     return model
 
 
