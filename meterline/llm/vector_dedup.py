@@ -12,6 +12,8 @@ Searches run side by side: one step expands the best open entry of every query o
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +22,8 @@ from pyspark.sql import functions as F
 from meterline.llm.components import connected_components, spanning_links
 from meterline.session import cut_lineage, read_table
 
-SHARD_ROWS = 12_000
-QUERY_ROWS = 6_000
+SHARD_ROWS = 50_000
+QUERY_ROWS = 12_000
 NEIGHBOURS = 16
 BUILD_BEAM = 48
 FIRST_BEAM = 32
@@ -181,6 +183,23 @@ def linked(graph: Graph, vectors: np.ndarray, queries: np.ndarray, least: float)
     return q[exact >= least], e[exact >= least]
 
 
+def unit_vectors(rows: pd.DataFrame) -> np.ndarray:
+    """Vectors of equal length scaled to unit length in double precision."""
+    vectors = np.stack(rows.vector.to_numpy()).astype(float)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _build_graphs(rows: pd.DataFrame) -> pd.DataFrame:
+    """The shard's graphs, one for each vector length, with the ids, copies and vectors they hold."""
+    graphs = []
+    for _, own in rows.groupby(rows.vector.map(len)):
+        own = own.sort_values("id")
+        vectors = unit_vectors(own)
+        graphs.append(pickle.dumps((own.id.to_numpy(), own.copies.to_numpy(), vectors, Graph(vectors))))
+    return pd.DataFrame({"shard": rows.shard.iloc[0], "graph": graphs})
+
+
 def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9) -> DataFrame:
     """Groups of vectors whose cosine is at least ``least``.
 
@@ -205,26 +224,26 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9) -> DataFra
     shards, blocks = -(-total // SHARD_ROWS), -(-total // QUERY_ROWS)
     place = lambda n, salt: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    stored = entries.select("*", place(shards, 1).alias("shard"), every(blocks).alias("block"))
-    asked = entries.select("*", every(shards).alias("shard"), place(blocks, 2).alias("block"))
-
-    def search(own: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for width in set(own.vector.map(len)) & set(queries.vector.map(len)):
-            a, b = (t[t.vector.map(len) == width] for t in (own, queries))
-            a, b = a.sort_values("id"), b.sort_values("id")
-            unit = []
-            for table in (a, b):
-                vectors = np.stack(table.vector.to_numpy()).astype(float)
-                vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-                unit.append(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
-            q, e = linked(Graph(unit[0]), unit[0], unit[1], least)
-            ids, others = b.id.to_numpy(), a.id.to_numpy()
-            links = np.bincount(q, a.copies.to_numpy()[e], minlength=len(ids)).astype(np.int64)
+    graphs = entries.withColumn("shard", place(shards, 1)).groupBy("shard").applyInPandas(
+        _build_graphs, "shard int, graph binary"
+    )
+    stored = cut_lineage(graphs).withColumn("block", every(blocks))
+    asked = entries.select("id", "vector", every(shards).alias("shard"), place(blocks, 2).alias("block"))
+
+    def search(graphs: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        out = [pd.DataFrame({"a": [], "b": [], "links": []})]
+        for stored_graph in graphs.graph:
+            others, copies, vectors, graph = pickle.loads(stored_graph)
+            own = queries[queries.vector.map(len) == vectors.shape[1]]
+            if not len(own):
+                continue
+            ids = own.id.to_numpy()
+            q, e = linked(graph, vectors, unit_vectors(own), least)
+            links = np.bincount(q, copies[e], minlength=len(ids)).astype(np.int64)
             out.append(pd.DataFrame({"a": ids, "b": ids, "links": links}))
             pairs = spanning_links(ids[q], others[e])
             out.append(pd.DataFrame({"a": [p[0] for p in pairs], "b": [p[1] for p in pairs], "links": 0}))
-        return pd.concat(out) if out else pd.DataFrame({"a": [], "b": [], "links": []})
+        return pd.concat(out)
 
     keys = ["shard", "block"]
     found = stored.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(search, "a long, b long, links long")
