@@ -29,6 +29,9 @@ BUILD_BEAM = 48
 FIRST_BEAM = 32
 AUDITED = 48
 RECALL = 0.995
+QUERIES_AT_ONCE = 2048
+#: Opening one entry of a beam takes about as long as comparing this many entries in one product.
+WHOLE_SHARD = 256
 
 
 class Graph:
@@ -86,7 +89,8 @@ class Graph:
         old = links[touched]
         source = np.concatenate([source, np.repeat(touched, old.shape[1])])
         target = np.concatenate([target, old.ravel()])
-        pairs = np.unique(np.stack([source, target], axis=1)[target >= 0], axis=0)
+        both = np.unique((source.astype(np.int64) << 32 | target)[target >= 0])
+        pairs = np.stack([both >> 32, both & 0xFFFFFFFF], axis=1)
         cosine = np.einsum("nd,nd->n", self.vectors[pairs[:, 0]], self.vectors[pairs[:, 1]])
         pairs = pairs[np.lexsort([-cosine, pairs[:, 0]])]
         begins = np.searchsorted(pairs[:, 0], pairs[:, 0])
@@ -152,35 +156,43 @@ class Graph:
         return np.where(ids >= 0, self.order[np.maximum(ids, 0)], -1), cosines
 
 
+def search_wider(
+    graph: Graph, vectors: np.ndarray, queries: np.ndarray, near: float, beam: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, entry) found from a first beam, doubled for queries whose beam ends above ``near``.
+
+    A beam that would open so many entries that comparing all of them costs less becomes the whole shard.
+    """
+    found_q, found_e, waiting = [], [], np.arange(len(queries))
+    while len(waiting) and (beam <= FIRST_BEAM or WHOLE_SHARD * beam < len(vectors)):
+        ids, cosines = graph.nearest(queries[waiting].astype(np.float32), beam)
+        cut_off = cosines.min(axis=1) >= near
+        row, column = np.nonzero((cosines >= near) & (ids >= 0) & ~cut_off[:, None])
+        found_q.append(waiting[row])
+        found_e.append(ids[row, column])
+        waiting, beam = waiting[cut_off], max(2 * beam, FIRST_BEAM + 1)
+    for start in range(0, len(waiting), 128):
+        own = waiting[start : start + 128]
+        row, entry = np.nonzero(queries[own] @ vectors.T >= near)
+        found_q.append(own[row])
+        found_e.append(entry)
+    return np.concatenate(found_q), np.concatenate(found_e)
+
+
 def linked(graph: Graph, vectors: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, entry) of cosine ``least`` or more; ``vectors`` are the graph's, in double precision."""
-    near = np.float32(least - 1e-5)
     audited = np.unique(np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int))
-    truth = queries[audited] @ vectors.T >= least
-    beam, waiting = min(FIRST_BEAM, len(vectors)), np.arange(len(queries))
-    found: dict[str, list[np.ndarray]] = {"q": [], "e": []}
+    true_links = (queries[audited] @ vectors.T >= least).sum()
+    beam = min(FIRST_BEAM, len(vectors))
     while True:
-        ids, cosines = graph.nearest(queries[waiting].astype(np.float32), beam)
-        cut_off = (cosines.min(axis=1) >= near) & (beam < len(vectors))
-        hit = (cosines >= near) & (ids >= 0) & ~cut_off[:, None]
-        row, column = np.nonzero(hit)
-        found["q"].append(waiting[row])
-        found["e"].append(ids[row, column])
-        waiting = waiting[cut_off]
-        if not len(waiting):
-            q, e = np.concatenate(found["q"]), np.concatenate(found["e"])
-            seen = np.zeros(truth.shape, dtype=bool)
-            own = np.searchsorted(audited, q)
-            mine = (own < len(audited)) & (audited[np.minimum(own, len(audited) - 1)] == q)
-            seen[own[mine], e[mine]] = True
-            if beam >= len(vectors) or (seen & truth).sum() >= RECALL * truth.sum():
-                break
-            found, waiting = {"q": [], "e": []}, np.arange(len(queries))
-        beam = min(2 * beam, len(vectors))
-    exact = np.concatenate([
-        np.einsum("nd,nd->n", queries[q[i : i + 65536]], vectors[e[i : i + 65536]]) for i in range(0, len(q), 65536)
-    ] or [np.zeros(0)])
-    return q[exact >= least], e[exact >= least]
+        q, e = search_wider(graph, vectors, queries, least - 1e-5, beam)
+        exact = np.concatenate([
+            np.einsum("nd,nd->n", queries[q[i : i + 65536]], vectors[e[i : i + 65536]]) for i in range(0, len(q), 65536)
+        ] or [np.zeros(0)])
+        q, e = q[exact >= least], e[exact >= least]
+        if np.isin(q, audited).sum() >= RECALL * true_links or beam >= len(vectors):
+            return q, e
+        beam = min(max(2 * beam, FIRST_BEAM + 1), len(vectors))
 
 
 def unit_vectors(rows: pd.DataFrame) -> np.ndarray:
@@ -237,12 +249,15 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9) -> DataFra
             own = queries[queries.vector.map(len) == vectors.shape[1]]
             if not len(own):
                 continue
-            ids = own.id.to_numpy()
-            q, e = linked(graph, vectors, unit_vectors(own), least)
-            links = np.bincount(q, copies[e], minlength=len(ids)).astype(np.int64)
-            out.append(pd.DataFrame({"a": ids, "b": ids, "links": links}))
-            pairs = spanning_links(ids[q], others[e])
-            out.append(pd.DataFrame({"a": [p[0] for p in pairs], "b": [p[1] for p in pairs], "links": 0}))
+            # A part of the queries at a time, so that one large group never holds all its pairs in memory.
+            for start in range(0, len(own), QUERIES_AT_ONCE):
+                part = own.iloc[start : start + QUERIES_AT_ONCE]
+                ids = part.id.to_numpy()
+                q, e = linked(graph, vectors, unit_vectors(part), least)
+                links = np.bincount(q, copies[e], minlength=len(ids)).astype(np.int64)
+                out.append(pd.DataFrame({"a": ids, "b": ids, "links": links}))
+                pairs = spanning_links(ids[q], others[e])
+                out.append(pd.DataFrame({"a": [p[0] for p in pairs], "b": [p[1] for p in pairs], "links": 0}))
         return pd.concat(out)
 
     keys = ["shard", "block"]
