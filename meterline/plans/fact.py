@@ -63,8 +63,11 @@ FACT_COLUMNS = [
 ]
 
 
-def clean_trips(bronze: DataFrame) -> DataFrame:
-    """Bronze trip rows to fact rows (without ``ID``); a pure projection, one row per input row."""
+def clean_trips(bronze: DataFrame, *also: str) -> DataFrame:
+    """Bronze trip rows to fact rows (without ``ID``); a pure projection, one row per input row.
+
+    ``also`` names bronze columns to carry along unchanged.
+    """
     default_time = F.lit(DEFAULT_TIME).cast("timestamp_ntz")
     pu = F.coalesce(as_wallclock("tpep_pickup_datetime"), default_time)
     return bronze.select(
@@ -80,6 +83,7 @@ def clean_trips(bronze: DataFrame) -> DataFrame:
         F.coalesce(as_double("payment_type"), F.lit(0.0)).alias("payment_type"),
         F.col("load_timestamp"),
         month_label(pu).alias("month"),
+        *also,
     )
 
 
@@ -102,7 +106,7 @@ def with_ids(fact: DataFrame, first_id: int = 1) -> DataFrame:
     )
     return tagged.join(F.broadcast(offsets), "_part").select(
         (F.lit(first_id).cast("long") + F.col("_offset") + F.col("_row")).alias("ID"),
-        *FACT_COLUMNS,
+        *fact.columns,
     )
 
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterline.functions import as_double, as_wallclock, file_month, integer_key, is_missing
 from meterline.plans.fact import bronze_trips, clean_trips
 from meterline.schemas import TRIP_COLUMNS
-from meterline.session import read_table, use_utc
+from meterline.session import read_table, scratch_path, use_utc
 from meterline.sources.landing import match_loaders, unrecorded
 from meterline.warehouse.ingest import files_missing_from_ledger
 
@@ -110,9 +111,13 @@ def write_quarantine(bronze: DataFrame, path: str) -> tuple[str, str]:
 
 
 def quarantine_bad_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bronze trip rows held back, with the first reason that applies."""
-    _, bad = split_quarantine(bronze_trips(spark, tables_dir))
-    return bad.select(
+    """Write good and bad bronze trips apart; returns the rows held back, with the first reason that applies."""
+    bronze = bronze_trips(spark, tables_dir)
+    path = scratch_path(spark, "quarantine")
+    write_quarantine(bronze, path)
+    # The schema is given, as a table without any rows has no files to take it from.
+    schema = StructType(bronze.schema.fields).add("reason", "string").add("quarantined", "boolean")
+    return spark.read.schema(schema).parquet(path).where("quarantined").select(
         "source_file",
         "load_timestamp",
         "tpep_pickup_datetime",

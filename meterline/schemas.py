@@ -102,6 +102,7 @@ FACT_TRIPS = _struct(
         ("total_amount", T.DoubleType()),
         ("payment_type", T.DoubleType()),
         ("load_timestamp", T.TimestampType()),
+        ("source_file", T.StringType()),
         ("month", T.StringType()),
     ]
 )

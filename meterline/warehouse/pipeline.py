@@ -12,14 +12,19 @@ from meterline.functions.periods import month_before
 from meterline.operators.locations import location_dimension, new_dimension_rows
 from meterline.plans.fact import clean_trips, with_ids
 from meterline.plans.reports import (
+    borough_rank_changes_first_day,
+    borough_ride_ranking_first_day,
     borough_ride_ranks,
     id_routes,
     current_snapshot,
+    current_top_boroughs_first_day,
     rank_change_history,
     rank_changes_step,
     top_of_ranking,
+    top_zones_by_passengers_first_day,
     zone_passenger_top,
 )
+from meterline.plans.typed import slim_trips
 from meterline.session import cut_lineage, path_exists, read_table, scratch_path, use_utc
 from meterline.warehouse.ingest import stage_files
 from meterline.warehouse.tables import Warehouse
@@ -99,48 +104,32 @@ def load_fact_increment(wh: Warehouse) -> None:
     # fact ends up beyond the recorded mark and the next run falls back to scanning.
     # Parquet skips row groups at or below the old mark.
     loaded = fresh.agg(F.max("load_timestamp").alias("m"), F.count(F.lit(1)).alias("n")).first()
-    wh.append("fact_trips", with_ids(clean_trips(fresh), next_id))
+    wh.append("fact_trips", with_ids(clean_trips(fresh, "source_file"), next_id))
     if loaded["m"] is not None:
         wh.spark.createDataFrame(
             [(loaded["m"], next_id + loaded["n"])], "load_timestamp timestamp, next_id long"
         ).write.mode("append").parquet(_marks_path(wh))
 
 
-def superseded_stamps(bronze: DataFrame) -> DataFrame:
-    """Load stamps that only earlier stagings of re-staged files carry.
-
-    Each staging of a file has its own stamp; a stamp is superseded when every file staged
-    with it was staged again later. Stamps of any file's latest staging are never superseded.
-    """
-    stagings = bronze.groupBy("source_file", "load_timestamp").agg(F.count(F.lit(1)).alias("_n"))
-    latest = stagings.groupBy("source_file").agg(F.max("load_timestamp").alias("_latest"))
-    marked = stagings.join(latest, "source_file").select(
-        "load_timestamp", (F.col("load_timestamp") < F.col("_latest")).alias("_old")
-    )
-    return (
-        marked.groupBy("load_timestamp")
-        .agg(F.min(F.col("_old").cast("int")).alias("_all_old"))
-        .where(F.col("_all_old") == 1)
-        .select("load_timestamp")
-    )
-
-
 def merge_restaged_files(wh: Warehouse) -> list[str]:
     """Remove from the fact the rows of earlier stagings of files that were staged again.
 
-    Only the month partitions holding such rows are rewritten; the latest staging's rows stay,
-    so a rerun finds nothing to remove. Returns the months rewritten.
+    A file's latest staging is the one with its greatest load stamp in bronze; files staged in one
+    batch may share a stamp. Only the month partitions holding replaced rows are rewritten, and
+    their old files stay until the new ones are complete. A rerun finds nothing to remove.
+    Returns the months rewritten.
     """
-    old = cut_lineage(superseded_stamps(wh.read("bronze_trips")))
+    latest = cut_lineage(
+        wh.read("bronze_trips").groupBy("source_file").agg(F.max("load_timestamp").alias("_latest"))
+    )
     fact = wh.read("fact_trips")
-    hit = fact.join(F.broadcast(old), "load_timestamp", "left_semi")
-    # The affected months: one label per month with superseded rows.
-    months = sorted(r[0] for r in hit.select("month").distinct().collect())
-    for month in months:
-        kept = cut_lineage(
-            wh.read_partition("fact_trips", month).join(F.broadcast(old), "load_timestamp", "left_anti")
-        )
-        wh.replace_partition("fact_trips", month, kept)
+    replaced = (fact["source_file"] == latest["source_file"]) & (fact["load_timestamp"] < latest["_latest"])
+    # The affected months: one label per month with replaced rows.
+    hit = fact.join(latest, replaced, "left_semi").select("month").distinct()
+    months = sorted(r["month"] for r in hit.collect())
+    if months:
+        kept = cut_lineage(fact.where(F.col("month").isin(months)).join(latest, replaced, "left_anti"))
+        _write_months(wh, "fact_trips", kept, months)
     return months
 
 
@@ -217,6 +206,16 @@ def rerun_months(wh: Warehouse, months: list[str], first: str, through: str) ->
     return months
 
 
+def write_first_day_reports(wh: Warehouse, day: str) -> None:
+    """Replace the four first-day tables with the reports of ``day``."""
+    spark = wh.spark
+    ranking = cut_lineage(borough_ride_ranking_first_day(spark, wh, day))
+    wh.overwrite("top_zones_by_passengers_first_day", top_zones_by_passengers_first_day(spark, wh, day))
+    wh.overwrite("borough_ride_ranking_first_day", ranking)
+    wh.overwrite("borough_rank_changes_first_day", top_of_ranking(ranking))
+    wh.overwrite("current_top_boroughs_first_day", current_snapshot(ranking))
+
+
 def _write_months(wh: Warehouse, table: str, rows: DataFrame, months: list[str]) -> None:
     present = {r[0] for r in rows.select("month").distinct().collect()}
     cols = [f.name for f in wh.schema(table).fields]
@@ -327,7 +326,7 @@ def rebuild_location_dims_query(spark: SparkSession, tables_dir: str) -> DataFra
 def load_trip_fact_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every staged trip cleaned into the month-partitioned fact; returns the stored fact."""
     wh = warehouse_from_tables(spark, tables_dir)
-    return wh.read("fact_trips")
+    return wh.read("fact_trips").drop("source_file")
 
 
 INCREMENT_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
@@ -346,7 +345,7 @@ def load_trip_fact_incremental(
     wh.append("bronze_trips", raw.where(F.col("load_timestamp") >= F.lit(cutoff)))
     before, _ = fact_mark(wh)
     load_fact_increment(wh)
-    return wh.read("fact_trips").where(F.col("load_timestamp") > F.lit(before))
+    return wh.read("fact_trips").where(F.col("load_timestamp") > F.lit(before)).drop("source_file")
 
 
 def monthly_refresh_late_rerun(
@@ -375,3 +374,37 @@ def monthly_refresh_late_rerun(
     months = rerun_months(wh, touched_months(wh, before), BACKFILL_FIRST, BACKFILL_LAST)
     first = min(months, default="9999-99")
     return wh.read("borough_rank_changes").where(F.col("month") >= first).select("month", "pick_up", "drop_off", "ranking")
+
+
+def _stored(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """``rows`` as the whole content of ``table`` in a new warehouse, read back."""
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    wh.overwrite(table, rows)
+    return wh.read(table)
+
+
+def store_top_zones_first_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first-day table of top zones by passengers, replaced and read back."""
+    rows = top_zones_by_passengers_first_day(spark, tables_dir)
+    return _stored(spark, "top_zones_by_passengers_first_day", rows)
+
+
+def store_borough_ranking_first_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first-day table of ranked borough routes, replaced and read back."""
+    return _stored(spark, "borough_ride_ranking_first_day", borough_ride_ranking_first_day(spark, tables_dir))
+
+
+def store_rank_changes_first_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first-day table of rank changes, replaced and read back."""
+    return _stored(spark, "borough_rank_changes_first_day", borough_rank_changes_first_day(spark, tables_dir))
+
+
+def store_current_top_first_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first-day snapshot table of top boroughs, replaced and read back."""
+    return _stored(spark, "current_top_boroughs_first_day", current_top_boroughs_first_day(spark, tables_dir))
+
+
+def store_slim_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The slim trip table, replaced from typed staging and read back."""
+    use_utc(spark)
+    return _stored(spark, "slim_trips", slim_trips(read_table(spark, tables_dir, "typed_trips")))

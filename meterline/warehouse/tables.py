@@ -27,6 +27,10 @@ TABLES: dict[str, tuple[str, T.StructType, str | None]] = {
     "borough_ride_ranking": ("gold", S.BOROUGH_RIDES, "month"),
     "borough_rank_changes": ("gold", S.RANK_CHANGES, "month"),
     "current_top_boroughs": ("gold", S.CURRENT_TOP, None),
+    "top_zones_by_passengers_first_day": ("gold", S.ZONE_PASSENGERS, None),
+    "borough_ride_ranking_first_day": ("gold", S.BOROUGH_RIDES, None),
+    "borough_rank_changes_first_day": ("gold", S.RANK_CHANGES, None),
+    "current_top_boroughs_first_day": ("gold", S.CURRENT_TOP, None),
 }
 
 # Layer-qualified names under which ad-hoc SQL sees the tables.
@@ -42,6 +46,10 @@ CATALOG_NAMES = {
     "borough_ride_ranking": "gold.pop_destination_rides_month",
     "borough_rank_changes": "gold.popular_rides_full",
     "current_top_boroughs": "gold.cur_popular_dest",
+    "top_zones_by_passengers_first_day": "gold.top_zones_by_passengers_first_day",
+    "borough_ride_ranking_first_day": "gold.borough_ride_ranking_first_day",
+    "borough_rank_changes_first_day": "gold.borough_rank_changes_first_day",
+    "current_top_boroughs_first_day": "gold.current_top_boroughs_first_day",
 }
 
 

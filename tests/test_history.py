@@ -6,6 +6,7 @@ from __future__ import annotations
 from compare import duckdb_rows, same_rows, tables
 from meterline.plans import reports
 from meterline.warehouse import pipeline
+from meterline.warehouse.tables import Warehouse
 
 
 def _fold(rows, months):
@@ -79,6 +80,43 @@ def test_restaged_file_rows_are_replaced_in_the_fact(spark):
     assert wh.read("fact_trips").count() == before - replaced
 
 
+def test_one_restaged_file_of_a_shared_batch_is_replaced(spark, workdir):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    wh = Warehouse(spark, workdir + "/wh")
+    wh.create_all()
+    old, new = (dt.datetime(2024, 7, day, tzinfo=dt.timezone.utc) for day in (1, 2))
+    trip = wh.empty("bronze_trips")
+
+    def stage(file, stamp, pickups):
+        rows = spark.createDataFrame([(p,) for p in pickups], "tpep_pickup_datetime string")
+        known = {"load_timestamp": F.lit(stamp), "source_file": F.lit(file), "tpep_pickup_datetime": F.col("tpep_pickup_datetime")}
+        wh.append("bronze_trips", rows.select(*[known.get(c, F.lit(None).cast("string")).alias(c) for c in trip.columns]))
+
+    stage("a", old, ["2024-05-01 10:00:00", "2024-06-01 10:00:00"])
+    stage("b", old, ["2024-06-02 10:00:00"])
+    pipeline.load_fact_increment(wh)
+    stage("a", new, ["2024-06-01 11:00:00"])
+    pipeline.load_fact_increment(wh)
+    assert pipeline.merge_restaged_files(wh) == ["2024-05", "2024-06"]
+    left = wh.read("fact_trips").select("source_file", F.col("PUDate").cast("string")).collect()
+    assert sorted(map(tuple, left)) == [("a", "2024-06-01 11:00:00"), ("b", "2024-06-02 10:00:00")]
+    assert pipeline.merge_restaged_files(wh) == []
+
+
+def test_first_day_tables_are_replaced(spark, workdir):
+    wh = pipeline.warehouse_from_tables(spark, tables("sf0.01"))
+    for _ in range(2):
+        pipeline.write_first_day_reports(wh, reports.FIRST_DAY)
+        for name in ("top_zones_by_passengers", "borough_ride_ranking", "borough_rank_changes", "current_top_boroughs"):
+            expected = getattr(reports, f"{name}_first_day")(spark, tables("sf0.01"))
+            stored = wh.read(f"{name}_first_day")
+            assert stored.count() > 0
+            same_rows([tuple(r) for r in stored.collect()], [tuple(r) for r in expected.collect()])
+
+
 def test_recorded_mark_is_used_and_checked(spark):
     from pyspark.sql import functions as F
 
