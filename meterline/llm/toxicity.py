@@ -42,6 +42,8 @@ SENTENCES_PER_TEXT = 6
 COST = 5000.0
 #: Sentences of toxic documents stay positive while they score above this share of clean sentences.
 CLEAN_SHARES = (0.98, 0.99, 0.99)
+#: Highest score of a model that learnt nothing, below the limit of 0.5 for toxic texts.
+UNLEARNT = 0.25
 
 
 @dataclass
@@ -254,13 +256,15 @@ def window_features(
 
 
 def train(sample: list[tuple[str, int]], landmarks: int = 200) -> ToxicityModel:
-    """Fit on (text, label) pairs; with a single class every text gets that class's share."""
+    """Fit on (text, label) pairs; where no word marks toxic texts, every text gets the same score.
+
+    That score is the share of toxic texts, but at most ``UNLEARNT``: a model without evidence flags nothing.
+    """
     labels = np.array([label for _, label in sample], dtype=float)
-    share = (labels.sum() + 1) / (len(labels) + 2)
-    flat = ToxicityModel(np.zeros(CODES, dtype=np.float32), 0.0, 0.0, float(np.log(share / (1 - share))))
     words = landmark_words(sample, landmarks) if 0 < labels.sum() < len(labels) else {}
-    if not words:
-        return flat
+    if max(words.values(), default=0.0) <= 0:
+        share = min((labels.sum() + 1) / (len(labels) + 2), UNLEARNT)
+        return ToxicityModel(np.zeros(CODES, dtype=np.float32), 0.0, 0.0, float(np.log(share / (1 - share))))
     copies = int(labels.sum())
     sample = sample + disguised(sample, words)
     labels = np.array([label for _, label in sample], dtype=float)
@@ -322,7 +326,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document: doc_id, held_out, score (0 to 1) and predicted (1 from 0.5 up).
 
     An empty or null text gets the score of a text without any known insult. Repeated ids are
-    scored row by row; without labels every document gets the same score.
+    scored row by row; without labels of both classes every document gets the same score, below 0.5.
     """
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     score = toxicity_score(fit_toxicity(documents, read_table(spark, tables_dir, "labels")))
