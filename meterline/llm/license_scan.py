@@ -2,12 +2,15 @@
 
 A text is cut into sentences, which are folded to lower-case words. Known licence sentences have
 identifiers; each licence is an ordered rule of them. A rule matches when its identifiers follow
-one another in the text's sequence of known sentences, whatever unknown text lies between. Each
+one another in the text's sequence of known sentences, whatever unknown text lies between. Known
+sentences are cut like the texts; one that falls into several parts has an identifier for each. Each
 text is handled in its own row, so the scan needs no shuffle.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +60,16 @@ RULES = [
 ]
 
 SENTENCE_END = r"[.:;!?](?=\s|$)|\n\s*\n|(?<=[.:;!?\x22'])\n"
-CUES = r"(?i)licen[sc]|warrant|redistribut|copyright"
+CUES = r"(?i)licen[sc]|warrant|redistribut|copyright|free\s+software"
+
+
+def sentence_parts(name: str) -> dict[str, str]:
+    """The parts into which a known sentence is cut, by identifier; a sentence in one part keeps its name."""
+    parts = [part for part in re.split(SENTENCE_END, SENTENCES[name]) if part.strip()]
+    return {name: parts[0]} if len(parts) == 1 else {f"{name}-{i}": part for i, part in enumerate(parts, 1)}
+
+
+PARTS = {name: sentence_parts(name) for name in SENTENCES}
 
 
 def folded(sentence: Column) -> Column:
@@ -68,12 +80,12 @@ def folded(sentence: Column) -> Column:
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known sentences of a text, in order.
 
-    Every known sentence holds a cue word, so the rest is skipped before folding.
+    Every part of a known sentence holds a cue word, so the rest is skipped before folding.
     """
     cued = F.filter(F.split(text, SENTENCE_END), lambda s: s.rlike(CUES))
     # A licence line may follow a line without end mark: each line counts as a sentence as well.
     lines = F.flatten(F.transform(cued, lambda s: F.when(s.contains("\n"), F.array_append(F.split(s, "\n"), s)).otherwise(F.array(s))))
-    known = F.create_map(*[x for name, s in SENTENCES.items() for x in (folded(F.lit(s)), F.lit(name))])
+    known = F.create_map(*[x for parts in PARTS.values() for name, s in parts.items() for x in (folded(F.lit(s)), F.lit(name))])
     return F.filter(F.transform(lines, lambda s: F.element_at(known, folded(s))), lambda name: name.isNotNull())
 
 
@@ -85,7 +97,8 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     """
     rows = documents.select("doc_id", F.coalesce(sentence_ids(F.col("text")), F.array().cast("array<string>")).alias("sentence_ids"))
     sequence = F.concat(F.lit("|"), F.array_join("sentence_ids", "|"), F.lit("|"))
-    matches = [F.when(sequence.contains(f"|{'|'.join(ids)}|"), F.lit(name)) for name, ids in RULES]
+    rules = [(name, "|".join(part for i in ids for part in PARTS[i])) for name, ids in RULES]
+    matches = [F.when(sequence.contains(f"|{ids}|"), F.lit(name)) for name, ids in rules]
     found = F.array_distinct(F.array_compact(F.array(*matches)))
     short = F.array_remove(found, "BSD-2-Clause")
     return rows.withColumn("licenses", F.when(F.array_contains(found, "BSD-3-Clause"), short).otherwise(found))
