@@ -2,7 +2,8 @@
 
 Two strings are alike when they share subsequences of four letters whose neighbours stand next to
 each other or around one other character; a skipped character takes a little off the weight. So
-"idiot" and "id1iot" stay close. The machine is trained on sentences, seen through
+"idiot" and "id1iot" stay close. Accented letters count as their base letters, letters of other
+scripts share the 26 symbols, and combining accents and invisible characters are left out. The machine is trained on sentences, seen through
 their kernel values with a set of landmark words (the Nyström method). Its decision is linear in
 the subsequences of a sentence, so the landmarks fold into one weight per subsequence and scoring
 is a table lookup per character. Labels belong to documents: in a toxic document at least one
@@ -12,9 +13,11 @@ sentence is toxic, and training settles which ones (multiple-instance learning).
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -26,18 +29,21 @@ from meterline.llm.labelled import held_out, training_sample
 from meterline.llm.textblocks import IS_SPACE, Block, text_blocks
 from meterline.session import read_table
 
-#: Letters are 1 to 26 and white space is 27; other bytes are 0 and can only be skipped.
+#: Stands before and after every text, so that words at its edges count like those inside.
+EDGE = 255
+LEFT_OUT = 254
+#: Letters are 1 to 26, white space and edges are 27; other characters are 0 and can only be skipped.
 SYMBOLS = np.zeros(256, dtype=np.int32)
 SYMBOLS[97:123] = SYMBOLS[65:91] = np.arange(1, 27)
-SYMBOLS[IS_SPACE] = 27
+SYMBOLS[IS_SPACE] = SYMBOLS[EDGE] = 27
 BITS = 5
 CODES = 1 << 4 * BITS
 #: The parts of a code that hold a zero symbol name no subsequence.
 GAPS = [(a, b, c) for a in (1, 2) for b in (1, 2) for c in (1, 2)]
 SKIP_WEIGHT = 0.95
-SENTENCE_BYTES = 240
+SENTENCE_LENGTH = 240
 WINDOW = 16
-PADDING = 24
+PADDING = 26
 SENTENCES_PER_TEXT = 6
 COST = 5000.0
 #: Sentences of toxic documents stay positive while they score above this share of clean sentences.
@@ -56,21 +62,71 @@ class ToxicityModel:
     shift: float
 
 
+def folded_character(character: str) -> int:
+    """The ASCII character that stands for a character; 0 for marks without one, ``LEFT_OUT`` for invisible ones."""
+    if character.isascii():
+        return ord(character)
+    if character.isspace():
+        return 32
+    kind = unicodedata.category(character)
+    if kind == "Cf" or unicodedata.combining(character) or "\ufe00" <= character <= "\ufe0f":
+        return LEFT_OUT
+    base = [c for c in unicodedata.normalize("NFKD", character.lower()) if not unicodedata.combining(c)]
+    if base and base[0].isascii():
+        return ord(base[0]) if base[0] != " " else 0
+    return 97 + sum(map(ord, base)) % 26 if kind[0] in "LM" else 0
+
+
+@cache
+def folding() -> np.ndarray:
+    """``folded_character`` of every code point up to the last letter; those above are invisible or private."""
+    table = np.full(1 << 18, LEFT_OUT, dtype=np.uint8)
+    table[:-1] = [folded_character(chr(code)) for code in range(len(table) - 1)]
+    return table
+
+
+def folded_block(block: Block) -> Block:
+    """A block with one ASCII byte for each character instead of UTF-8."""
+    data = block.data
+    leads = np.flatnonzero(data >= 0xC0)
+    if not len(leads) and not (data >= 0x80).any():
+        return block
+    first = data[leads].astype(np.int32)
+    second, third, fourth = (np.append(data, [0, 0, 0])[leads + k].astype(np.int32) & 63 for k in (1, 2, 3))
+    code = np.where(first < 0xE0, (first & 31) << 6 | second, (first & 15) << 12 | second << 6 | third)
+    code = np.where(first < 0xF0, code, (first & 7) << 18 | second << 12 | third << 6 | fourth)
+    folded = np.where(data < 0x80, data, LEFT_OUT).astype(np.uint8)
+    folded[leads] = folding()[np.minimum(code, (1 << 18) - 1)]
+    kept = folded != LEFT_OUT
+    return Block(block.first, folded[kept], np.append(0, np.cumsum(kept))[block.offsets])
+
+
 def padded_blocks(column: pa.Array) -> Iterator[Block]:
-    """Blocks whose texts are each followed by zero bytes, so that no window reaches the next text."""
-    for block in text_blocks(column):
+    """Folded blocks whose texts stand between edges, followed by zeros so that no window reaches the next text."""
+    for block in map(folded_block, text_blocks(column)):
         lengths = np.diff(block.offsets)
         shift = np.arange(len(block) + 1) * PADDING
         data = np.zeros(len(block.data) + shift[-1], dtype=np.uint8)
-        data[np.arange(len(block.data)) + np.repeat(shift[:-1], lengths)] = block.data
-        yield Block(block.first, data, block.offsets + shift)
+        data[np.arange(len(block.data)) + np.repeat(shift[:-1] + 1, lengths)] = block.data
+        offsets = block.offsets + shift
+        data[offsets[:-1]] = data[offsets[:-1] + lengths + 1] = EDGE
+        yield Block(block.first, data, offsets)
+
+
+def folded_texts(texts: list[str]) -> list[str]:
+    """Texts in the ASCII letters that the subsequences see."""
+    return [
+        block.data[start:end].tobytes().decode("ascii")
+        for block in map(folded_block, text_blocks(text_array(texts)))
+        for start, end in zip(block.offsets[:-1], block.offsets[1:], strict=True)
+    ]
 
 
 def subsequences(data: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
     """For each gap pattern: the code of the subsequence at every start position, and its weight.
 
     Texts end in zero bytes, so every position has a code; one that starts or steps on a skipped
-    byte holds a zero part.
+    character holds a zero part.
     """
     symbols = np.zeros(len(data) + 8, dtype=np.int32)
     symbols[: len(data)] = SYMBOLS[data]
@@ -90,7 +146,7 @@ def sentence_starts(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Start of every sentence, and per text the range of its sentences.
 
     A sentence ends at a line feed, or at ``.``, ``!`` or ``?`` before white space. Longer ones are
-    cut at the first white space after each 240 bytes. Every text has at least one, maybe empty.
+    cut at the first white space after each 240 characters. Every text has at least one, maybe empty.
     """
     data = block.data
     space = IS_SPACE[data]
@@ -103,7 +159,7 @@ def sentence_starts(block: Block) -> tuple[np.ndarray, np.ndarray]:
     gaps = np.flatnonzero(space)
     if len(gaps) and len(starts):
         owner = np.searchsorted(starts, gaps, side="right") - 1
-        part = (gaps - starts[np.maximum(owner, 0)]) // SENTENCE_BYTES
+        part = (gaps - starts[np.maximum(owner, 0)]) // SENTENCE_LENGTH
         new = (part[1:] > part[:-1]) & (owner[1:] == owner[:-1])
         more = gaps[1:][new] + 1
         starts = np.union1d(starts, more[more < len(data)])
@@ -111,7 +167,7 @@ def sentence_starts(block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 
 def best_windows(block: Block, weights: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per sentence the largest sum of weights over one window, and the sum of the window ending at each byte.
+    """Per sentence the largest sum of weights over one window, and the sum of the window ending at each character.
 
     Windows look back, so those that end in the padding after a text see that text alone.
     """
@@ -136,19 +192,19 @@ def text_array(texts: list[str]) -> pa.Array:
 
 
 def landmark_words(sample: list[tuple[str, int]], count: int) -> dict[str, float]:
-    """Words whose share of documents differs most between the classes, and the most common ones.
+    """Words of folded texts whose share of documents differs most between the classes, and the most common ones.
 
     A word that mostly repeats the letters of one already taken is passed over. Each comes with its contrast: positive if it is commoner in toxic texts, larger if it is frequent.
     """
     # Most words occur once; a small table of hashed counts keeps them out of the exact ones.
     rough = np.zeros(1 << 20, dtype=np.int32)
     for text, _ in sample:
-        slots = [crc32(word.encode()) & 0xFFFFF for word in set(re.findall(r"[a-z]{4,}", text.lower()))]
+        slots = [crc32(word.encode()) & 0xFFFFF for word in set(re.findall(r"[a-z]{2,}", text.lower()))]
         np.add.at(rough, np.array(slots, dtype=int), 1)
     seen: tuple[Counter, Counter] = (Counter(), Counter())
     sizes = [1, 1]
     for text, label in sample:
-        words = set(re.findall(r"[a-z]{4,}", text.lower()))
+        words = set(re.findall(r"[a-z]{2,}", text.lower()))
         seen[label].update(word for word in words if rough[crc32(word.encode()) & 0xFFFFF] > 2)
         sizes[label] += 1
     share = {w: (seen[1][w] / sizes[1], seen[0][w] / sizes[0]) for w in seen[0] | seen[1] if seen[0][w] + seen[1][w] > 2}
@@ -160,7 +216,7 @@ def landmark_words(sample: list[tuple[str, int]], count: int) -> dict[str, float
     for source in (telling, common):
         most = len(chosen) + count // 2
         for word in source:
-            grams = {word[i : i + 4] for i in range(len(word) - 3)}
+            grams = {word[i : i + 4] for i in range(max(len(word) - 3, 1))}
             if len(chosen) < most and 2 * len(grams & seen_grams) < len(grams):
                 chosen[word] = contrast[word]
                 seen_grams |= grams
@@ -170,7 +226,8 @@ def landmark_words(sample: list[tuple[str, int]], count: int) -> dict[str, float
 def disguised(sample: list[tuple[str, int]], contrast: dict[str, float]) -> list[tuple[str, int]]:
     """Copies of toxic texts whose most telling words have a hyphen put between their letters."""
     limit = max(contrast.values()) / 2
-    telling = "|".join(word for word, value in contrast.items() if value > limit)
+    # Short words also stand inside many others.
+    telling = "|".join(word if len(word) > 3 else rf"\b{word}\b" for word, value in contrast.items() if value > limit)
 
     def split(match: re.Match) -> str:
         middle = len(match[0]) // 2
@@ -261,6 +318,7 @@ def train(sample: list[tuple[str, int]], landmarks: int = 200) -> ToxicityModel:
     That score is the share of toxic texts, but at most ``UNLEARNT``: a model without evidence flags nothing.
     """
     labels = np.array([label for _, label in sample], dtype=float)
+    sample = list(zip(folded_texts([text for text, _ in sample]), labels.astype(int).tolist(), strict=True))
     words = landmark_words(sample, landmarks) if 0 < labels.sum() < len(labels) else {}
     if max(words.values(), default=0.0) <= 0:
         share = min((labels.sum() + 1) / (len(labels) + 2), UNLEARNT)
