@@ -5,7 +5,8 @@ hexadecimal strings. Other long tokens of letters and digits go through a test b
 hypothesis is a token made like a word or name: prose letter frequencies and few changes between
 letters, capitals and digits. Three tests read each token in its inferred encoding: a chi-squared
 statistic of uniformity, a runs test of character kinds, and lag-one serial correlation, which sets
-counting sequences apart. The first two combine by Fisher's method; within a document the false
+counting sequences apart. The first two combine by Fisher's method. A long token is tested as a whole
+and in overlapping windows that cover all of it, so that a path or padding around a key doesn't hide it; within a document the false
 discovery rate is held at ``FALSE_DISCOVERIES``, with more weight on longer tokens.
 """
 
@@ -14,6 +15,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -43,6 +45,8 @@ ENCODINGS = {
 PROSE = dict(zip("etaoinshrdlcumwfgypbvkjxqz", (127, 91, 82, 75, 70, 67, 63, 61, 60, 43, 40, 28, 28, 24, 24, 22, 20,
                                                20, 19, 15, 10, 8, 2, 2, 1, 1), strict=True))
 KIND_CHANGES = 0.08
+#: Tokens of more than two windows are also tested window by window, each half over the next.
+WINDOW = 32
 
 
 class Span(NamedTuple):
@@ -54,6 +58,7 @@ class Span(NamedTuple):
     value: int
 
 
+@lru_cache(4096)
 def _moments(alphabet: bytes, n: int) -> tuple[float, float]:
     """Mean and deviation of the uniformity statistic for ``n`` characters of prose in an alphabet."""
     share = np.array([PROSE.get(chr(c), 0) if c >= 97 else PROSE.get(chr(c).lower(), 0) / 10 for c in alphabet], float)
@@ -64,6 +69,16 @@ def _moments(alphabet: bytes, n: int) -> tuple[float, float]:
     return mean, math.sqrt(spread)
 
 
+@lru_cache(4096)
+def _at_least(changes: int, places: int) -> float:
+    """Binomial probability of so many changes of kind or more; by logarithms, as long tokens leave the range of floats."""
+    yes, no, ways = math.log(KIND_CHANGES), math.log1p(-KIND_CHANGES), math.lgamma(places + 1)
+    return sum(
+        math.exp(ways - math.lgamma(k + 1) - math.lgamma(places - k + 1) + k * yes + (places - k) * no)
+        for k in range(changes, places + 1)
+    )
+
+
 def randomness(token: bytes) -> float:
     """Probability of a token this random under the null hypothesis; 1 for counting sequences."""
     name = next(name for name, alphabet in ENCODINGS.items() if name == "base64" or not set(token) - set(alphabet))
@@ -75,24 +90,31 @@ def randomness(token: bytes) -> float:
     by_uniformity = 0.5 * math.erfc((mean - uniformity) / deviation / math.sqrt(2))
     kinds = [c // 32 for c in token if c not in b"+/_=-"]  # digits, capitals and small letters; joints don't count
     changes = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False))
-    by_changes = sum(
-        math.comb(n - 1, k) * KIND_CHANGES**k * (1 - KIND_CHANGES) ** (n - 1 - k) for k in range(changes, n)
-    )
+    by_changes = _at_least(changes, n - 1)
     middle = codes - codes.mean()
     serial = float((middle[1:] * middle[:-1]).sum() / max((middle**2).sum(), 1e-9))
     if abs(serial) * math.sqrt(n) > 3.3:
         return 1.0
-    product = max(by_uniformity, 1e-300) * max(min(by_changes, 1.0), 1e-300)
+    product = max(by_uniformity * min(by_changes, 1.0), 1e-300)
     return product * (1 - math.log(product))
 
 
+def token_randomness(token: bytes) -> float:
+    """Least probability of the token or one of its windows, times the number of tests; parts need letters and digits."""
+    parts = [token]
+    if len(token) > 2 * WINDOW:
+        parts += [token[at : at + WINDOW] for at in range(0, len(token) - WINDOW, WINDOW // 2)] + [token[-WINDOW:]]
+    mixed = (part for part in parts if re.search(rb"[0-9]", part) and re.search(rb"[A-Za-z]", part))
+    return min(1.0, min(map(randomness, mixed)) * len(parts))
+
+
 def random_tokens(text: bytes) -> list[tuple[int, int]]:
     """Byte ranges of tokens with letters and digits that pass the battery."""
     found = []
     for match in TOKEN.finditer(text):
-        token = match[0][:512]
+        token = match[0]
         if re.search(rb"[0-9]", token) and re.search(rb"[A-Za-z]", token):
-            found.append((randomness(token) / min(len(token) / 32, 2), match.start(), match.end()))
+            found.append((token_randomness(token) / min(len(token) / 32, 2), match.start(), match.end()))
     found.sort()
     last = max((i for i, (p, _, _) in enumerate(found) if p <= FALSE_DISCOVERIES * (i + 1) / len(found)), default=-1)
     return [(start, end) for _, start, end in found[: last + 1]]
