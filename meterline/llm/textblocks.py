@@ -89,12 +89,12 @@ class Words:
     bounds: np.ndarray
 
 
-def block_words(block: Block, lower: bool = False) -> Words:
-    """Find and hash all words of a block; ``lower`` folds A-Z first."""
+def block_words(block: Block, lower: bool = False, breaks: np.ndarray = IS_SPACE) -> Words:
+    """Find and hash all words of a block; ``lower`` folds A-Z first, ``breaks`` marks the bytes between words."""
     data = LOWER[block.data] if lower else block.data
     n = len(data)
     inside = np.zeros(n + 2, dtype=bool)
-    np.logical_not(IS_SPACE[data], out=inside[1:-1])
+    np.logical_not(breaks[data], out=inside[1:-1])
     begins = inside[1:] & ~inside[:-1]
     finishes = inside[:-1] & ~inside[1:]
     cuts = block.offsets[1:-1]
