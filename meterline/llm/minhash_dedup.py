@@ -37,6 +37,7 @@ BATCHES = (24, 48, 84, HASHES)
 MISS = 1e-5
 LEFT_BLOCK, RIGHT_BLOCK = 128, 512
 MATRIX_SHINGLES = 2048
+BROADCAST_IDS = 1_000_000  # 16 bytes each
 
 _rng = np.random.default_rng(20)
 _FLIPS = _rng.integers(1, 2**32, HASHES, dtype=np.uint32)
@@ -93,8 +94,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             nodes.append(fingerprint(shingles))
             signatures.append(signature(shingles).tobytes() if len(shingles) else None)
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(signatures, pa.binary())],
-            ["doc_id", "n_shingles", "node", "signature"],
+            [batch["doc_id"], batch["text_key"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(signatures, pa.binary())],
+            ["doc_id", "text_key", "n_shingles", "node", "signature"],
         )
 
 
@@ -206,7 +207,10 @@ def _candidates(
 
 
 def _full_sets(wanted: DataFrame, documents: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The shingle sets of the wanted nodes, each made from its first document."""
+    """The shingle sets of the wanted nodes, each made from its first document.
+
+    Up to ``BROADCAST_IDS`` wanted ids travel to the texts; more are joined by a shuffle of both.
+    """
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,7 +220,9 @@ def _full_sets(wanted: DataFrame, documents: DataFrame, nodes: DataFrame) -> Dat
             arrays = [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(arrays, ["node", "shingles"])
 
-    texts = documents.join(wanted.join(nodes, "node"), "doc_id").select("node", "text")
+    ids = cut_lineage(wanted.join(nodes, "node"))
+    few = ids.count() <= BROADCAST_IDS
+    texts = documents.join(F.broadcast(ids) if few else ids, "doc_id").select("node", "text")
     sets = texts.mapInArrow(whole_sets, "node long, shingles array<long>")
     return cut_lineage(sets.dropDuplicates(["node"]))
 
@@ -248,14 +254,17 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     """Find groups of near-duplicate documents.
 
     Returns one row per input row: doc_id, n_shingles, component_id (the least doc_id reachable
-    over links, itself included) and kept (whether it is that document). A text with fewer than
+    over links, itself included), kept (whether it is that document) and text_key (a hash of the text,
+    which tells rows with one doc_id apart). A text with fewer than
     five words is one shorter shingle; an empty or null text links with nothing. A row without a
     doc_id has no component and is kept. Of repeated rows with one doc_id all are kept or none.
     Sets are told apart by 64-bit hashes.
     """
     documents = documents.select("doc_id", "text")
     described = cut_lineage(
-        documents.mapInArrow(_describe, "doc_id long, n_shingles long, node long, signature binary")
+        documents.withColumn("text_key", F.xxhash64("text")).mapInArrow(
+            _describe, "doc_id long, text_key long, n_shingles long, node long, signature binary"
+        )
     )
     present = described.where("node is not null and doc_id is not null")
     first = cut_lineage(present.groupBy("node").agg(F.min("doc_id").alias("doc_id")))
@@ -293,9 +302,28 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
         "n_shingles",
         own.alias("component_id"),
         F.coalesce(F.col("doc_id") == own, F.lit(True)).alias("kept"),
+        "text_key",
     )
 
 
+def without_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
+    """The documents with one of each near-duplicate group left, the one with the least doc_id.
+
+    Rows go one by one: of two texts with the same doc_id only the duplicate one is dropped, and of
+    rows with equal doc_id and text one is left. Different texts of one group stay together where
+    they share its least doc_id. All columns are kept.
+    """
+    key = ["doc_id", "text_key"]
+    groups = cut_lineage(near_duplicates(documents, percent).select(*key, "kept"))
+    keyed = documents.withColumn("text_key", F.xxhash64("text"))
+    left = keyed.join(groups.where("not kept").select(*key).distinct(), key, "left_anti")
+    repeated = cut_lineage(groups.where("kept and doc_id is not null").groupBy(*key).count().where("count > 1").select(*key))
+    if not repeated.isEmpty():
+        single = left.join(repeated, key, "left_semi").dropDuplicates(key)
+        left = left.join(repeated, key, "left_anti").unionByName(single)
+    return left.select(documents.columns)
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, at 85 per cent of shared five-word shingles."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), percent=85)

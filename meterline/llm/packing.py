@@ -28,7 +28,7 @@ from meterline.session import cut_lineage, read_table
 
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 2
-CACHED_WORDS = 600_000
+CACHED_WORDS = 50_000
 
 
 #: How the byte-level vocabulary cuts texts into units before merging bytes.
@@ -102,6 +102,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, length: int = SEQUEN
                         rows.append((doc_id, piece, a, b - a, ids[4 * a : 4 * b], part, seen[b - a]))
                         seen[b - a] += 1
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema, strict=True)], schema=schema)
+        tokens.clear()  # the worker may serve other jobs next
 
     return documents.select("doc_id", "text").mapInArrow(
         run, "doc_id long, piece int, start long, n_tokens long, ids binary, part long, place long"

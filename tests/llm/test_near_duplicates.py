@@ -8,7 +8,7 @@ import random
 import numpy as np
 from texts import prose
 
-from meterline.llm.minhash_dedup import near_duplicates
+from meterline.llm.minhash_dedup import near_duplicates, without_near_duplicates
 from meterline.llm.vector_dedup import near_duplicate_vectors
 
 
@@ -61,6 +61,16 @@ def test_rows_without_id_and_repeated_ids(documents):
     assert near_duplicates(documents([])).count() == 0
 
 
+def test_only_duplicate_rows_are_dropped(documents):
+    first, other, lone = prose(1, 50), prose(2, 50), prose(3, 50)
+    rows = [(1, first), (2, first), (2, other), (3, lone), (3, lone), (4, None), (4, None), (None, first), (5, "")]
+    left = without_near_duplicates(documents(rows))
+    assert left.columns == documents([]).columns
+    key = lambda r: (r[0] or 0, r[1] or "")
+    expected = [(1, first), (2, other), (3, lone), (4, None), (None, first), (5, "")]
+    assert sorted(((r.doc_id, r.text) for r in left.collect()), key=key) == sorted(expected, key=key)
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(30, 16))
