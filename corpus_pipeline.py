@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm.minhash_dedup import near_duplicates
+from meterline.llm.minhash_dedup import without_near_duplicates
 from meterline.llm.mixing import mix_sources
 from meterline.llm.packing import pack_documents, tokenizer_file
 from meterline.llm.secret_scan import without_secrets
@@ -26,8 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the least doc_id."""
-    dropped = near_duplicates(docs, percent=80).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return without_near_duplicates(docs, percent=80)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +55,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table and return the packed sequences."""
+    """Apply all stages to the documents table and return the packed sequences.
+
+    Null and empty texts pass the filters and are packed as a lone end token. Repeated rows become one
+    in the near-duplicate stage. An empty table gives no sequences.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = scratch_path(spark, name)
