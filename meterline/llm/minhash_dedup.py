@@ -315,13 +315,13 @@ def without_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFram
     """
     key = ["doc_id", "text_key"]
     groups = cut_lineage(near_duplicates(documents, percent).select(*key, "kept"))
-    keyed = documents.withColumn("text_key", F.xxhash64("text"))
+    keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct("*").alias("row"))
     left = keyed.join(groups.where("not kept").select(*key).distinct(), key, "left_anti")
     repeated = cut_lineage(groups.where("kept and doc_id is not null").groupBy(*key).count().where("count > 1").select(*key))
     if not repeated.isEmpty():
         single = left.join(repeated, key, "left_semi").dropDuplicates(key)
         left = left.join(repeated, key, "left_anti").unionByName(single)
-    return left.select(documents.columns)
+    return left.select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
