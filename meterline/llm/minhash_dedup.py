@@ -277,20 +277,25 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     members = cut_lineage(nodes.select("node", F.explode(bands).alias("bucket")))
     shared = members.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("main")).where("members > 1")
     shared = cut_lineage(shared.select("*", F.lit(1).alias("lefts"), F.lit(True).alias("main_is_left")))
-    # Signatures join only the members of shared buckets, a small part of all.
-    members = cut_lineage(members.join(shared.select("bucket"), "bucket").join(nodes, "node"))
+    members = cut_lineage(members.join(shared.select("bucket"), "bucket"))
+
+    def signed(rows: DataFrame, leaders: DataFrame) -> DataFrame:
+        """Signatures join only the members of the buckets that are compared."""
+        return rows.join(leaders.select("bucket"), "bucket").join(nodes, "node")
 
     needed = least_matches(percent)
-    start = members.select("*", F.col("node").alias("key"), F.col("node").alias("component"))
+    start = signed(members, shared).select("*", F.col("node").alias("key"), F.col("node").alias("component"))
     links = cut_lineage(_confirm(_candidates(start, shared, needed), documents, first, percent).select("a", "b"))
     # A node shares the component of the least node it is linked to; bands have most of these in common.
     found = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("component"))
     split = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = cut_lineage(split.withColumn("key", F.col("component")))
-    doubtful = cut_lineage(_candidates(split, _others(split), needed, "nodes"))
+    apart = _others(split)
+    doubtful = cut_lineage(_candidates(signed(split, apart), apart, needed, "nodes"))
     sets = _full_sets(doubtful, documents, first)
-    split = cut_lineage(split.join(sets, "node"))
-    more = _candidates(split, _others(split), needed, "links", percent)
+    split = cut_lineage(split.join(doubtful, "node"))
+    apart = _others(split)
+    more = _candidates(signed(split, apart).join(sets, "node"), apart, needed, "links", percent)
     found = connected_components(links.union(more))
 
     grouped = first.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
