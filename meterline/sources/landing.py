@@ -7,10 +7,17 @@ character; any folder depth matches.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterline.session import cut_lineage
+from meterline.sources.arrow_files import open_folder
+
 # Key patterns of the two loaders, matched from the key's first character, case-sensitive.
 TRIP_PATTERN = r"^trip data/.+\.parquet$"
 ZONE_PATTERN = r"^misc/.+\.parquet$"
@@ -24,33 +31,39 @@ LISTING = T.StructType(
     ]
 )
 
+LISTED = pa.schema(
+    [("key", pa.string()), ("size_bytes", pa.int64()), ("last_modified", pa.timestamp("us", "UTC")), ("is_folder", pa.bool_())]
+)
+
 
 def list_landing(spark: SparkSession, root: str) -> DataFrame:
     """List every file under ``root`` recursively as (key, size_bytes, last_modified).
 
-    The listing asks the Hadoop file system directly, so names starting with '_' or '.' are
-    kept (Spark's file sources hide them). It carries only metadata, one row per file.
+    Tasks list the folders of one level side by side, so the number of jobs is the depth of the
+    tree, however many files it holds. Names starting with '_' or '.' are kept (Spark's file sources
+    hide them).
     """
-    import datetime as dt
-
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    prefix = fs.makeQualified(base).toUri().getPath().rstrip("/") + "/"
-    rows = []
-    it = fs.listFiles(base, True)
-    while it.hasNext():
-        st = it.next()
-        path = st.getPath().toUri().getPath()
-        if path.startswith(prefix):
-            rows.append(
-                (
-                    path[len(prefix):],
-                    int(st.getLen()),
-                    dt.datetime.fromtimestamp(st.getModificationTime() / 1000, dt.timezone.utc),
-                )
-            )
-    return spark.createDataFrame(rows, LISTING)
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder = open_folder(root)
+        for batch in batches:
+            for key in batch["key"].to_pylist():
+                found = folder.get_file_info(FileSelector(key))
+                rows = [(f.path, f.size or 0, f.mtime, f.type == FileType.Directory) for f in found]
+                if rows:
+                    columns = zip(zip(*rows, strict=True), (field.type for field in LISTED), strict=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in columns], schema=LISTED)
+
+    level, files = spark.createDataFrame([("",)], "key string"), spark.createDataFrame([], LISTING)
+    while not level.isEmpty():
+        tasks = min(level.count(), 4 * spark.sparkContext.defaultParallelism)
+        listed = level.repartition(tasks, "key").mapInArrow(
+            list_folders, "key string, size_bytes long, last_modified timestamp, is_folder boolean"
+        )
+        listed = cut_lineage(listed)
+        files = files.unionByName(listed.where("not is_folder").drop("is_folder"))
+        level = listed.where("is_folder").select("key")
+    return files
 
 
 def match_loaders(listing: DataFrame, patterns: dict[str, str] = LOADER_PATTERNS) -> DataFrame:

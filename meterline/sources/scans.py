@@ -7,176 +7,69 @@ stored as text in bronze.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.schemas import RAW_ZONE_TEXT, TRIP_COLUMNS, TYPED_TRIPS
+from meterline.session import cut_lineage
+from meterline.sources.arrow_files import open_folder, read_row_group, row_groups
 from meterline.sources.landing import file_key
 
-FOOTER_READERS = 16
-
-
-def as_text(c: F.Column, dtype: T.DataType) -> F.Column:
-    """A typed value as bronze text: integers in decimal, doubles in shortest round-trip form
-    with at least one digit after the point, times as 'YYYY-MM-DD HH:MM:SS', NULL as NULL."""
-    if isinstance(dtype, T.StringType):
-        return c
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return c.cast("timestamp_ntz").cast("string")
-    if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        text = c.cast("double").cast("string")
-        return F.when(text.contains("E"), _plain_decimal(text)).otherwise(text)
-    return c.cast("string")
-
-
-def _plain_decimal(text: F.Column) -> F.Column:
-    """Scientific text such as '-1.25E-5' written out in full, without losing a digit."""
-    part = lambda i: F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i)
-    power = part(4).cast("int")
-    decimals = F.regexp_replace(part(3), "0+$", "")
-    digits = F.concat(part(2), decimals)
-    small = F.concat(part(1), F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
-    whole = F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, F.lit("0"))
-    rest = F.substring(digits, power + 2, F.length(digits))
-    return F.when(power < 0, small).otherwise(
-        F.concat(part(1), whole, F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest))
-    )
-
-
-def _positional(df: DataFrame, names: list[str], what: str, path_hint: str) -> DataFrame:
-    if len(df.columns) != len(names):
-        raise ValueError(
-            f"{what} file {path_hint} has {len(df.columns)} columns, expected {len(names)}"
-        )
-    fields = df.schema.fields
-    return df.select(
-        *[as_text(F.col(f"`{f.name}`"), f.dataType).alias(n) for f, n in zip(fields, names)],
-        F.col("_metadata.file_path").alias("_file_path"),
-    )
-
-
-def is_hidden_name(key: str) -> bool:
-    """Spark's file sources skip files whose name starts with '_' or '.'."""
-    name = key.rsplit("/", 1)[-1]
-    return name.startswith("_") or name.startswith(".")
-
-
-def _file_schemas(spark: SparkSession, paths: list[str]) -> list[T.StructType]:
-    """Each file's own schema; footers are read side by side, whatever the other files hold."""
-    with ThreadPoolExecutor(FOOTER_READERS) as readers:
-        return list(readers.map(lambda path: spark.read.parquet(path).schema, paths))
-
 
 def scan_positional(
-    spark: SparkSession, root: str, keys: list[str], names: list[str], what: str
+    spark: SparkSession, root: str, keys: DataFrame | list[str], names: list[str], what: str
 ) -> DataFrame:
     """Read Parquet files at ``root/<key>`` bound by position to ``names``, all as text.
 
-    Files are grouped by physical schema (a footer read per file) and each group is read with
-    one scan; groups are unioned by name. A file with another column count is refused. Adds
-    ``source_file``, the key. Files whose names Spark's sources hide ('_x', '.x') are read by
-    :func:`scan_hidden_files`.
+    ``keys`` is a table with a column ``key``, or a list. Tasks read the footers; a file with another
+    column count is refused before anything is loaded. Row groups are then dealt to tasks, so a large
+    file is read by several. Adds ``source_file``, the key.
     """
-    groups: dict[str, list[str]] = defaultdict(list)
-    schemas: dict[str, T.StructType] = {}
-    base = root.rstrip("/")
-    visible = [k for k in keys if not is_hidden_name(k)]
-    hidden = [k for k in keys if is_hidden_name(k)]
-    paths = [f"{base}/{key}" for key in visible]
-    for path, schema in zip(paths, _file_schemas(spark, paths), strict=True):
-        if len(schema.fields) != len(names):
-            raise ValueError(f"{what} file {path} has {len(schema.fields)} columns, expected {len(names)}")
-        groups[schema.json()].append(path)
-        schemas[schema.json()] = schema
-    out = scan_hidden_files(spark, root, hidden, names, what) if hidden else None
-    for sig, paths in groups.items():
-        df = spark.read.schema(schemas[sig]).parquet(*paths)
-        part = _positional(df, names, what, paths[0]).withColumn(
-            "source_file", file_key(root)
-        ).drop("_file_path")
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        out = spark.createDataFrame(
-            [], T.StructType([T.StructField(n, T.StringType()) for n in names + ["source_file"]])
-        )
-    return out
-
-
-def _py_text(v) -> str | None:
-    import datetime as dt
-    import math
-
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        r = repr(v)
-        return format(v, "f") if ("e" in r or "E" in r) else r
-    if isinstance(v, dt.datetime):
-        return v.strftime("%Y-%m-%d %H:%M:%S")
-    return str(v)
-
-
-def scan_hidden_files(
-    spark: SparkSession, root: str, keys: list[str], names: list[str], what: str
-) -> DataFrame:
-    """Read files with hidden names, one task per file, with Arrow inside the task.
+    if not isinstance(keys, DataFrame):
+        keys = spark.createDataFrame([(key,) for key in keys], "key string")
+    width = 4 * spark.sparkContext.defaultParallelism
 
-    Spark's file index drops names starting with '_' or '.', yet such keys can be real landed
-    files. Each task opens one file through Arrow's file system layer and binds its columns by
-    position to ``names`` as text.
-    """
-    base = root.rstrip("/")
-    out_schema = T.StructType(
-        [T.StructField(n, T.StringType()) for n in names + ["source_file"]]
-    )
-    files = spark.createDataFrame([(k,) for k in keys], "key string").repartition(
-        max(1, len(keys)), "key"
+    def footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder = open_folder(root)
+        for batch in batches:
+            for key in batch["key"].to_pylist():
+                columns, groups = row_groups(folder, key)
+                # A file without rows still shows its column count.
+                rows = [(key, columns, path, group) for path, group in groups or [(None, None)]]
+                yield pa.RecordBatch.from_pylist(
+                    [dict(zip(("key", "columns", "path", "row_group"), row, strict=True)) for row in rows],
+                    pa.schema([("key", pa.string()), ("columns", pa.int32()), ("path", pa.string()), ("row_group", pa.int32())]),
+                )
+
+    parts = cut_lineage(
+        keys.select("key").repartition(width, "key").mapInArrow(footers, "key string, columns int, path string, row_group int")
     )
+    refused = parts.where(F.col("columns") != len(names)).first()
+    if refused is not None:
+        raise ValueError(f"{what} file {root}/{refused['key']} has {refused['columns']} columns, expected {len(names)}")
+
+    def rows_as_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder = open_folder(root)
+        for batch in batches:
+            for part in batch.to_pylist():
+                for rows in read_row_group(folder, part["path"], part["row_group"], names):
+                    yield rows.append_column("source_file", pa.array([part["key"]] * len(rows), pa.string()))
 
-    def read(batches):
-        import pandas as pd
-        import pyarrow.parquet as pq
-        from pyarrow import fs as pafs
+    out = T.StructType([T.StructField(name, T.StringType()) for name in [*names, "source_file"]])
+    present = parts.where("path is not null").repartition(width, "path", "row_group")
+    return present.mapInArrow(rows_as_text, out)
 
-        from urllib.parse import quote, unquote
 
-        if "://" in base and not base.startswith("file:"):
-            filesystem, base_path = pafs.FileSystem.from_uri(quote(base, safe="/:@"))
-            base_path = unquote(base_path)
-        else:
-            filesystem = pafs.LocalFileSystem()
-            base_path = "/" + base.removeprefix("file:").lstrip("/")
-        for batch in batches:
-            for key in batch["key"]:
-                table = pq.read_table(f"{base_path}/{key}", filesystem=filesystem)
-                if table.num_columns != len(names):
-                    raise ValueError(
-                        f"{what} file {key} has {table.num_columns} columns, expected {len(names)}"
-                    )
-                if table.num_rows == 0:
-                    continue
-                cols = {
-                    n: [_py_text(v) for v in table.column(i).to_pylist()]
-                    for i, n in enumerate(names)
-                }
-                cols["source_file"] = [key] * table.num_rows
-                yield pd.DataFrame(cols, columns=names + ["source_file"])
-
-    return files.mapInPandas(read, out_schema)
-
-
-def scan_trip_files(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+def scan_trip_files(spark: SparkSession, root: str, keys: DataFrame | list[str]) -> DataFrame:
     """Trip files bound by position to the 19 bronze text columns, plus ``source_file``."""
     return scan_positional(spark, root, keys, TRIP_COLUMNS, "trip")
 
 
-def scan_zone_files(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+def scan_zone_files(spark: SparkSession, root: str, keys: DataFrame | list[str]) -> DataFrame:
     """Zone files bound by position to LocationID, Borough, Zone as text, plus ``source_file``."""
     return scan_positional(spark, root, keys, [f.name for f in RAW_ZONE_TEXT.fields], "zone")
 

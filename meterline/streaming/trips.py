@@ -9,6 +9,8 @@ trigger to run continuously.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,10 @@ from meterline.operators.locations import location_dimension, name_routes
 from meterline.operators.ranking import rank_within
 from meterline.plans.fact import clean_trips
 from meterline.plans.quality import distinct_records
-from meterline.schemas import BRONZE_TRIPS, RAW_TRIP_TEXT, TRIP_COLUMNS
+from meterline.schemas import BRONZE_TRIPS, TRIP_COLUMNS
 from meterline.session import path_exists, use_utc
-from meterline.sources.landing import TRIP_PATTERN, file_key
+from meterline.sources.landing import TRIP_PATTERN
+from meterline.streaming.landed_files import LandedFiles
 
 LATE_AFTER_DAYS = 45
 
@@ -31,34 +34,25 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def landing_trip_stream(
-    spark: SparkSession, landing_root: str, max_files_per_batch: int = 1000
-) -> DataFrame:
+def landing_trip_stream(spark: SparkSession, landing_root: str, log: str) -> DataFrame:
     """New trip files under the landing root as a stream of bronze rows.
 
-    Files are read with the 19-column text schema; only keys matching the trip pattern are
-    kept. ``load_timestamp`` is the batch's processing time, shared by all rows of a file.
-    A batch takes at most ``max_files_per_batch`` files, so a large backlog is worked off in
-    bounded batches.
+    Every key of the trip pattern counts, hidden names too, and columns are bound by position as in
+    batch staging. ``log`` is the folder where the source remembers arrivals; it belongs to one
+    checkpoint. ``load_timestamp`` is the batch's processing time, shared by all rows of a file.
     """
     use_utc(spark)
-    raw = (
-        spark.readStream.schema(RAW_TRIP_TEXT)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
-        .option("maxFilesPerTrigger", max_files_per_batch)
-        .parquet(landing_root)
-    )
-    keyed = raw.withColumn("source_file", file_key(landing_root))
-    return keyed.where(F.col("source_file").rlike(TRIP_PATTERN)).select(
-        *TRIP_COLUMNS, F.current_timestamp().alias("load_timestamp"), "source_file"
-    )
+    spark.dataSource.register(LandedFiles)
+    stream = spark.readStream.format("landed_files").options(
+        path=landing_root, pattern=TRIP_PATTERN, log=log, columns=json.dumps(TRIP_COLUMNS)
+    ).load()
+    return stream.select(*TRIP_COLUMNS, F.current_timestamp().alias("load_timestamp"), "source_file")
 
 
 def ingest_trip_stream(spark: SparkSession, landing_root: str, bronze_path: str, checkpoint: str) -> None:
     """Append every newly arrived trip file to bronze exactly once (file sink commit log)."""
-    stream = landing_trip_stream(spark, landing_root)
-    _run(stream.writeStream.format("parquet").option("path", bronze_path).outputMode("append"), checkpoint)
+    stream = landing_trip_stream(spark, landing_root, f"{checkpoint}/arrivals")
+    _run(stream.writeStream.format("parquet").option("path", bronze_path).outputMode("append"), f"{checkpoint}/query")
 
 
 def staged_trip_stream(spark: SparkSession, folder: str, file_glob: str) -> DataFrame:

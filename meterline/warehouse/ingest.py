@@ -73,8 +73,8 @@ def stage_files(
     kind: str,
     run_time: dt.datetime,
     replace: bool = False,
-) -> list[str]:
-    """Stage every new ``kind`` file ('trip' or 'zone') into bronze; returns the new keys.
+) -> DataFrame:
+    """Stage every new ``kind`` file ('trip' or 'zone') into bronze; returns the new keys (``key``).
 
     ``replace=True`` empties bronze once and loads all new files when at least one exists, and
     leaves bronze untouched otherwise. Files with no rows are still recorded in the ledger.
@@ -83,10 +83,9 @@ def stage_files(
     if not replace:
         # Files a stopped run staged without recording are recorded now, not loaded again.
         repair_ledger(wh, run_time, kind)
-    # The list of new keys is metadata, one entry per file.
-    keys = sorted(r["key"] for r in new_files(wh, landing_root, kind).collect())
-    if not keys:
-        return []
+    keys = cut_lineage(new_files(wh, landing_root, kind))
+    if keys.isEmpty():
+        return keys
     scan = scan_trip_files if kind == "trip" else scan_zone_files
     columns = TRIP_COLUMNS if kind == "trip" else ZONE_COLUMNS
     rows = scan(spark, landing_root, keys).select(
@@ -97,5 +96,5 @@ def stage_files(
         wh.overwrite(table, rows)
     else:
         wh.append(table, rows)
-    record_files(wh, spark.createDataFrame([(k,) for k in keys], "filename string"), run_time)
+    record_files(wh, keys.withColumnRenamed("key", "filename"), run_time)
     return keys

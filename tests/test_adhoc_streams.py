@@ -8,6 +8,7 @@ import pytest
 
 from compare import assert_matches_sql, duckdb_rows, tables
 from meterline.plans import adhoc, reports, streams
+from meterline.warehouse.tables import TABLES
 
 # Requests made up for the test; table names are those the warehouse registers.
 ALLOWED = [
@@ -117,6 +118,6 @@ def test_late_alert_stream_restart_emits_nothing_twice(spark, workdir):
 def test_layers_can_be_registered_again(spark):
     d = tables("sf0.001")
     assert adhoc.run_query(spark, d).count() > 0
-    assert adhoc.create_warehouse_tables(spark, d).count() == 11
+    assert {r.table_name for r in adhoc.create_warehouse_tables(spark, d).collect()} == set(TABLES)
     rows = adhoc.run_query(spark, d, "SELECT COUNT(*) AS n FROM bronze.staging_yellow_trips").first()
     assert rows["n"] > 0
