@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterline.functions import as_double, as_wallclock, file_month, integer_key, is_missing
-from meterline.plans.fact import bronze_trips, clean_trips
+from meterline.plans.fact import bronze_trips
 from meterline.schemas import TRIP_COLUMNS
 from meterline.session import read_table, scratch_path, use_utc
 from meterline.sources.landing import match_loaders, unrecorded
@@ -249,12 +249,6 @@ def assert_reconciled(report: DataFrame) -> DataFrame:
     return report
 
 
-def bronze_fact_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every bronze staging stamp reached the fact with the same number of rows."""
-    bronze = bronze_trips(spark, tables_dir)
-    return assert_reconciled(reconcile(bronze, clean_trips(bronze)))
-
-
 # ---------------------------------------------------------------- landing files
 
 
@@ -321,12 +315,6 @@ def merge_zone_batch(history: DataFrame, batch: DataFrame) -> DataFrame:
     return closed.unionByName(zone_versions(current.unionByName(fresh)))
 
 
-def zone_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Versioned zone dimension over every staged zone row."""
-    use_utc(spark)
-    return zone_versions(read_table(spark, tables_dir, "raw_zones"))
-
-
 # ---------------------------------------------------------------- the same checks in SQL
 
 _FILE_MONTH_SQL = (

@@ -79,6 +79,17 @@ TYPED_ZONES = _struct(
         ("service_zone", T.StringType()),
     ]
 )
+STAGED_TYPED_TRIPS = T.StructType([*TYPED_TRIPS.fields, T.StructField("source_file", T.StringType(), True)])
+ZONE_HISTORY = _struct(
+    [
+        ("LocationID", T.IntegerType()),
+        ("Borough", T.StringType()),
+        ("Zone", T.StringType()),
+        ("valid_from", T.TimestampType()),
+        ("valid_to", T.TimestampType()),
+        ("is_current", T.BooleanType()),
+    ]
+)
 FILE_LEDGER = _struct(
     [("id", T.LongType()), ("filename", T.StringType()), ("processed_datetime", T.TimestampType())]
 )

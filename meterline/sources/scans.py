@@ -74,14 +74,14 @@ def scan_zone_files(spark: SparkSession, root: str, keys: DataFrame | list[str])
     return scan_positional(spark, root, keys, [f.name for f in RAW_ZONE_TEXT.fields], "zone")
 
 
-def scan_zone_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A comma-separated zone lookup with one header line, as text; a malformed line fails.
+def scan_zone_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_ZONE_TEXT) -> DataFrame:
+    """A comma-separated zone lookup with one header line, by default as text; a malformed line fails.
 
     Fields are kept exactly (blanks, case, 'nan'); an empty unquoted field is NULL and a quoted
     empty field is the empty string.
     """
     return (
-        spark.read.schema(RAW_ZONE_TEXT)
+        spark.read.schema(schema)
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("columnPruning", False)  # else a read of few columns skips the check of the others

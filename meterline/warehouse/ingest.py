@@ -18,6 +18,7 @@ from meterline.schemas import TRIP_COLUMNS, ZONE_COLUMNS
 from meterline.session import cut_lineage
 from meterline.sources.landing import LOADER_PATTERNS, list_landing, match_loaders, unrecorded
 from meterline.sources.scans import scan_trip_files, scan_zone_files
+from meterline.warehouse.removal import finish_removals
 from meterline.warehouse.tables import Warehouse
 
 BRONZE_TABLE = {"trip": "bronze_trips", "zone": "bronze_zones"}
@@ -80,6 +81,7 @@ def stage_files(
     leaves bronze untouched otherwise. Files with no rows are still recorded in the ledger.
     """
     spark = wh.spark
+    finish_removals(wh)
     if not replace:
         # Files a stopped run staged without recording are recorded now, not loaded again.
         repair_ledger(wh, run_time, kind)

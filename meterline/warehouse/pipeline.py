@@ -24,9 +24,11 @@ from meterline.plans.reports import (
     top_zones_by_passengers_first_day,
     zone_passenger_top,
 )
+from meterline.plans.quality import assert_reconciled, merge_zone_batch, reconcile
 from meterline.plans.typed import slim_trips
 from meterline.session import cut_lineage, path_exists, read_table, scratch_path, use_utc
 from meterline.warehouse.ingest import stage_files
+from meterline.warehouse.removal import finish_removals
 from meterline.warehouse.tables import Warehouse
 
 EMPTY_MARK = dt.datetime(1900, 1, 1, tzinfo=dt.timezone.utc)
@@ -61,6 +63,14 @@ def rebuild_location_dims(wh: Warehouse) -> None:
         wh.overwrite(table, dim)
 
 
+def merge_zone_history(wh: Warehouse, batch: DataFrame) -> None:
+    """Merge a newly staged zone file into the stored versions; changed current versions are closed.
+
+    The history holds a few rows a zone, so it is written anew as a whole.
+    """
+    wh.overwrite("zone_history", cut_lineage(merge_zone_batch(wh.read("zone_history"), batch)))
+
+
 def _marks_path(wh: Warehouse) -> str:
     # Beside the fact, not inside it; the leading '_' keeps it out of table listings.
     return f"{wh.root}/silver/_fact_marks"
@@ -91,6 +101,12 @@ def fact_mark(wh: Warehouse) -> tuple[dt.datetime, int]:
     return mark, (row[1] or 0) + 1
 
 
+def append_to_fact(wh: Warehouse, rows: DataFrame) -> None:
+    """Append cleaned trips with the next free ids; the next increment scans the fact for its mark."""
+    next_id = (wh.read("fact_trips").agg(F.max("ID")).first()[0] or 0) + 1
+    wh.append("fact_trips", with_ids(rows, next_id))
+
+
 def load_fact_increment(wh: Warehouse) -> None:
     """Append the increment to the month partitions of the fact; a rerun adds nothing.
 
@@ -98,6 +114,7 @@ def load_fact_increment(wh: Warehouse) -> None:
     the append, the new mark (latest stamp loaded, next free id) is recorded; a stop before
     that record, or rows staged during the load, only make the next run scan for the mark.
     """
+    finish_removals(wh)
     mark, next_id = fact_mark(wh)
     fresh = wh.read("bronze_trips").where(F.col("load_timestamp") > F.lit(mark))
     # What this load covers, read before the append: should more rows arrive meanwhile, the
@@ -129,7 +146,7 @@ def merge_restaged_files(wh: Warehouse) -> list[str]:
     months = sorted(r["month"] for r in hit.collect())
     if months:
         kept = cut_lineage(fact.where(F.col("month").isin(months)).join(latest, replaced, "left_anti"))
-        _write_months(wh, "fact_trips", kept, months)
+        write_months(wh, "fact_trips", kept, months)
     return months
 
 
@@ -216,7 +233,7 @@ def write_first_day_reports(wh: Warehouse, day: str) -> None:
     wh.overwrite("current_top_boroughs_first_day", current_snapshot(ranking))
 
 
-def _write_months(wh: Warehouse, table: str, rows: DataFrame, months: list[str]) -> None:
+def write_months(wh: Warehouse, table: str, rows: DataFrame, months: list[str]) -> None:
     present = {r[0] for r in rows.select("month").distinct().collect()}
     cols = [f.name for f in wh.schema(table).fields]
     if present:
@@ -246,10 +263,10 @@ def backfill(wh: Warehouse, first: str, last: str) -> None:
     routes = cut_lineage(id_routes(fact))
     ranking = cut_lineage(borough_ride_ranks(routes, dp, dd, measure="route_rides"))
     top_zones = cut_lineage(zone_passenger_top(routes, dp, dd, measure="route_passengers"))
-    _write_months(wh, "top_zones_by_passengers", top_zones, months)
-    _write_months(wh, "borough_ride_ranking", ranking, months)
+    write_months(wh, "top_zones_by_passengers", top_zones, months)
+    write_months(wh, "borough_ride_ranking", ranking, months)
     history = cut_lineage(rank_change_history(top_of_ranking(ranking), first))
-    _write_months(wh, "borough_rank_changes", history, months)
+    write_months(wh, "borough_rank_changes", history, months)
     wh.overwrite("current_top_boroughs", current_snapshot(ranking.where(F.col("month") == last)))
 
 
@@ -323,6 +340,23 @@ def rebuild_location_dims_query(spark: SparkSession, tables_dir: str) -> DataFra
     return wh.read("dim_pickup")
 
 
+def zone_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored zone history after merging the staged zone files one by one."""
+    use_utc(spark)
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    staged = read_table(spark, tables_dir, "raw_zones")
+    stamps = staged.select("load_timestamp").distinct().orderBy("load_timestamp").collect()  # one a file
+    for (stamp,) in stamps:
+        merge_zone_history(wh, staged.where(F.col("load_timestamp") == F.lit(stamp)))
+    return wh.read("zone_history")
+
+
+def bronze_fact_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts per staging stamp in bronze and in the stored fact; a difference fails the run."""
+    wh = warehouse_from_tables(spark, tables_dir)
+    return assert_reconciled(reconcile(wh.read("bronze_trips"), wh.read("fact_trips")))
+
+
 def load_trip_fact_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every staged trip cleaned into the month-partitioned fact; returns the stored fact."""
     wh = warehouse_from_tables(spark, tables_dir)

@@ -13,14 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline import schemas as S
+from meterline.functions import file_month
 
 # table name -> (layer, schema, partition column or None)
 TABLES: dict[str, tuple[str, T.StructType, str | None]] = {
     "bronze_trips": ("bronze", S.BRONZE_TRIPS, None),
     "bronze_zones": ("bronze", S.BRONZE_ZONES, None),
     "file_ledger": ("bronze", S.FILE_LEDGER, None),
+    "typed_trips": ("bronze", S.STAGED_TYPED_TRIPS, None),
+    "typed_zones": ("bronze", S.TYPED_ZONES, None),
     "dim_pickup": ("silver", S.LOCATION_DIM, None),
     "dim_dropoff": ("silver", S.LOCATION_DIM, None),
+    "zone_history": ("silver", S.ZONE_HISTORY, None),
     "fact_trips": ("silver", S.FACT_TRIPS, "month"),
     "slim_trips": ("silver", S.SLIM_TRIPS, None),
     "top_zones_by_passengers": ("gold", S.ZONE_PASSENGERS, "month"),
@@ -33,13 +37,20 @@ TABLES: dict[str, tuple[str, T.StructType, str | None]] = {
     "current_top_boroughs_first_day": ("gold", S.CURRENT_TOP, None),
 }
 
+# Folders of bronze trips: the month in the landed file's name, so that a file's rows can be replaced
+# without touching other months. The folder column isn't part of the table's rows.
+FILE_MONTH = "file_month"
+
 # Layer-qualified names under which ad-hoc SQL sees the tables.
 CATALOG_NAMES = {
     "bronze_trips": "bronze.staging_yellow_trips",
     "bronze_zones": "bronze.staging_lookup_trips",
     "file_ledger": "bronze.processed_files_metadata",
+    "typed_trips": "bronze.typed_yellow_trips",
+    "typed_zones": "bronze.typed_zone_lookup",
     "dim_pickup": "silver.dim_pickup",
     "dim_dropoff": "silver.dim_dropoff",
+    "zone_history": "silver.zone_history",
     "fact_trips": "silver.fact_trips",
     "slim_trips": "silver.slim_trips",
     "top_zones_by_passengers": "gold.pop_destination_passengers_month",
@@ -111,14 +122,23 @@ class Warehouse:
         """The table's rows; a table not created yet reads as empty."""
         if name not in self.external and not self.exists(name):
             return self.empty(name)
+        if name == "bronze_trips" and name not in self.external:
+            return self.read_by_file_month().drop(FILE_MONTH)
         return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
 
+    def read_by_file_month(self) -> DataFrame:
+        """Bronze trips with the folder column, for jobs that replace single months of files."""
+        schema = T.StructType([*self.schema("bronze_trips").fields, T.StructField(FILE_MONTH, T.StringType())])
+        return self.spark.read.schema(schema).parquet(self.path("bronze_trips"))
+
     def _write(self, df: DataFrame, name: str, mode: str) -> None:
         if name in self.external:
             raise ValueError(f"{name} is read in place and cannot be written")
         cols = [f.name for f in self.schema(name).fields]
-        part = TABLES[name][2]
-        writer = df.select(*cols).write.mode(mode)
+        part, rows = TABLES[name][2], df.select(*cols)
+        if name == "bronze_trips":
+            part, rows = FILE_MONTH, rows.withColumn(FILE_MONTH, F.coalesce(file_month("source_file"), F.lit("unknown")))
+        writer = rows.write.mode(mode)
         if part:
             writer = writer.partitionBy(part)
         writer.parquet(self.path(name))
@@ -187,6 +207,8 @@ class Warehouse:
                 continue
             self.create(name)
             ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            if name == "bronze_trips":
+                ddl, part = f"{ddl}, {FILE_MONTH} string", FILE_MONTH
             partitioned = f" PARTITIONED BY ({part})" if part else ""
             self.spark.sql(
                 f"CREATE TABLE {qualified} ({ddl}) USING parquet{partitioned} "

@@ -22,7 +22,7 @@ CASES = [
     (Q.ledger_consistency, Q.LEDGER_CONSISTENCY_SQL),
     (Q.discover_files, Q.DISCOVER_FILES_SQL),
     (Q.pending_files, Q.PENDING_FILES_SQL),
-    (Q.zone_history_scd2, Q.ZONE_HISTORY_SCD2_SQL),
+    (pipeline.zone_history_scd2, Q.ZONE_HISTORY_SCD2_SQL),
     (T.typed_top_zones_by_passengers, T.TYPED_TOP_ZONES_BY_PASSENGERS_SQL),
     (T.typed_borough_ride_ranking, T.TYPED_BOROUGH_RIDE_RANKING_SQL),
     (pipeline.load_location_dims_query, f"WITH {reports.LOCATION_DIM_SQL} SELECT * FROM dim"),
