@@ -2,9 +2,11 @@
 
 Sources get word targets by weight, each at most a fixed number of times its own size; what a full
 source cannot take is shared among the others by weight. A source whose target is r times its size
-takes every document floor(r) times for certain. The rest is an unequal-probability sample: each
-document's inclusion chance is the remaining fraction of r, its rank is the odds of a random number
-divided by the odds of that chance, and the lowest ranks enter until the words are reached.
+takes every document floor(r) times for certain. The rest is an unequal-probability sample: a
+document of the source's mean length has the remaining fraction of r as its inclusion chance, and the
+odds of others grow with the square root of their length, as long documents are rarer and hold more
+connected text. A document's rank is the odds of a random number divided by its inclusion odds, and
+the lowest ranks enter until the words are reached.
 
 The cut in the ranks is found from a histogram of words by rank and a closer look at the one bin
 that holds it, so no source is ever sorted as a whole, whatever its share of the rows.
@@ -37,9 +39,14 @@ def random_number(*columns: str) -> Column:
     return (F.pmod(F.xxhash64(F.lit(SEED), *columns), F.lit(1 << 52)) + 0.5) / float(1 << 52)
 
 
-def rank(random: Column, chance: Column) -> Column:
-    """Pareto rank squeezed into 0 to 1: odds of the random number over odds of the inclusion chance."""
-    odds = random / (1 - random) / (chance / (1 - chance))
+def text_length(text: Column) -> Column:
+    """Bytes of a text, at least 1: what the inclusion odds follow."""
+    return F.greatest(F.coalesce(F.octet_length(text), F.lit(0)), F.lit(1))
+
+
+def rank(random: Column, chance: Column, relative_length: Column) -> Column:
+    """Pareto rank squeezed into 0 to 1: odds of the random number over the document's inclusion odds."""
+    odds = random / (1 - random) / (chance / (1 - chance) * F.sqrt(relative_length))
     return odds / (1 + odds)
 
 
@@ -69,16 +76,21 @@ def source_targets(sizes: DataFrame, most: float = 3.0) -> DataFrame:
 def mixing_plan(sized: DataFrame, most: float = 3.0) -> DataFrame:
     """Per source: certain copies of each document, inclusion chance of one more, and the rank it needs.
 
-    ``sized`` has key, source, size and random, one row per document.
+    ``sized`` has key, source, size, length and random, one row per document. The plan also holds each
+    source's mean_length.
     """
-    totals = sized.groupBy("key").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"))
-    targets = source_targets(totals, most)
+    totals = cut_lineage(
+        sized.groupBy("key").agg(
+            F.first("source").alias("source"), F.sum("size").alias("source_size"), F.avg("length").alias("mean_length")
+        )
+    )
+    targets = source_targets(totals, most).join(totals.select("key", "mean_length"), "key")
     ratio = F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0))
     plan = targets.withColumn("copies", F.floor(ratio + 1e-12).cast("int")).withColumn(
         "chance", F.greatest(ratio - F.col("copies"), F.lit(0.0))
     )
     plan = cut_lineage(plan.withColumn("wanted", F.col("chance") * F.col("source_size")))
-    ranked = sized.join(plan.where("chance > 0"), "key").withColumn("rank", rank(F.col("random"), F.col("chance")))
+    ranked = sized.join(plan.where("chance > 0"), "key").withColumn("rank", _rank())
     ranked = ranked.withColumn("bin", F.floor(F.col("rank") * BINS))
     so_far = Window.partitionBy("key").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
     bins = ranked.groupBy("key", "bin").agg(F.sum("size").alias("words"))
@@ -93,7 +105,7 @@ def mixing_plan(sized: DataFrame, most: float = 3.0) -> DataFrame:
     floor = last.select("key", (F.col("last.bin") / BINS).alias("floor"))
     return cut_lineage(
         plan.join(floor, "key", "left").join(taken, "key", "left").select(
-            "key", "source_size", "target", "copies", "chance", F.coalesce("cut", "floor", F.lit(0.0)).alias("cut")
+            "key", "source_size", "target", "copies", "chance", "mean_length", F.coalesce("cut", "floor", F.lit(0.0)).alias("cut")
         )
     )
 
@@ -104,23 +116,28 @@ def _sized(documents: DataFrame) -> DataFrame:
         "source",
         source_key(F.col("source")).alias("key"),
         word_count(F.col("text")).alias("size"),
+        text_length(F.col("text")).alias("length"),
         random_number("doc_id", "text").alias("random"),
     )
 
 
+def _rank() -> Column:
+    return rank(F.col("random"), F.col("chance"), F.col("length") / F.col("mean_length"))
+
+
 def _copies() -> Column:
-    extra = (F.col("chance") > 0) & (rank(F.col("random"), F.col("chance")) <= F.col("cut"))
+    extra = (F.col("chance") > 0) & (_rank() <= F.col("cut"))
     return F.col("copies") + F.coalesce(extra, F.lit(False)).cast("int")
 
 
 def mix_sources(documents: DataFrame, most: float = 3.0) -> DataFrame:
     """Documents repeated or left out so that each source comes near its word target; same columns."""
     plan = mixing_plan(cut_lineage(_sized(documents)), most)
-    plan = plan.select(F.struct("key", "copies", "chance", "cut").alias("mixing_plan"))
+    plan = plan.select(F.struct("key", "copies", "chance", "mean_length", "cut").alias("mixing_plan"))
     row = F.struct(*[documents[name] for name in documents.columns]).alias("mixed_row")
-    keyed = documents.select(row, random_number("doc_id", "text").alias("mixed_random"))
+    keyed = documents.select(row, random_number("doc_id", "text").alias("mixed_random"), text_length(F.col("text")).alias("mixed_length"))
     joined = keyed.join(plan, source_key(F.col("mixed_row.source")) == F.col("mixing_plan.key"))
-    counted = joined.select("mixed_row", "mixing_plan.*", F.col("mixed_random").alias("random")).select(
+    counted = joined.select("mixed_row", "mixing_plan.*", F.col("mixed_random").alias("random"), F.col("mixed_length").alias("length")).select(
         "mixed_row", F.explode(F.array_repeat(F.lit(0), _copies())).alias("copy")
     )
     return counted.select("mixed_row.*")

@@ -9,6 +9,7 @@ rejections per second. The order changes the time, never the verdict.
 from __future__ import annotations
 
 import time
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -100,6 +101,18 @@ def _shouting(text: bytes, n: dict[str, int]) -> bool:
     return 5 * text.count(b"!!") > n["n_words"]
 
 
+def _too_compressible(text: bytes, n: dict[str, int]) -> bool:
+    """Texts that shrink to a fifteenth say the same over and over."""
+    return len(text) >= 500 and 15 * len(zlib.compress(text, 1)) < len(text)
+
+
+def _narrow_alphabet(text: bytes, n: dict[str, int]) -> bool:
+    """Less than 2.5 bits of entropy a byte; prose has about four."""
+    times = np.bincount(np.frombuffer(text, dtype=np.uint8))
+    share = times[times > 0] / max(len(text), 1)
+    return float(-(share * np.log2(share)).sum()) < 2.5
+
+
 RULES: dict[str, Rule] = {
     "odd_word_length": _odd_word_length,
     "many_symbols": _many_symbols,
@@ -107,6 +120,8 @@ RULES: dict[str, Rule] = {
     "mostly_capitals": _mostly_capitals,
     "few_letters": _few_letters,
     "shouting": _shouting,
+    "too_compressible": _too_compressible,
+    "narrow_alphabet": _narrow_alphabet,
 }
 
 
@@ -118,15 +133,27 @@ def _texts(column: pa.Array) -> Iterator[tuple[bytes, dict[str, int]]]:
             yield data[block.offsets[i] : block.offsets[i + 1]], {k: int(v[i]) for k, v in counts.items()}
 
 
-def rule_order(texts: list[str], rules: dict[str, Rule] = RULES) -> list[str]:
-    """Rule names by rejections per second on the given texts, the most useful first."""
-    rows = list(_texts(pa.array(texts, type=pa.large_string())))
-    worth = {}
-    for name, rule in rules.items():
-        begun = time.perf_counter()
-        rejected = sum(rule(text, counts) for text, counts in rows)
-        worth[name] = (rejected + 0.5) / (time.perf_counter() - begun + 1e-9)
-    return sorted(rules, key=lambda name: -worth[name])
+def rule_order(documents: DataFrame, sample_size: int, rules: dict[str, Rule] = RULES) -> list[str]:
+    """Rule names by rejections per second, the most useful first.
+
+    The sample holds up to ``sample_size`` documents, chosen by a hash of their ids. Tasks time the rules on them; only one row a rule comes back.
+    """
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = list(_texts(batch["text"]))
+            seconds, rejected = [], []
+            for rule in rules.values():
+                begun = time.perf_counter()
+                rejected.append(sum(rule(text, counts) for text, counts in rows))
+                seconds.append(time.perf_counter() - begun)
+            yield pa.RecordBatch.from_pydict({"rule": list(rules), "seconds": seconds, "rejected": rejected})
+
+    ids = documents.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size)
+    texts = documents.join(F.broadcast(ids.distinct()), "doc_id").select("text")  # at most ``sample_size`` ids
+    measured = texts.mapInArrow(measure, "rule string, seconds double, rejected long").groupBy("rule")
+    totals = {r.rule: (r.rejected + 0.5) / (r.seconds + 1e-9) for r in measured.agg(F.sum("seconds").alias("seconds"), F.sum("rejected").alias("rejected")).collect()}
+    return sorted(rules, key=lambda name: -totals.get(name, 0.0))
 
 
 def quality_counts(documents: DataFrame, sample_size: int = 500) -> DataFrame:
@@ -134,11 +161,11 @@ def quality_counts(documents: DataFrame, sample_size: int = 500) -> DataFrame:
 
     Returns doc_id, the five counts, base_failed, kept, and rejected_by: the rule that rejected
     the document first (``base``, a rule's name, or null). A null text has no words and fails the
-    base rule. The order of the rules is estimated on at most ``sample_size`` texts; which rule is
+    base rule. Repeated rows are judged row by row; an empty table gives an empty result. The order of the rules is estimated on at most ``sample_size`` texts; which rule is
     named may differ with it when several would reject, ``kept`` never does.
     """
     documents = documents.select("doc_id", "text")
-    order = rule_order([row.text or "" for row in documents.select("text").limit(sample_size).collect()])
+    order = rule_order(documents, sample_size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,8 +1,8 @@
 """Quality scores by nearest-neighbour voting in a latent-semantic space.
 
-A text is described by how it is written rather than by its words: runs of four character classes
-(lower case, upper case, digit, white space, each punctuation mark) and how often words and word
-windows repeat. Term weighting and a truncated singular value decomposition, both fitted on the
+A text is described by its words and by how it is written: hashed words, runs of four character
+classes (lower case, upper case, digit, white space, each punctuation mark), and how often words and
+word windows repeat. Term weighting and a truncated singular value decomposition, both fitted on the
 labelled sample, turn the counts into short vectors. Each document is compared with every labelled
 vector by cosine, in blocks, and its nearest neighbours vote with their similarity as weight.
 """
@@ -22,6 +22,7 @@ from meterline.session import read_table
 
 BITS = 10
 TERMS = 1 << BITS
+WORD_TERMS = 1 << 11
 REPEATS = 24
 BLOCK_BYTES = 1 << 18
 
@@ -44,8 +45,13 @@ class QualityModel:
     neighbours: int
 
 
+def _unit_counts(text: np.ndarray, term: np.ndarray, n: int, width: int) -> np.ndarray:
+    counts = np.sqrt(np.bincount(text * width + term, minlength=n * width).reshape(n, width).astype(np.float32))
+    return counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1e-9)
+
+
 def term_counts(block: Block) -> np.ndarray:
-    """Square roots of term counts, one unit row per text, with the repetition terms at the end."""
+    """Square roots of term counts, a unit row of each kind per text, with the repetition terms at the end."""
     n = len(block)
     codes = CLASSES[block.data]
     runs = codes.copy()
@@ -53,10 +59,10 @@ def term_counts(block: Block) -> np.ndarray:
         runs[:-k or None] = runs[:-k or None] * np.uint32(2654435761) + codes[k:]
     runs = (runs * np.uint32(2246822519)) >> np.uint32(32 - BITS)
     text = np.repeat(np.arange(n), np.diff(block.offsets))
-    counts = np.bincount(text * TERMS + runs, minlength=n * TERMS).reshape(n, TERMS).astype(np.float32)
-    counts = np.sqrt(counts)
-    counts /= np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1e-9)
     words = block_words(block, lower=True)
+    owner = np.repeat(np.arange(n), np.diff(words.bounds))
+    bucket = (words.hashes >> np.uint64(64 - 11)).astype(np.int64)
+    counts = np.hstack([_unit_counts(text, runs, n, TERMS), _unit_counts(owner, bucket, n, WORD_TERMS)])
     repeats = np.zeros((n, REPEATS), dtype=np.float32)
     for i in range(n):
         own = words.hashes[words.bounds[i] : words.bounds[i + 1]]
@@ -79,7 +85,7 @@ def train(sample: list[tuple[str, int]], dimensions: int = 48, neighbours: int =
     """Fit the latent space on labelled texts and keep their vectors."""
     column = pa.array([text for text, _ in sample], type=pa.large_string())
     blocks = list(text_blocks(column, BLOCK_BYTES))
-    width = TERMS + REPEATS
+    width = TERMS + WORD_TERMS + REPEATS
     terms = np.concatenate([term_counts(b) for b in blocks]) if blocks else np.zeros((0, width), dtype=np.float32)
     weights = np.log((len(terms) + 1) / ((terms > 0).sum(axis=0) + 1)).astype(np.float32) + 0.1
     weighted = terms * weights

@@ -125,17 +125,16 @@ def secret_spans(text: bytes) -> list[Span]:
     found = [(m.start(), 0, m.end(), m.start(1)) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 6]
     found += [(m.start(), 1, m.end(), m.start()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [(m.start(), 2, m.end(), m.start()) for m in HEX.finditer(text)]
-    known = list(found)
-    for start, end in random_tokens(text):
-        if not any(a < end and start < b for a, _, b, _ in known):
-            found.append((start, 3, end, start))
+    rest = bytearray(text)  # what a token holds beside a known secret is tested by itself
+    for start, _, end, _ in found:
+        rest[start:end] = b" " * (end - start)
+    found += [(start, 3, end, start) for start, end in random_tokens(bytes(rest))]
     if not found:
         return []
     place = (lambda at: at) if text.isascii() else (lambda at: len(text[:at].decode()))
     return sorted(Span(place(a), kind, place(b), place(v)) for a, kind, b, v in found)
 
 
-
 def column_spans(column: pa.Array) -> Iterator[list[Span]]:
     """Secrets of each text of an Arrow column."""
     for block in text_blocks(column):
