@@ -181,10 +181,12 @@ def _compare(
 
 
 def _candidates(
-    members: DataFrame, leaders: DataFrame, needed: list[int], result: str = "pairs", percent: int = 0
+    members: DataFrame, leaders: DataFrame, sketches: DataFrame, needed: list[int], result: str = "pairs", percent: int = 0
 ) -> DataFrame:
     """Compare members of buckets with each bucket's left side; see ``_compare`` for the result.
 
+    ``sketches`` has each node's signature, and for "links" its shingles; they join the members last.
+
     ``leaders``: bucket, members, lefts (how many are on the left) and main (the component, or the
     node, that the left side is chosen by). Left members are dealt to blocks and repeated for every
     right block, and the other way round, so no task holds more than one block of each.
@@ -193,8 +195,7 @@ def _candidates(
     blocks = lambda count, size: F.ceil(F.col(count) / size).cast("int")
     own = lambda count, size: F.pmod(F.xxhash64("node"), blocks(count, size)).cast("int")
     every = lambda count, size: F.explode(F.sequence(F.lit(0), blocks(count, size) - 1))
-    columns = ["bucket", "node", "component", "signature", "is_left"]
-    columns += ["shingles"] if result == "links" else []
+    columns = ["bucket", "node", "component", "is_left"]
     left = rows.where("on_left").select("*", F.lit(True).alias("is_left"), own("lefts", LEFT_BLOCK).alias("left_block"))
     right = rows.select("*", F.lit(False).alias("is_left"), own("members", RIGHT_BLOCK).alias("right_block"))
     dealt = left.select(*columns, "left_block", every("members", RIGHT_BLOCK).alias("right_block")).unionByName(
@@ -202,7 +203,7 @@ def _candidates(
     )
     keys = ["bucket", "left_block", "right_block"]
     schema = "node long" if result == "nodes" else "a long, b long"
-    sorted_blocks = dealt.repartition(*keys).sortWithinPartitions(*keys)
+    sorted_blocks = dealt.join(sketches, "node").repartition(*keys).sortWithinPartitions(*keys)
     return sorted_blocks.mapInArrow(_compare(needed, result, percent), schema).distinct()
 
 
@@ -227,18 +228,33 @@ def _full_sets(wanted: DataFrame, documents: DataFrame, nodes: DataFrame) -> Dat
     return cut_lineage(sets.dropDuplicates(["node"]))
 
 
-def _confirm(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Keep the pairs whose full shingle sets overlap by at least ``percent``."""
-    pairs = cut_lineage(pairs)
-    sets = _full_sets(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), documents, nodes)
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_set"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
     shared = F.size(F.array_intersect("a_set", "b_set"))
-    return both.select("a", "b", shared.alias("shared"), (F.size("a_set") + F.size("b_set")).alias("total")).where(
-        100 * F.col("shared") >= percent * (F.col("total") - F.col("shared"))
+    counted = both.select("a", "b", shared.alias("shared"), (F.size("a_set") + F.size("b_set")).alias("total"))
+    return cut_lineage(
+        counted.where(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared"))).select("a", "b")
     )
 
 
+def _links(pairs: DataFrame, documents: DataFrame, first: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links that join the same nodes as all confirmed pairs.
+
+    Each node is first checked against its least partner. Of the other pairs only those count whose
+    nodes don't share a partner yet, so a large group of near-copies costs one check a node.
+    """
+    pairs = cut_lineage(pairs)
+    sets = _full_sets(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), documents, first)
+    links = _confirm(pairs.groupBy("b").agg(F.min("a").alias("a")), sets, percent)
+    held = lambda name: links.select(F.col("b").alias(name), F.col("a").alias(f"{name}_with"))
+    open_pairs = pairs.join(held("a"), "a", "left").join(held("b"), "b", "left").where(
+        F.coalesce("a_with", "a") != F.coalesce("b_with", "b")
+    )
+    return links.unionByName(_confirm(open_pairs.select("a", "b"), sets, percent))
+
+
 def _others(members: DataFrame) -> DataFrame:
     """Buckets with several components; the nodes outside the largest one form the left side."""
     sizes = members.groupBy("bucket", "component").count()
@@ -278,25 +294,20 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     shared = members.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("main")).where("members > 1")
     shared = cut_lineage(shared.select("*", F.lit(1).alias("lefts"), F.lit(True).alias("main_is_left")))
     members = cut_lineage(members.join(shared.select("bucket"), "bucket"))
-
-    def signed(rows: DataFrame, leaders: DataFrame) -> DataFrame:
-        """Signatures join only the members of the buckets that are compared."""
-        return rows.join(leaders.select("bucket"), "bucket").join(nodes, "node")
+    sketches = cut_lineage(nodes.join(members.select("node").distinct(), "node"))
 
     needed = least_matches(percent)
-    start = signed(members, shared).select("*", F.col("node").alias("key"), F.col("node").alias("component"))
-    links = cut_lineage(_confirm(_candidates(start, shared, needed), documents, first, percent).select("a", "b"))
+    start = members.select("*", F.col("node").alias("key"), F.col("node").alias("component"))
+    links = _links(_candidates(start, shared, sketches, needed), documents, first, percent)
     # A node shares the component of the least node it is linked to; bands have most of these in common.
     found = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("component"))
     split = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = cut_lineage(split.withColumn("key", F.col("component")))
-    apart = _others(split)
-    doubtful = cut_lineage(_candidates(signed(split, apart), apart, needed, "nodes"))
+    doubtful = cut_lineage(_candidates(split, _others(split), sketches, needed, "nodes"))
     sets = _full_sets(doubtful, documents, first)
     split = cut_lineage(split.join(doubtful, "node"))
-    apart = _others(split)
-    more = _candidates(signed(split, apart).join(sets, "node"), apart, needed, "links", percent)
-    found = connected_components(links.union(more))
+    more = _candidates(split, _others(split), sketches.join(sets, "node"), needed, "links", percent)
+    found = connected_components(links.unionByName(more))
 
     grouped = first.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = cut_lineage(grouped.groupBy("component").agg(F.min("doc_id").alias("component_id")))
