@@ -1,13 +1,13 @@
 """Secrets in texts: known forms, and tokens whose characters look random.
 
 Known forms are assignments to names such as ``password`` or ``token``, cloud access keys and long
-hexadecimal strings. Other long tokens of letters and digits go through a test battery. Its null
-hypothesis is a token made like a word or name: prose letter frequencies and few changes between
-letters, capitals and digits. Three tests read each token in its inferred encoding: a chi-squared
-statistic of uniformity, a runs test of character kinds, and lag-one serial correlation, which sets
-counting sequences apart. The first two combine by Fisher's method. A long token is tested as a whole
-and in overlapping windows that cover all of it, so that a path or padding around a key doesn't hide it; within a document the false
-discovery rate is held at ``FALSE_DISCOVERIES``, with more weight on longer tokens.
+hexadecimal strings. Other long tokens of letters and digits go through a battery of tests. In the
+token's inferred encoding, three tests ask how well it fits characters drawn evenly: a chi-squared test
+of the alphabet's use, a runs test of character kinds, and lag-one serial correlation. Fisher's method
+combines them into one misfit. How often a token made of words and numbers has a misfit as small
+depends on its length, and is taken from drawn tokens of the same length. With that probability, the
+share of false discoveries within a document is held at ``FALSE_DISCOVERIES``. Long tokens are tested
+in overlapping windows that cover all of them, so that a path or padding around a key doesn't hide it.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ TOKEN = re.compile(rb"[A-Za-z0-9+/_=-]{20,}")
 FALSE_DISCOVERIES = 0.001
 ENCODINGS = {
     "hex": b"0123456789abcdef",
+    "capital hex": b"0123456789ABCDEF",
     "base32": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "alphanumeric": b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
     "base64": b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_=",
@@ -44,8 +45,12 @@ ENCODINGS = {
 #: Letters of English prose from the most to the least frequent, with their shares in per mille.
 PROSE = dict(zip("etaoinshrdlcumwfgypbvkjxqz", (127, 91, 82, 75, 70, 67, 63, 61, 60, 43, 40, 28, 28, 24, 24, 22, 20,
                                                20, 19, 15, 10, 8, 2, 2, 1, 1), strict=True))
-KIND_CHANGES = 0.08
-#: Tokens of more than two windows are also tested window by window, each half over the next.
+#: Tokens made of words and numbers: chance of leaving a run of one kind at a character, shares of digits,
+#: capitals and small letters among runs, and share of joints such as '-' or '/'.
+RUN_ENDS = 0.08
+RUN_KINDS = (0.25, 0.15, 0.6)
+JOINTS = 0.12
+#: Tokens of more than two windows are tested window by window, each half over the next.
 WINDOW = 32
 
 
@@ -58,66 +63,84 @@ class Span(NamedTuple):
     value: int
 
 
-@lru_cache(4096)
-def _moments(alphabet: bytes, n: int) -> tuple[float, float]:
-    """Mean and deviation of the uniformity statistic for ``n`` characters of prose in an alphabet."""
-    share = np.array([PROSE.get(chr(c), 0) if c >= 97 else PROSE.get(chr(c).lower(), 0) / 10 for c in alphabet], float)
-    share = (share + 2) / (share + 2).sum()
-    k, square = len(share), float((share**2).sum())
-    mean = k * (1 - square) + n * (k * square - 1)
-    spread = 4 * k * k * n * max(float((share**3).sum()) - square**2, 0) + 2 * k
-    return mean, math.sqrt(spread)
-
-
-@lru_cache(4096)
-def _at_least(changes: int, places: int) -> float:
-    """Binomial probability of so many changes of kind or more; by logarithms, as long tokens leave the range of floats."""
-    yes, no, ways = math.log(KIND_CHANGES), math.log1p(-KIND_CHANGES), math.lgamma(places + 1)
-    return sum(
-        math.exp(ways - math.lgamma(k + 1) - math.lgamma(places - k + 1) + k * yes + (places - k) * no)
-        for k in range(changes, places + 1)
-    )
+@lru_cache
+def _kinds(alphabet: bytes) -> np.ndarray:
+    """Kind of each character of an alphabet: 0 digit, 1 capital, 2 small letter, 3 joint."""
+    return np.array([3 if c in b"+/_=-" else c // 32 - 1 for c in alphabet])
+
+
+def misfit(codes: np.ndarray, alphabet: bytes) -> np.ndarray:
+    """Fisher's statistic of the three tests for each row of character places in the alphabet.
+
+    Rows of evenly drawn characters have about 6; structure of any sort raises it.
+    """
+    rows, n = codes.shape
+    size, kinds = len(alphabet), _kinds(alphabet)
+    counts = np.bincount((codes + size * np.arange(rows)[:, None]).ravel(), minlength=rows * size).reshape(rows, size)
+    uneven = (counts.astype(float) ** 2).sum(axis=1) * size / n - n
+    spread = 2 / (9 * (size - 1))
+    uniformity = (np.cbrt(uneven / (size - 1)) - 1 + spread) / math.sqrt(spread)
+
+    kind = kinds[codes]
+    changes = ((kind[:, 1:] != kind[:, :-1]) & (kind[:, 1:] < 3) & (kind[:, :-1] < 3)).sum(axis=1)
+    shares = np.bincount(kinds, minlength=4)[:3] / size
+    chance = shares.sum() ** 2 - (shares**2).sum()
+    runs = (changes - (n - 1) * chance) / math.sqrt((n - 1) * chance * (1 - chance))
+
+    middle = codes - codes.mean(axis=1, keepdims=True)
+    serial = (middle[:, 1:] * middle[:, :-1]).sum(axis=1) / np.maximum((middle**2).sum(axis=1), 1e-9) * math.sqrt(n)
+    tails = [0.5 * _erfc(uniformity), 0.5 * _erfc(-runs), _erfc(np.abs(serial))]  # uneven use, few runs, any correlation
+    return -2 * np.log(np.maximum(tails, 1e-300)).sum(axis=0)
+
+
+def _erfc(deviations: np.ndarray) -> np.ndarray:
+    return np.array([math.erfc(x / math.sqrt(2)) for x in deviations])
+
+
+@lru_cache(1024)
+def _usual_misfit(alphabet: bytes, n: int) -> tuple[float, float]:
+    """Mean and deviation of the misfit's cube root over drawn tokens of ``n`` characters in words and numbers."""
+    draw, rows = np.random.default_rng(n), 2000
+    kinds = _kinds(alphabet)
+    prose = np.array([PROSE.get(chr(c).lower(), 1) for c in alphabet], float)
+    offered = np.array(RUN_KINDS) * [(kinds == kind).any() for kind in range(3)]
+    picks = draw.choice(3, (rows, n), p=offered / offered.sum())
+    starts = draw.random((rows, n)) < RUN_ENDS
+    starts[:, 0] = True
+    kind = np.take_along_axis(picks, np.maximum.accumulate(np.where(starts, np.arange(n), 0), axis=1), axis=1)
+    if (kinds == 3).any():
+        kind[draw.random((rows, n)) < JOINTS] = 3
+    codes = np.zeros((rows, n), int)
+    for k in np.unique(kind):
+        weights = np.where(kinds == k, prose, 0)
+        codes[kind == k] = draw.choice(len(alphabet), int((kind == k).sum()), p=weights / weights.sum())
+    mixed = (kind == 0).any(axis=1) & ((kind == 1) | (kind == 2)).any(axis=1)
+    roots = np.cbrt(misfit(codes[mixed], alphabet))
+    return float(roots.mean()), float(roots.std())
 
 
 def randomness(token: bytes) -> float:
-    """Probability of a token this random under the null hypothesis; 1 for counting sequences."""
-    name = next(name for name, alphabet in ENCODINGS.items() if name == "base64" or not set(token) - set(alphabet))
-    alphabet, n = ENCODINGS[name], len(token)
-    codes = np.array([alphabet.index(c) for c in token])
-    expected = n / len(alphabet)
-    uniformity = float(((np.bincount(codes, minlength=len(alphabet)) - expected) ** 2).sum() / expected)
-    mean, deviation = _moments(alphabet, n)
-    by_uniformity = 0.5 * math.erfc((mean - uniformity) / deviation / math.sqrt(2))
-    kinds = [c // 32 for c in token if c not in b"+/_=-"]  # digits, capitals and small letters; joints don't count
-    changes = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False))
-    by_changes = _at_least(changes, n - 1)
-    middle = codes - codes.mean()
-    serial = float((middle[1:] * middle[:-1]).sum() / max((middle**2).sum(), 1e-9))
-    if abs(serial) * math.sqrt(n) > 3.3:
-        return 1.0
-    product = max(by_uniformity * min(by_changes, 1.0), 1e-300)
-    return product * (1 - math.log(product))
-
-
-def token_randomness(token: bytes) -> float:
-    """Least probability of the token or one of its windows, times the number of tests; parts need letters and digits."""
-    parts = [token]
-    if len(token) > 2 * WINDOW:
-        parts += [token[at : at + WINDOW] for at in range(0, len(token) - WINDOW, WINDOW // 2)] + [token[-WINDOW:]]
-    mixed = (part for part in parts if re.search(rb"[0-9]", part) and re.search(rb"[A-Za-z]", part))
-    return min(1.0, min(map(randomness, mixed)) * len(parts))
+    """Probability that a token of this length, made of words and numbers, fits even drawing as well."""
+    alphabet = next((x for x in ENCODINGS.values() if not set(token) - set(x)), ENCODINGS["base64"])
+    found = float(np.cbrt(misfit(np.array([[alphabet.index(c) for c in token]]), alphabet))[0])
+    mean, deviation = _usual_misfit(alphabet, len(token))
+    return 0.5 * math.erfc((mean - found) / deviation / math.sqrt(2))
+
+
+def _parts(token: bytes) -> Iterator[bytes]:
+    """The token, or the windows that cover a long one; only parts with letters and digits."""
+    last = len(token) - WINDOW
+    whole = len(token) <= 2 * WINDOW
+    for part in [token] if whole else (token[at : at + WINDOW] for at in [*range(0, last, WINDOW // 2), last]):
+        if re.search(rb"[0-9]", part) and re.search(rb"[A-Za-z]", part):
+            yield part
 
 
 def random_tokens(text: bytes) -> list[tuple[int, int]]:
-    """Byte ranges of tokens with letters and digits that pass the battery."""
-    found = []
-    for match in TOKEN.finditer(text):
-        token = match[0]
-        if re.search(rb"[0-9]", token) and re.search(rb"[A-Za-z]", token):
-            found.append((token_randomness(token) / min(len(token) / 32, 2), match.start(), match.end()))
-    found.sort()
+    """Byte ranges of tokens that hold a part found random."""
+    found = sorted((randomness(part), m.start(), m.end()) for m in TOKEN.finditer(text) for part in _parts(m[0]))
     last = max((i for i, (p, _, _) in enumerate(found) if p <= FALSE_DISCOVERIES * (i + 1) / len(found)), default=-1)
-    return [(start, end) for _, start, end in found[: last + 1]]
+    return sorted({(start, end) for _, start, end in found[: last + 1]})
 
 
 def secret_spans(text: bytes) -> list[Span]:
