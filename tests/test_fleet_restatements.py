@@ -1,4 +1,4 @@
-"""Trips under way and restated rankings."""
+"""Cabs needed and saved, restated rankings, and drifting values."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import random
 import pytest
 from compare import assert_matches_sql, tables
 
-from meterline.plans import fleet, restatements
+from meterline.plans import drift, fleet, restatements
 
 
 @pytest.mark.parametrize("copy", ["sf0.01", "odd"])
@@ -16,6 +16,9 @@ from meterline.plans import fleet, restatements
     ("query", "sql"),
     [
         (fleet.peak_trips_in_progress, fleet.PEAK_TRIPS_IN_PROGRESS_SQL),
+        (fleet.midnight_cab_placement, fleet.MIDNIGHT_CAB_PLACEMENT_SQL),
+        (fleet.shared_ride_savings, fleet.SHARED_RIDE_SAVINGS_SQL),
+        (drift.landed_value_drift, drift.LANDED_VALUE_DRIFT_SQL),
         (restatements.restated_borough_rankings, restatements.RESTATED_BOROUGH_RANKINGS_SQL),
     ],
 )
@@ -47,3 +50,28 @@ def test_a_rank_moved_by_another_route_is_restated(spark):
     dim = spark.createDataFrame([(1, "A"), (2, "B")], "LocationID int, Borough string")
     got = restatements.restated_rankings(fact, dim, "2023-01", "2024-12").collect()
     assert {tuple(r) for r in got} == {("2024-01", "A", "A", 3, 3, 1, 2), ("2024-01", "A", "B", 2, 4, 2, 1)}
+
+
+def test_most_pairs_of_shared_rides_across_midnight(spark):
+    rng, first = random.Random(8), dt.datetime(2024, 2, 27, 22)
+    trips = [(route, 7, first + dt.timedelta(seconds=rng.randrange(4 * 3600))) for route in range(12) for _ in range(3 * route + 1)]
+    trips += [(99, 7, dt.datetime(2024, 3, 1)), (99, 7, dt.datetime(2024, 3, 1, 0, 10)), (98, 7, first), (98, 7, first + dt.timedelta(seconds=601))]
+
+    def most_pairs(times):  # the last trip stays alone or pairs with the one before
+        most = [0, 0]
+        for before, last in zip(times, times[1:]):
+            most.append(max(most[-1], most[-2] + 1 if (last - before).total_seconds() <= 600 else 0))
+        return most[-1]
+
+    expected = {r: (len(t), most_pairs(t)) for r in {x[0] for x in trips} for t in [sorted(x[2] for x in trips if x[0] == r)]}
+    got = fleet.shared_rides(spark.createDataFrame(trips, "PULocationID int, DOLocationID int, at timestamp_ntz")).collect()
+    assert {r.PULocationID: (r.trips, r.cabs_saved) for r in got} == expected
+    assert expected[99] == (2, 1) and expected[98] == (2, 0)
+
+
+def test_an_arriving_cab_serves_the_same_instant(spark):
+    at = lambda hour: dt.datetime(2024, 2, 1, hour)
+    trips = [(at(8), at(9), 1, 2), (at(9), at(10), 2, 1), (at(9), at(11), 2, 3)]
+    rows = spark.createDataFrame(trips, "start timestamp_ntz, end timestamp_ntz, origin int, target int")
+    got = {r.location_id: tuple(r)[2:] for r in fleet.cab_placement(rows).collect()}
+    assert got == {1: (1, 1, 1, 1), 2: (2, 1, 1, 0), 3: (0, 1, 0, 1)}
