@@ -133,3 +133,26 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         if changed.isEmpty():
             break
     return labels.select(F.col("id").alias("location_id"), F.col("label").alias("component"))
+
+
+def shortest_ways(links: DataFrame) -> DataFrame:
+    """The least total length of a way from one node to another, for every pair that links connect.
+
+    ``links`` holds directed (src, dst, length) with whole lengths above 0. Each round joins the ways
+    known so far end to end, so that it covers ways of twice as many links, until none gets shorter.
+    A round makes at most nodes ** 3 rows, whatever the number of trips. Returns (src, dst, length)
+    with src other than dst.
+    """
+    ways = cut_lineage(links.where("src <> dst").groupBy("src", "dst").agg(F.min("length").alias("length")))
+    state = None
+    while True:
+        # Rounds only add ways or shorten them, so an unchanged count and sum mean that nothing changed.
+        reached = tuple(ways.agg(F.count("*"), F.sum("length")).first())
+        if reached == state:
+            return ways
+        state = reached
+        onward = ways.select(F.col("src").alias("via"), F.col("dst").alias("target"), F.col("length").alias("rest"))
+        longer = ways.join(onward, ways["dst"] == onward["via"]).where("src <> target").select(
+            "src", F.col("target").alias("dst"), (F.col("length") + F.col("rest")).alias("length")
+        )
+        ways = cut_lineage(ways.unionByName(longer).groupBy("src", "dst").agg(F.min("length").alias("length")))

@@ -106,6 +106,13 @@ def midnight_cab_placement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cab_placement(trips.where("end > start AND origin IS NOT NULL AND target IS NOT NULL"))
 
 
+def located_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows of every distinct trip record with a pickup time and both locations."""
+    known = ~(is_missing("tpep_pickup_datetime") | is_missing("PULocationID") | is_missing("DOLocationID"))
+    records = distinct_records(bronze_trips(spark, tables_dir)).where(known)
+    return clean_trips(records.withColumnRenamed("first_load_timestamp", "load_timestamp"))
+
+
 #: Longest wait in seconds between two pickups that can share a cab.
 SHARING_WAIT = 600
 
@@ -143,9 +150,7 @@ def shared_ride_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Every distinct trip record of one or two passengers with a pickup time and both locations counts once.
     """
-    known = ~(is_missing("tpep_pickup_datetime") | is_missing("PULocationID") | is_missing("DOLocationID"))
-    records = distinct_records(bronze_trips(spark, tables_dir)).where(known)
-    trips = clean_trips(records.withColumnRenamed("first_load_timestamp", "load_timestamp"))
+    trips = located_trips(spark, tables_dir)
     return shared_rides(trips.where("passenger_count IN (1, 2)").withColumnRenamed("PUDate", "at"))
 
 
@@ -164,11 +169,13 @@ days AS (SELECT day, location_id, CAST(SUM(taken) AS BIGINT) AS pickups, CAST(SU
          FROM swept GROUP BY ALL)
 SELECT *, cabs_needed - pickups + drop_offs AS cabs_left FROM days"""
 
-SHARED_RIDE_SAVINGS_SQL = f"""
-WITH {FACT_ROWS_SQL.replace("FROM raw_trips", """FROM (
+LOCATED_TRIPS_SQL = FACT_ROWS_SQL.replace("FROM raw_trips", """FROM (
     SELECT *, TIMESTAMP '2000-01-01' AS load_timestamp FROM (SELECT DISTINCT * EXCLUDE (load_timestamp) FROM raw_trips)
     WHERE NOT (COALESCE(tpep_pickup_datetime, 'nan') = 'nan' OR COALESCE(PULocationID, 'nan') = 'nan'
-               OR COALESCE(DOLocationID, 'nan') = 'nan'))""")},
+               OR COALESCE(DOLocationID, 'nan') = 'nan'))""")
+
+SHARED_RIDE_SAVINGS_SQL = f"""
+WITH {LOCATED_TRIPS_SQL},
 gaps AS (
   SELECT PULocationID, DOLocationID, PUDate,
          CASE WHEN date_diff('second', LAG(PUDate) OVER route, PUDate) > 600 THEN 1 ELSE 0 END AS gap

@@ -1,12 +1,15 @@
-"""Queries on the trip-flow graph: location importance, hop distance and busy-route groups."""
+"""Queries on the trip-flow graph: location importance, hop distance, busy-route groups and travel times."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterline.operators.graph import connected_components, hop_distances, pagerank, route_edges
-from meterline.plans.fact import trip_fact
+from meterline.functions import as_int, as_wallclock
+from meterline.operators.graph import connected_components, hop_distances, pagerank, route_edges, shortest_ways
+from meterline.plans.fact import bronze_trips, trip_fact
+from meterline.plans.quality import distinct_records
+from meterline.session import cut_lineage
 
 HUB_LOCATION = 161
 WELL_USED_TRIPS = 5
@@ -36,3 +39,43 @@ def route_components(
         .where(F.col("w") >= min_trips)
     )
     return connected_components(pairs)
+
+
+def travel_times(trips: DataFrame, min_trips: int = WELL_USED_TRIPS) -> DataFrame:
+    """Typical minutes between every two connected locations, from (``origin``, ``target``, ``start``, ``end``).
+
+    A route with ``min_trips`` trips is a link as long as the median trip. Trips are counted per route
+    and duration first, so the busiest route has no more rows than distinct durations. Lengths stay
+    whole numbers (sums of the two middle durations), so equal ways compare equal.
+    """
+    micros = lambda time: F.unix_micros(F.col(time).cast("timestamp"))
+    durations = trips.where("origin <> target").groupBy(
+        F.col("origin").alias("src"), F.col("target").alias("dst"), (micros("end") - micros("start")).alias("lasts")
+    ).agg(F.count("*").alias("n"))
+    route = Window.partitionBy("src", "dst")
+    placed = durations.withColumn("upto", F.sum("n").over(route.orderBy("lasts"))).withColumn("trips", F.sum("n").over(route))
+    middle = lambda place: F.min(F.when(F.col("upto") >= F.expr(place), F.col("lasts")))
+    routes = cut_lineage(
+        placed.groupBy("src", "dst", "trips").agg((middle("(trips + 1) div 2") + middle("trips div 2 + 1")).alias("length"))
+    )
+    ways = shortest_ways(routes.where(F.col("trips") >= min_trips))
+    return ways.join(routes.drop("length"), ["src", "dst"], "left").select(
+        F.col("src").alias("from_id"),
+        F.col("dst").alias("to_id"),
+        (F.col("length") / 2 / 60e6).alias("minutes"),
+        F.coalesce("trips", F.lit(0)).alias("direct_trips"),
+    )
+
+
+def zone_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical minutes between every two locations, by way of others where that is faster or the only way.
+
+    Every distinct trip record with both times, both locations and a drop-off after its pickup counts once.
+    """
+    trips = distinct_records(bronze_trips(spark, tables_dir)).select(
+        as_int("PULocationID").alias("origin"),
+        as_int("DOLocationID").alias("target"),
+        as_wallclock("tpep_pickup_datetime").alias("start"),
+        as_wallclock("tpep_dropoff_datetime").alias("end"),
+    )
+    return travel_times(trips.where(F.col("end") > F.col("start")))

@@ -20,6 +20,12 @@ SPAN_LAST_DAY = "2024-12-31"
 # ---------------------------------------------------------------- per-file checks
 
 
+def outside_file_month() -> F.Column:
+    """Whether a trip's pickup month differs from the month in its file's name."""
+    pickup = F.col("tpep_pickup_datetime")
+    return ~is_missing(pickup) & (F.substring(pickup, 1, 7) != file_month("source_file"))
+
+
 def file_quality(bronze: DataFrame) -> DataFrame:
     """Per source file: counts of missing, inconsistent and misplaced values."""
     pu_text, do_text = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
@@ -40,10 +46,7 @@ def file_quality(bronze: DataFrame) -> DataFrame:
             "dropoff_before_pickup"
         ),
         n(total.isNotNull() & (total < 0)).alias("negative_total"),
-        n(
-            ~is_missing(pu_text)
-            & (F.substring(pu_text, 1, 7) != file_month("source_file"))
-        ).alias("outside_file_month"),
+        n(outside_file_month()).alias("outside_file_month"),
     )
 
 

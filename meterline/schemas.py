@@ -152,6 +152,24 @@ RANK_CHANGES = _struct(
         ("ranking", T.IntegerType()),
     ]
 )
+HELD_TRIP_FILES = _struct(
+    [
+        ("source_file", T.StringType()),
+        ("rows", T.LongType()),
+        ("outside_month", T.LongType()),
+        ("bad_rows", T.LongType()),
+        ("verdict", T.StringType()),
+    ]
+)
+PUBLIC_TRIP_COUNTS = _struct(
+    [
+        ("level", T.StringType()),
+        ("period", T.StringType()),
+        ("pick_up", T.StringType()),
+        ("drop_off", T.StringType()),
+        ("trips", T.LongType()),
+    ]
+)
 CURRENT_TOP = _struct(
     [("pick_up", T.StringType()), ("drop_off", T.StringType()), ("ranking", T.IntegerType())]
 )

@@ -20,6 +20,7 @@ TABLES: dict[str, tuple[str, T.StructType, str | None]] = {
     "bronze_trips": ("bronze", S.BRONZE_TRIPS, None),
     "bronze_zones": ("bronze", S.BRONZE_ZONES, None),
     "file_ledger": ("bronze", S.FILE_LEDGER, None),
+    "held_trip_files": ("bronze", S.HELD_TRIP_FILES, None),
     "typed_trips": ("bronze", S.STAGED_TYPED_TRIPS, None),
     "typed_zones": ("bronze", S.TYPED_ZONES, None),
     "dim_pickup": ("silver", S.LOCATION_DIM, None),
@@ -35,6 +36,7 @@ TABLES: dict[str, tuple[str, T.StructType, str | None]] = {
     "borough_ride_ranking_first_day": ("gold", S.BOROUGH_RIDES, None),
     "borough_rank_changes_first_day": ("gold", S.RANK_CHANGES, None),
     "current_top_boroughs_first_day": ("gold", S.CURRENT_TOP, None),
+    "public_trip_counts": ("gold", S.PUBLIC_TRIP_COUNTS, None),
 }
 
 # Folders of bronze trips: the month in the landed file's name, so that a file's rows can be replaced
@@ -46,6 +48,7 @@ CATALOG_NAMES = {
     "bronze_trips": "bronze.staging_yellow_trips",
     "bronze_zones": "bronze.staging_lookup_trips",
     "file_ledger": "bronze.processed_files_metadata",
+    "held_trip_files": "bronze.held_trip_files",
     "typed_trips": "bronze.typed_yellow_trips",
     "typed_zones": "bronze.typed_zone_lookup",
     "dim_pickup": "silver.dim_pickup",
@@ -61,6 +64,7 @@ CATALOG_NAMES = {
     "borough_ride_ranking_first_day": "gold.borough_ride_ranking_first_day",
     "borough_rank_changes_first_day": "gold.borough_rank_changes_first_day",
     "current_top_boroughs_first_day": "gold.current_top_boroughs_first_day",
+    "public_trip_counts": "gold.public_trip_counts",
 }
 
 

@@ -8,7 +8,8 @@ import random
 import pytest
 from compare import assert_matches_sql, tables
 
-from meterline.plans import drift, fleet, restatements
+from meterline.plans import drift, fleet, release, restatements
+from meterline.warehouse.tables import Warehouse
 
 
 @pytest.mark.parametrize("copy", ["sf0.01", "odd"])
@@ -20,6 +21,7 @@ from meterline.plans import drift, fleet, restatements
         (fleet.shared_ride_savings, fleet.SHARED_RIDE_SAVINGS_SQL),
         (drift.landed_value_drift, drift.LANDED_VALUE_DRIFT_SQL),
         (restatements.restated_borough_rankings, restatements.RESTATED_BOROUGH_RANKINGS_SQL),
+        (release.public_trip_release, release.PUBLIC_TRIP_RELEASE_SQL),
     ],
 )
 def test_queries_match_sql(spark, copy, query, sql):
@@ -75,3 +77,24 @@ def test_an_arriving_cab_serves_the_same_instant(spark):
     rows = spark.createDataFrame(trips, "start timestamp_ntz, end timestamp_ntz, origin int, target int")
     got = {r.location_id: tuple(r)[2:] for r in fleet.cab_placement(rows).collect()}
     assert got == {1: (1, 1, 1, 1), 2: (2, 1, 1, 0), 3: (0, 1, 0, 1)}
+
+
+def test_trips_are_released_at_the_finest_level_that_hides_riders(spark, workdir):
+    day = lambda d: dt.datetime(2024, 2, d, 8)
+    groups = [(1, 1, 2, 12), (2, 1, 2, 6), (3, 1, 2, 5), (1, 3, 2, 4), (1, 3, 1, 7), (1, 8, 8, 9), (1, 9, 9, 1), (1, 2, 2, 9)]
+    rows = [("2024-02", day(d), a, b) for d, a, b, n in groups for _ in range(n)]
+    trips = spark.createDataFrame(rows, "month string, PUDate timestamp_ntz, PULocationID int, DOLocationID int")
+    dim = spark.createDataFrame([(1, "A"), (2, "A"), (3, "B")], "LocationID int, Borough string")
+    counts = release.releasable_counts(trips, dim)
+    expected = {
+        ("day", "2024-02-01", "1", "2", 12),
+        ("month", "2024-02", "1", "2", 11),
+        ("borough", "2024-02", "B", "A", 11),
+        ("borough", "2024-02", None, None, 10),  # locations that no zone table knows
+    }
+    assert {tuple(r) for r in counts.collect()} == expected
+    wh = Warehouse(spark, workdir)
+    release.publish_counts(wh, counts)
+    with pytest.raises(ValueError, match="1 rows"):
+        release.publish_counts(wh, spark.createDataFrame([("day", "2024-02-01", "1", "2", 9)], counts.schema))
+    assert {tuple(r) for r in wh.read("public_trip_counts").collect()} == expected

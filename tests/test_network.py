@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-import numpy as np
+import datetime as dt
 
+import numpy as np
+import pytest
 from compare import duckdb_rows, tables
 from meterline.plans import network
 from meterline.plans.fact import FACT_ROWS_SQL
@@ -79,3 +81,35 @@ def test_components_equal_union_find(spark):
     expected = {x: find(x) for x in parent}
     got = {r["location_id"]: r["component"] for r in network.route_components(spark, d).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("copy", ["sf0.001", "sf0.01", "odd"])
+def test_travel_times_match_brute_force(spark, copy):
+    d = tables(copy)
+    _, routes = duckdb_rows(d, """
+        WITH t AS (
+          SELECT TRY_CAST(PULocationID AS INTEGER) AS a, TRY_CAST(DOLocationID AS INTEGER) AS b,
+                 date_diff('second', TRY_CAST(tpep_pickup_datetime AS TIMESTAMP), TRY_CAST(tpep_dropoff_datetime AS TIMESTAMP)) AS s
+          FROM (SELECT DISTINCT * EXCLUDE (load_timestamp) FROM raw_trips))
+        SELECT a, b, COUNT(*), median(s) / 60 FROM t WHERE s > 0 AND a <> b GROUP BY 1, 2""")
+    ids = sorted({end for a, b, *_ in routes for end in (a, b)})
+    place = {location: i for i, location in enumerate(ids)}
+    least = np.full((len(ids), len(ids)), np.inf)
+    for a, b, n, minutes in routes:
+        if n >= network.WELL_USED_TRIPS:
+            least[place[a], place[b]] = minutes
+    for via in range(len(ids)):
+        least = np.minimum(least, least[:, via, None] + least[None, via])
+    trips = {(a, b): n for a, b, n, _ in routes}
+    expected = {(a, b): least[i, j] for a, i in place.items() for b, j in place.items() if a != b and least[i, j] < np.inf}
+    got = {(r.from_id, r.to_id): r for r in network.zone_travel_times(spark, d).collect()}
+    assert got.keys() == expected.keys()
+    assert all(abs(r.minutes - expected[pair]) < 1e-6 and r.direct_trips == trips.get(pair, 0) for pair, r in got.items())
+
+
+def test_travel_times_go_round_and_halve_the_middle(spark):
+    start = dt.datetime(2024, 2, 1)
+    minutes = {(1, 2): [1, 2, 3, 4, 90, 91], (2, 3): [5] * 5, (1, 3): [60] * 7, (3, 4): [1] * 4, (4, 4): [1] * 9}
+    rows = [(a, b, start, start + dt.timedelta(minutes=m)) for (a, b), all_ in minutes.items() for m in all_]
+    trips = spark.createDataFrame(rows, "origin int, target int, start timestamp_ntz, end timestamp_ntz")
+    assert {tuple(r) for r in network.travel_times(trips).collect()} == {(1, 2, 3.5, 6), (2, 3, 5.0, 5), (1, 3, 8.5, 7)}
