@@ -45,8 +45,11 @@ def text_length(text: Column) -> Column:
 
 
 def rank(random: Column, chance: Column, relative_length: Column) -> Column:
-    """Pareto rank squeezed into 0 to 1: odds of the random number over the document's inclusion odds."""
-    odds = random / (1 - random) / (chance / (1 - chance) * F.sqrt(relative_length))
+    """Pareto rank squeezed into 0 to 1: odds of the random number over the document's inclusion odds.
+
+    Null for a chance of 0. Spark may compute it for such rows even where a condition excludes them.
+    """
+    odds = F.try_divide(random / (1 - random), chance / (1 - chance) * F.sqrt(relative_length))
     return odds / (1 + odds)
 
 
