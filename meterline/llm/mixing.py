@@ -22,6 +22,10 @@ from meterline.session import cut_lineage, read_table
 WORD = r"[^\x20\x09-\x0D]+"
 BINS = 4096
 SEED = 2024
+#: Largest table of sources, in bytes, that is sent to every executor.
+BROADCAST_BYTES = 32 << 20
+#: Parts that each source's rows are dealt to when the table of sources is larger.
+PARTS = 64
 
 
 def word_count(text: Column) -> Column:
@@ -76,6 +80,20 @@ def source_targets(sizes: DataFrame, most: float = 3.0) -> DataFrame:
     return level.select("key", "source_size", F.coalesce(target, F.col("room")).cast("double").alias("target"))
 
 
+def join_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add to each row what ``sources`` holds for its key; rows need ``random``, a number of their own.
+
+    A small table of sources goes to every executor, so that the rows stay where they are. A larger
+    one is joined by key and part, so that no task gets all rows of a source.
+    """
+    size = sources.agg(F.sum(F.octet_length("key") + 100)).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(sources), "key")
+    part = F.pmod(F.hash("random"), F.lit(PARTS)).alias("part")
+    spread = sources.select("*", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    return rows.select("*", part).join(spread, ["key", "part"]).drop("part")
+
+
 def mixing_plan(sized: DataFrame, most: float = 3.0) -> DataFrame:
     """Per source: certain copies of each document, inclusion chance of one more, and the rank it needs.
 
@@ -93,7 +111,7 @@ def mixing_plan(sized: DataFrame, most: float = 3.0) -> DataFrame:
         "chance", F.greatest(ratio - F.col("copies"), F.lit(0.0))
     )
     plan = cut_lineage(plan.withColumn("wanted", F.col("chance") * F.col("source_size")))
-    ranked = sized.join(plan.where("chance > 0"), "key").withColumn("rank", _rank())
+    ranked = join_sources(sized, plan.where("chance > 0")).withColumn("rank", _rank())
     ranked = ranked.withColumn("bin", F.floor(F.col("rank") * BINS))
     so_far = Window.partitionBy("key").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
     bins = ranked.groupBy("key", "bin").agg(F.sum("size").alias("words"))
@@ -102,7 +120,7 @@ def mixing_plan(sized: DataFrame, most: float = 3.0) -> DataFrame:
         bins.where("reached >= wanted").groupBy("key").agg(F.min(F.struct("bin", F.expr("reached - words as before"))).alias("last"))
     )
     within = Window.partitionBy("key").orderBy("rank")
-    close = ranked.join(last, "key").where("bin = last.bin")
+    close = join_sources(ranked, last).where("bin = last.bin")
     close = close.withColumn("reached", F.col("last.before") + F.sum("size").over(within))
     taken = close.where(F.col("reached") - F.col("size") / 2 <= F.col("wanted")).groupBy("key").agg(F.max("rank").alias("cut"))
     floor = last.select("key", (F.col("last.bin") / BINS).alias("floor"))
@@ -136,13 +154,14 @@ def _copies() -> Column:
 def mix_sources(documents: DataFrame, most: float = 3.0) -> DataFrame:
     """Documents repeated or left out so that each source comes near its word target; same columns."""
     plan = mixing_plan(cut_lineage(_sized(documents)), most)
-    plan = plan.select(F.struct("key", "copies", "chance", "mean_length", "cut").alias("mixing_plan"))
     row = F.struct(*[documents[name] for name in documents.columns]).alias("mixed_row")
-    keyed = documents.select(row, random_number("doc_id", "text").alias("mixed_random"), text_length(F.col("text")).alias("mixed_length"))
-    joined = keyed.join(plan, source_key(F.col("mixed_row.source")) == F.col("mixing_plan.key"))
-    counted = joined.select("mixed_row", "mixing_plan.*", F.col("mixed_random").alias("random"), F.col("mixed_length").alias("length")).select(
-        "mixed_row", F.explode(F.array_repeat(F.lit(0), _copies())).alias("copy")
+    keyed = documents.select(
+        row,
+        source_key(F.col("source")).alias("key"),
+        random_number("doc_id", "text").alias("random"),
+        text_length(F.col("text")).alias("length"),
     )
+    counted = join_sources(keyed, plan).select("mixed_row", F.explode(F.array_repeat(F.lit(0), _copies())).alias("copy"))
     return counted.select("mixed_row.*")
 
 
@@ -153,5 +172,5 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     has size 0, and no document is taken more than three times.
     """
     sized = cut_lineage(_sized(read_table(spark, tables_dir, "documents")))
-    joined = sized.join(mixing_plan(sized), "key")
+    joined = join_sources(sized, mixing_plan(sized))
     return joined.select("doc_id", "size", "source_size", "target", (F.col("size") * _copies()).alias("taken"))
