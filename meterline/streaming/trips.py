@@ -56,13 +56,13 @@ def ingest_trip_stream(spark: SparkSession, landing_root: str, bronze_path: str,
 
 
 def staged_trip_stream(spark: SparkSession, folder: str, file_glob: str) -> DataFrame:
-    """Staged bronze trip rows (with their own stamps and source files) read as a stream."""
+    """Staged bronze trip rows (with their own stamps and source files) read as a stream.
+
+    ``file_glob`` matches Parquet files in the folder, or tables stored there as folders of part files.
+    """
     use_utc(spark)
-    return (
-        spark.readStream.schema(BRONZE_TRIPS)
-        .option("pathGlobFilter", file_glob)
-        .parquet(folder)
-    )
+    # The braces make any name a pattern: Spark streams a plain path only if it is a folder.
+    return spark.readStream.schema(BRONZE_TRIPS).parquet(f"{folder.rstrip('/')}/{{{file_glob}}}")
 
 
 def hourly_pickups(spark: SparkSession, bronze: DataFrame, out_path: str, checkpoint: str) -> None:

@@ -90,6 +90,20 @@ def test_streams_equal_tables_at_rest(spark, query, sql):
     assert_matches_sql(query(spark, tables("odd")), tables("odd"), sql)
 
 
+@pytest.mark.parametrize(
+    "query,sql",
+    [
+        (streams.stream_hourly_pickups, streams.STREAM_HOURLY_PICKUPS_SQL),
+    ],
+    ids=["hourly"],
+)
+def test_streams_read_tables_stored_as_part_files(spark, workdir, query, sql):
+    for name in ("raw_trips", "raw_zones"):
+        table = spark.read.parquet(f"{tables('odd')}/{name}.parquet")
+        table.repartition(3).write.parquet(f"{workdir}/{name}.parquet")
+    assert_matches_sql(query(spark, workdir), tables("odd"), sql)
+
+
 def test_dedupe_stream_replay_adds_nothing(spark, workdir):
     from meterline.streaming import trips as S
 
