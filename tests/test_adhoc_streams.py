@@ -94,8 +94,9 @@ def test_streams_equal_tables_at_rest(spark, query, sql):
     "query,sql",
     [
         (streams.stream_hourly_pickups, streams.STREAM_HOURLY_PICKUPS_SQL),
+        (streams.stream_late_trip_alerts, streams.STREAM_LATE_TRIP_ALERTS_SQL),
     ],
-    ids=["hourly"],
+    ids=["hourly", "late_alerts"],
 )
 def test_streams_read_tables_stored_as_part_files(spark, workdir, query, sql):
     for name in ("raw_trips", "raw_zones"):
