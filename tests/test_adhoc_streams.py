@@ -95,8 +95,9 @@ def test_streams_equal_tables_at_rest(spark, query, sql):
     [
         (streams.stream_hourly_pickups, streams.STREAM_HOURLY_PICKUPS_SQL),
         (streams.stream_late_trip_alerts, streams.STREAM_LATE_TRIP_ALERTS_SQL),
+        (streams.stream_route_ranking, reports.ALL_MONTHS_BOROUGH_RANKING_SQL),
     ],
-    ids=["hourly", "late_alerts"],
+    ids=["hourly", "late_alerts", "route_ranking"],
 )
 def test_streams_read_tables_stored_as_part_files(spark, workdir, query, sql):
     for name in ("raw_trips", "raw_zones"):
