@@ -125,12 +125,11 @@ def dedupe_trips(spark: SparkSession, bronze: DataFrame, out_path: str, checkpoi
     keys = TRIP_COLUMNS + ["source_file"]
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        fresh = distinct_records(batch).select(*keys, "first_load_timestamp").withColumn(
-            "file_month", F.coalesce(file_month("source_file"), F.lit("unknown"))
-        )
-        # The months this batch touches: one value per landed month, a handful per batch.
-        months = [r[0] for r in fresh.select("file_month").distinct().collect()]
+        landed = F.coalesce(file_month("source_file"), F.lit("unknown"))
+        fresh = distinct_records(batch).select(*keys, "first_load_timestamp").withColumn("file_month", landed)
         if path_exists(spark, out_path):
+            # The months this batch touches: one value per landed month, a handful per batch.
+            months = [r[0] for r in batch.select(landed).distinct().collect()]
             existing = (
                 spark.read.parquet(out_path)
                 .where(F.col("file_month").isin(months))
