@@ -2,8 +2,8 @@
 
 Equal vectors first become one entry. Entries are dealt to shards of bounded size, and each shard
 builds a hierarchical graph: every vector links to near but mutually distant neighbours, and a few
-vectors also stand on sparser upper levels, where a search begins. Every entry is then looked up in
-every shard. A search keeps a beam of the best entries seen; while the beam's end is still above
+vectors also stand on sparser upper levels, where a search begins. Graphs are stored once in the shared
+scratch folder. Each search task loads them one after another and looks its own entries up in every one. A search keeps a beam of the best entries seen; while the beam's end is still above
 the wanted cosine, or an audit of some queries against the whole shard finds too few of the true
 links, the beam is doubled. Found pairs are confirmed by cosine in double precision.
 
@@ -13,6 +13,8 @@ Searches run side by side: one step expands the best open entry of every query o
 from __future__ import annotations
 
 import pickle
+import uuid
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm.components import connected_components, spanning_links
-from meterline.session import cut_lineage, read_table
+from meterline.session import cut_lineage, read_table, scratch_path
+from meterline.sources.arrow_files import open_folder
 
 SHARD_ROWS = 50_000
 QUERY_ROWS = 12_000
@@ -34,6 +37,12 @@ QUERIES_AT_ONCE = 2048
 WHOLE_SHARD = 256
 
 
+def cosines_of_pairs(left: np.ndarray, a: np.ndarray, right: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Products of the unit vectors ``left[a]`` and ``right[b]``, for a part of the pairs at a time."""
+    parts = [np.einsum("nd,nd->n", left[a[i : i + 65536]], right[b[i : i + 65536]]) for i in range(0, len(a), 65536)]
+    return np.concatenate(parts or [np.zeros(0)])
+
+
 class Graph:
     """A hierarchical small-world graph over unit vectors; level 0 holds all of them."""
 
@@ -91,7 +100,7 @@ class Graph:
         target = np.concatenate([target, old.ravel()])
         both = np.unique((source.astype(np.int64) << 32 | target)[target >= 0])
         pairs = np.stack([both >> 32, both & 0xFFFFFFFF], axis=1)
-        cosine = np.einsum("nd,nd->n", self.vectors[pairs[:, 0]], self.vectors[pairs[:, 1]])
+        cosine = cosines_of_pairs(self.vectors, pairs[:, 0], self.vectors, pairs[:, 1])
         pairs = pairs[np.lexsort([-cosine, pairs[:, 0]])]
         begins = np.searchsorted(pairs[:, 0], pairs[:, 0])
         place = np.arange(len(pairs)) - begins
@@ -186,9 +195,7 @@ def linked(graph: Graph, vectors: np.ndarray, queries: np.ndarray, least: float)
     beam = min(FIRST_BEAM, len(vectors))
     while True:
         q, e = search_wider(graph, vectors, queries, least - 1e-5, beam)
-        exact = np.concatenate([
-            np.einsum("nd,nd->n", queries[q[i : i + 65536]], vectors[e[i : i + 65536]]) for i in range(0, len(q), 65536)
-        ] or [np.zeros(0)])
+        exact = cosines_of_pairs(queries, q, vectors, e)
         q, e = q[exact >= least], e[exact >= least]
         if np.isin(q, audited).sum() >= RECALL * true_links or beam >= len(vectors):
             return q, e
@@ -202,14 +209,47 @@ def unit_vectors(rows: pd.DataFrame) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _build_graphs(rows: pd.DataFrame) -> pd.DataFrame:
-    """The shard's graphs, one for each vector length, with the ids, copies and vectors they hold."""
-    graphs = []
-    for _, own in rows.groupby(rows.vector.map(len)):
-        own = own.sort_values("id")
-        vectors = unit_vectors(own)
-        graphs.append(pickle.dumps((own.id.to_numpy(), own.copies.to_numpy(), vectors, Graph(vectors))))
-    return pd.DataFrame({"shard": rows.shard.iloc[0], "graph": graphs})
+def _build_graphs(root: str) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Store a shard's graphs under ``root``, one for each vector length, with the ids, copies and vectors they hold."""
+
+    def build(rows: pd.DataFrame) -> pd.DataFrame:
+        folder, names = open_folder(root), []
+        folder.create_dir(".", recursive=True)
+        for _, own in rows.groupby(rows.vector.map(len)):
+            own = own.sort_values("id")
+            vectors = unit_vectors(own)
+            names.append(uuid.uuid4().hex)  # a repeated task writes files of its own
+            with folder.open_output_stream(names[-1]) as out:
+                pickle.dump((own.id.to_numpy(), own.copies.to_numpy(), vectors, Graph(vectors)), out, protocol=5)
+        return pd.DataFrame({"name": names})
+
+    return build
+
+
+def _search_graphs(root: str, names: list[str], least: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Look a task's entries up in every stored graph, holding one graph at a time."""
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = list(batches)
+        if not parts:
+            return
+        queries, folder = pd.concat(parts), open_folder(root)
+        lengths = queries.vector.map(len)
+        for name in names:
+            with folder.open_input_stream(name) as stored:
+                others, copies, vectors, graph = pickle.load(stored)
+            own = queries[lengths == vectors.shape[1]]
+            # A part of the queries at a time, so that one large group never holds all its pairs in memory.
+            for start in range(0, len(own), QUERIES_AT_ONCE):
+                part = own.iloc[start : start + QUERIES_AT_ONCE]
+                ids = part.id.to_numpy()
+                q, e = linked(graph, vectors, unit_vectors(part), least)
+                links = np.bincount(q, copies[e], minlength=len(ids)).astype(np.int64)
+                yield pd.DataFrame({"a": ids, "b": ids, "links": links})
+                pairs = np.array(spanning_links(ids[q], others[e]), np.int64).reshape(-1, 2)
+                yield pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1], "links": 0})
+
+    return search
 
 
 def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9) -> DataFrame:
@@ -233,35 +273,14 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.9) -> DataFra
     total = entries.count()
     if not total:
         return lone
-    shards, blocks = -(-total // SHARD_ROWS), -(-total // QUERY_ROWS)
-    place = lambda n, salt: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    graphs = entries.withColumn("shard", place(shards, 1)).groupBy("shard").applyInPandas(
-        _build_graphs, "shard int, graph binary"
-    )
-    stored = cut_lineage(graphs).withColumn("block", every(blocks))
-    asked = entries.select("id", "vector", every(shards).alias("shard"), place(blocks, 2).alias("block"))
-
-    def search(graphs: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        out = [pd.DataFrame({"a": [], "b": [], "links": []})]
-        for stored_graph in graphs.graph:
-            others, copies, vectors, graph = pickle.loads(stored_graph)
-            own = queries[queries.vector.map(len) == vectors.shape[1]]
-            if not len(own):
-                continue
-            # A part of the queries at a time, so that one large group never holds all its pairs in memory.
-            for start in range(0, len(own), QUERIES_AT_ONCE):
-                part = own.iloc[start : start + QUERIES_AT_ONCE]
-                ids = part.id.to_numpy()
-                q, e = linked(graph, vectors, unit_vectors(part), least)
-                links = np.bincount(q, copies[e], minlength=len(ids)).astype(np.int64)
-                out.append(pd.DataFrame({"a": ids, "b": ids, "links": links}))
-                pairs = spanning_links(ids[q], others[e])
-                out.append(pd.DataFrame({"a": [p[0] for p in pairs], "b": [p[1] for p in pairs], "links": 0}))
-        return pd.concat(out)
-
-    keys = ["shard", "block"]
-    found = stored.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(search, "a long, b long, links long")
+    shards = -(-total // SHARD_ROWS)
+    blocks = max(-(-total // QUERY_ROWS), min(-(-total // QUERIES_AT_ONCE), embeddings.sparkSession.sparkContext.defaultParallelism))
+    root = scratch_path(embeddings.sparkSession, "vector-graphs")
+    shard = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(shards)).cast("int")
+    graphs = entries.withColumn("shard", shard).groupBy("shard").applyInPandas(_build_graphs(root), "name string")
+    names = sorted(row["name"] for row in graphs.collect())  # one name a graph
+    asked = entries.select("id", "vector").repartition(blocks, "id")
+    found = asked.mapInPandas(_search_graphs(root, names, least), "a long, b long, links long")
     found = cut_lineage(found)
     links = found.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
     components = connected_components(found.where("a != b").select("a", "b"))

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import itertools
 import random
+import tempfile
 
 import numpy as np
+import pandas as pd
 from texts import prose
 
+from meterline.llm import vector_dedup
 from meterline.llm.minhash_dedup import near_duplicates, without_near_duplicates
 from meterline.llm.vector_dedup import near_duplicate_vectors
 
@@ -88,3 +91,21 @@ def test_vectors_match_brute_force(spark):
     links = near.sum(axis=1).tolist() + [0] * len(odd)
     assert [got[i].n_links for i in range(len(rows))] == links
     assert near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_graphs_of_vectors_are_not_copied_to_search_tasks(spark, monkeypatch):
+    # Several shards and search tasks, with ids that a double can't hold.
+    monkeypatch.setattr(vector_dedup, "SHARD_ROWS", 150)
+    monkeypatch.setattr(vector_dedup, "QUERY_ROWS", 40)
+    far = 2**60
+    vectors = np.random.default_rng(3).normal(size=(300, 8))
+    rows = [(far + i, list(map(float, vectors[i % 300] * (1 + i // 300)))) for i in range(600)]
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1)
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    # Twice as long vectors have the same direction.
+    assert {r.vec_id: r.n_links for r in got.collect()} == {far + i: 2 * links[i % 300] - 1 for i in range(600)}
+    # A graph is a row of no shuffle: search tasks get entries only.
+    graphs = vector_dedup._build_graphs(tempfile.mkdtemp(prefix="meterline-test-"))
+    own = pd.DataFrame({"id": range(300), "copies": 1, "vector": list(vectors), "shard": 0})
+    assert graphs(own).memory_usage(deep=True).sum() < 1000
