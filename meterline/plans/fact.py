@@ -26,7 +26,7 @@ from meterline.functions import (
     month_label,
     round_half_even_int,
 )
-from meterline.session import read_table, use_utc
+from meterline.session import limit_scans, read_table, use_utc
 
 # Fact rows in SQL over a view raw_trips, for checking the Spark plan with another engine.
 FACT_ROWS_SQL = """
@@ -113,6 +113,7 @@ def with_ids(fact: DataFrame, first_id: int = 1) -> DataFrame:
 def bronze_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged bronze trip rows of ``raw_trips`` (or of a warehouse's bronze layer)."""
     use_utc(spark)
+    limit_scans(spark)
     return read_table(spark, tables_dir, "raw_trips")
 
 
@@ -130,6 +131,7 @@ def trip_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     the stored typed fact is read instead (no text parsing, month partitions prunable).
     """
     use_utc(spark)
+    limit_scans(spark)
     stored = stored_fact(tables_dir)
     return stored if stored is not None else clean_trips(bronze_trips(spark, tables_dir))
 

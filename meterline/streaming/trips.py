@@ -20,7 +20,7 @@ from meterline.operators.ranking import rank_within
 from meterline.plans.fact import clean_trips
 from meterline.plans.quality import distinct_records
 from meterline.schemas import BRONZE_TRIPS, TRIP_COLUMNS
-from meterline.session import path_exists, use_utc
+from meterline.session import limit_scans, path_exists, use_utc
 from meterline.sources.landing import TRIP_PATTERN
 from meterline.streaming.landed_files import LandedFiles
 
@@ -61,6 +61,7 @@ def staged_trip_stream(spark: SparkSession, folder: str, file_glob: str) -> Data
     ``file_glob`` matches Parquet files in the folder, or tables stored there as folders of part files.
     """
     use_utc(spark)
+    limit_scans(spark)
     # The braces make any name a pattern: Spark streams a plain path only if it is a folder.
     return spark.readStream.schema(BRONZE_TRIPS).parquet(f"{folder.rstrip('/')}/{{{file_glob}}}")
 

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from meterline import schemas as S
 from meterline.functions import file_month
+from meterline.session import limit_scans
 
 # table name -> (layer, schema, partition column or None)
 TABLES: dict[str, tuple[str, T.StructType, str | None]] = {
@@ -77,6 +78,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.external = dict(external or {})
+        limit_scans(spark)
 
     # ---------------------------------------------------------------- layout
 

@@ -6,6 +6,7 @@ import pytest
 
 from compare import tables
 from meterline.plans import analytics, questions, reports
+from meterline.plans.fact import bronze_trips
 from meterline.warehouse import pipeline
 
 
@@ -59,3 +60,15 @@ def test_as_of_join_is_a_broadcast_hash_join(spark):
     plan = plan_text(A.borough_as_loaded(spark, tables("sf0.01")))
     assert "BroadcastHashJoin" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_trip_scans_are_dealt_in_small_parts(spark):
+    setting = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(setting)
+    try:
+        for given, kept in (("128m", str(16 << 20)), ("1m", "1m")):
+            spark.conf.set(setting, given)
+            bronze_trips(spark, tables("sf0.001"))
+            assert spark.conf.get(setting) == kept
+    finally:
+        spark.conf.set(setting, usual)
