@@ -81,6 +81,14 @@ def unrecorded(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
     return candidates.join(names, "key", "left_anti")
 
 
+def rows_of_files(rows: DataFrame, files: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows whose ``source_file`` is a ``key`` of ``files``; with ``left_anti``, the other rows.
+
+    The list has one row a file, so it is sent to where the rows are: none of them is shuffled or sorted.
+    """
+    return rows.join(F.broadcast(files), rows["source_file"] == files["key"], how)
+
+
 def file_key(root: str) -> F.Column:
     """The landing key of the row's file, from the scan's file metadata.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterline.plans.quality import outside_file_month, quarantine_reason
 from meterline.schemas import TRIP_COLUMNS
 from meterline.session import cut_lineage, use_utc
+from meterline.sources.landing import rows_of_files
 from meterline.sources.scans import scan_trip_files
 from meterline.warehouse.ingest import new_files, record_files, repair_ledger
 from meterline.warehouse.pipeline import load_fact_increment
@@ -60,7 +61,7 @@ def load_audited_trips(wh: Warehouse, landing_root: str, run_time: dt.datetime)
     wh.overwrite("held_trip_files", verdicts.where("verdict <> 'published'"))
     good = verdicts.where("verdict = 'published'").select("source_file")
     if not good.isEmpty():
-        staged = rows.join(good, "source_file", "left_semi")
+        staged = rows_of_files(rows, good.withColumnRenamed("source_file", "key"))
         wh.append("bronze_trips", staged.select(*TRIP_COLUMNS, F.lit(run_time).cast("timestamp").alias("load_timestamp"), "source_file"))
         record_files(wh, good.withColumnRenamed("source_file", "filename"), run_time)
     load_fact_increment(wh)

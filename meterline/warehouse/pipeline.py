@@ -140,12 +140,13 @@ def merge_restaged_files(wh: Warehouse) -> list[str]:
         wh.read("bronze_trips").groupBy("source_file").agg(F.max("load_timestamp").alias("_latest"))
     )
     fact = wh.read("fact_trips")
+    stagings = F.broadcast(latest)  # one row a file
     replaced = (fact["source_file"] == latest["source_file"]) & (fact["load_timestamp"] < latest["_latest"])
     # The affected months: one label per month with replaced rows.
-    hit = fact.join(latest, replaced, "left_semi").select("month").distinct()
+    hit = fact.join(stagings, replaced, "left_semi").select("month").distinct()
     months = sorted(r["month"] for r in hit.collect())
     if months:
-        kept = cut_lineage(fact.where(F.col("month").isin(months)).join(latest, replaced, "left_anti"))
+        kept = cut_lineage(fact.where(F.col("month").isin(months)).join(stagings, replaced, "left_anti"))
         write_months(wh, "fact_trips", kept, months)
     return months
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.session import path_exists
+from meterline.sources.landing import rows_of_files
 from meterline.warehouse.tables import FILE_MONTH, Warehouse
 
 # Tables with a source_file column, and the column their folders are named by.
@@ -28,10 +29,10 @@ def _with_folder(wh: Warehouse, table: str) -> DataFrame:
 def write_aside(wh: Warehouse, table: str, files: DataFrame) -> None:
     """Store what the months hold without the ``files`` (column ``key``), then list these months."""
     folder, rows = FOLDERS[table], _with_folder(wh, table)
-    gone = rows["source_file"] == files["key"]
-    months = [r[0] for r in rows.join(files, gone, "left_semi").select(folder).distinct().collect()]  # labels
+    months = [r[0] for r in rows_of_files(rows, files).select(folder).distinct().collect()]  # labels
     if months:
-        rows.where(F.col(folder).isin(months)).join(files, gone, "left_anti").write.mode("overwrite").parquet(_aside(wh, table, "kept"))
+        kept = rows_of_files(rows.where(F.col(folder).isin(months)), files, "left_anti")
+        kept.write.mode("overwrite").parquet(_aside(wh, table, "kept"))
         listed = wh.spark.createDataFrame([(month,) for month in months], "month string")
         listed.coalesce(1).write.mode("overwrite").parquet(_aside(wh, table, "pending"))
 

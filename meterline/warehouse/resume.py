@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterline.plans.fact import clean_trips
 from meterline.schemas import TRIP_COLUMNS
 from meterline.session import cut_lineage, use_utc
-from meterline.sources.landing import LOADER_PATTERNS, list_landing, match_loaders, unrecorded
+from meterline.sources.landing import LOADER_PATTERNS, list_landing, match_loaders, rows_of_files, unrecorded
 from meterline.sources.scans import scan_trip_files
 from meterline.warehouse.ingest import record_files
 from meterline.warehouse.pipeline import append_to_fact, load_fact_increment
@@ -38,7 +38,7 @@ def resume_interrupted_load(wh: Warehouse, landing_root: str, run_time: dt.datet
         load_fact_increment(wh)  # finished files whose rows never reached the fact
         staged = scan_trip_files(wh.spark, landing_root, unfinished)
         wh.append("bronze_trips", staged.select(*TRIP_COLUMNS, F.lit(run_time).cast("timestamp").alias("load_timestamp"), "source_file"))
-        fresh = wh.read("bronze_trips").join(unfinished, F.col("source_file") == F.col("key"), "left_semi")
+        fresh = rows_of_files(wh.read("bronze_trips"), unfinished)
         append_to_fact(wh, cut_lineage(clean_trips(fresh, "source_file")))
         record_files(wh, unfinished.withColumnRenamed("key", "filename"), run_time)
     rows = landed.join(unfinished.withColumn("resumed", F.lit(True)), "key", "left").join(discarded, "key", "left")

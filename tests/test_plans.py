@@ -7,6 +7,7 @@ import pytest
 from compare import tables
 from meterline.plans import analytics, questions, reports
 from meterline.plans.fact import bronze_trips
+from meterline.sources.landing import rows_of_files
 from meterline.warehouse import pipeline
 
 
@@ -72,3 +73,18 @@ def test_trip_scans_are_dealt_in_small_parts(spark):
             assert spark.conf.get(setting) == kept
     finally:
         spark.conf.set(setting, usual)
+
+
+def test_trips_are_not_shuffled_for_a_list_of_files(spark):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(setting)
+    trips = spark.createDataFrame([("1", "a"), ("2", "b"), ("3", "b"), ("4", None)], "VendorID string, source_file string")
+    files = spark.createDataFrame([("b",), ("c",)], "key string")
+    try:
+        spark.conf.set(setting, "-1")  # as if the list were of unknown size
+        for how, vendors in (("left_semi", ["2", "3"]), ("left_anti", ["1", "4"])):
+            part = rows_of_files(trips, files, how)
+            assert "BroadcastHashJoin" in plan_text(part) and "SortMergeJoin" not in plan_text(part)
+            assert sorted(row.VendorID for row in part.collect()) == vendors
+    finally:
+        spark.conf.set(setting, usual)
