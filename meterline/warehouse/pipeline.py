@@ -102,8 +102,11 @@ def fact_mark(wh: Warehouse) -> tuple[dt.datetime, int]:
 
 
 def append_to_fact(wh: Warehouse, rows: DataFrame) -> None:
-    """Append cleaned trips with the next free ids; the next increment scans the fact for its mark."""
-    next_id = (wh.read("fact_trips").agg(F.max("ID")).first()[0] or 0) + 1
+    """Append cleaned trips with free ids; the next increment scans the fact for its mark.
+
+    The rows are read twice, so they must come from a file scan and row-wise operators.
+    """
+    _, next_id = fact_mark(wh)
     wh.append("fact_trips", with_ids(rows, next_id))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.session import path_exists
+from meterline.session import path_exists, stamp_statistics
 from meterline.sources.landing import rows_of_files
 from meterline.warehouse.tables import FILE_MONTH, Warehouse
 
@@ -26,9 +26,14 @@ def _with_folder(wh: Warehouse, table: str) -> DataFrame:
     return wh.read_by_file_month() if table == "bronze_trips" else wh.read(table)
 
 
+def _around(wh: Warehouse, table: str, files: DataFrame) -> DataFrame:
+    """The part of the table that can hold the ``files``; only bronze folders are named by file."""
+    return wh.read_folders_of(files) if table == "bronze_trips" else wh.read(table)
+
+
 def write_aside(wh: Warehouse, table: str, files: DataFrame) -> None:
     """Store what the months hold without the ``files`` (column ``key``), then list these months."""
-    folder, rows = FOLDERS[table], _with_folder(wh, table)
+    folder, rows = FOLDERS[table], _around(wh, table, files)
     months = [r[0] for r in rows_of_files(rows, files).select(folder).distinct().collect()]  # labels
     if months:
         kept = rows_of_files(rows.where(F.col(folder).isin(months)), files, "left_anti")
@@ -49,7 +54,8 @@ def finish_removals(wh: Warehouse) -> None:
         kept = wh.spark.read.schema(_with_folder(wh, table).schema).parquet(_aside(wh, table, "kept"))
         left = {r[0] for r in kept.select(folder).distinct().collect()}
         if left:
-            kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(folder).parquet(wh.path(table))
+            with stamp_statistics(wh.spark):
+                kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(folder).parquet(wh.path(table))
         for month in set(months) - left:
             kept.limit(0).drop(folder).write.mode("overwrite").parquet(f"{wh.path(table)}/{folder}={month}")
         wh.spark.createDataFrame([], "month string").write.mode("overwrite").parquet(pending)

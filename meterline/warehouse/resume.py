@@ -31,19 +31,20 @@ def resume_interrupted_load(wh: Warehouse, landing_root: str, run_time: dt.datet
     use_utc(wh.spark)
     landed = cut_lineage(match_loaders(list_landing(wh.spark, landing_root), {"trip": LOADER_PATTERNS["trip"]}).select("key"))
     unfinished = cut_lineage(unrecorded(landed, wh.read("file_ledger")))
-    counted = lambda table, name: wh.read(table).groupBy(F.col("source_file").alias("key")).agg(F.count("*").alias(name))
-    discarded = cut_lineage(counted("bronze_trips", "discarded_rows").join(unfinished, "key", "left_semi"))
+    counted = lambda rows, name: rows.groupBy(F.col("source_file").alias("key")).agg(F.count("*").alias(name))
+    before = wh.read_folders_of(unfinished) if wh.exists("bronze_trips") else wh.read("bronze_trips")
+    discarded = cut_lineage(counted(rows_of_files(before, unfinished), "discarded_rows"))
     if not unfinished.isEmpty():
         remove_files(wh, unfinished)
         load_fact_increment(wh)  # finished files whose rows never reached the fact
         staged = scan_trip_files(wh.spark, landing_root, unfinished)
         wh.append("bronze_trips", staged.select(*TRIP_COLUMNS, F.lit(run_time).cast("timestamp").alias("load_timestamp"), "source_file"))
-        fresh = rows_of_files(wh.read("bronze_trips"), unfinished)
-        append_to_fact(wh, cut_lineage(clean_trips(fresh, "source_file")))
+        fresh = rows_of_files(wh.read_folders_of(unfinished), unfinished)
+        append_to_fact(wh, clean_trips(fresh, "source_file"))
         record_files(wh, unfinished.withColumnRenamed("key", "filename"), run_time)
     rows = landed.join(unfinished.withColumn("resumed", F.lit(True)), "key", "left").join(discarded, "key", "left")
     for table, name in (("bronze_trips", "bronze_rows"), ("fact_trips", "fact_rows")):
-        rows = rows.join(counted(table, name), "key", "left")
+        rows = rows.join(counted(wh.read(table), name), "key", "left")
     return rows.na.fill(False, ["resumed"]).na.fill(0).withColumnRenamed("key", "source_file").select(
         "source_file", "resumed", "discarded_rows", "bronze_rows", "fact_rows"
     )

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from meterline import schemas as S
 from meterline.functions import file_month
-from meterline.session import limit_scans
+from meterline.session import limit_scans, stamp_statistics
 
 # table name -> (layer, schema, partition column or None)
 TABLES: dict[str, tuple[str, T.StructType, str | None]] = {
@@ -44,6 +44,12 @@ TABLES: dict[str, tuple[str, T.StructType, str | None]] = {
 # without touching other months. The folder column isn't part of the table's rows.
 FILE_MONTH = "file_month"
 
+
+def folder_of_file(source_file: str) -> F.Column:
+    """The bronze folder that holds a landed file's rows."""
+    return F.coalesce(file_month(source_file), F.lit("unknown"))
+
+
 # Layer-qualified names under which ad-hoc SQL sees the tables.
 CATALOG_NAMES = {
     "bronze_trips": "bronze.staging_yellow_trips",
@@ -137,17 +143,26 @@ class Warehouse:
         schema = T.StructType([*self.schema("bronze_trips").fields, T.StructField(FILE_MONTH, T.StringType())])
         return self.spark.read.schema(schema).parquet(self.path("bronze_trips"))
 
+    def read_folders_of(self, files: DataFrame) -> DataFrame:
+        """Bronze trips, with the folder column, of the folders that can hold ``files`` (column ``key``).
+
+        Other files' rows in these folders are among them; no other folder is read.
+        """
+        folders = [r[0] for r in files.select(folder_of_file("key")).distinct().collect()]  # labels
+        return self.read_by_file_month().where(F.col(FILE_MONTH).isin(folders))
+
     def _write(self, df: DataFrame, name: str, mode: str) -> None:
         if name in self.external:
             raise ValueError(f"{name} is read in place and cannot be written")
         cols = [f.name for f in self.schema(name).fields]
         part, rows = TABLES[name][2], df.select(*cols)
         if name == "bronze_trips":
-            part, rows = FILE_MONTH, rows.withColumn(FILE_MONTH, F.coalesce(file_month("source_file"), F.lit("unknown")))
+            part, rows = FILE_MONTH, rows.withColumn(FILE_MONTH, folder_of_file("source_file"))
         writer = rows.write.mode(mode)
         if part:
             writer = writer.partitionBy(part)
-        writer.parquet(self.path(name))
+        with stamp_statistics(self.spark):
+            writer.parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame) -> None:
         self._write(df, name, "append")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
+import pyarrow.parquet as pq
 import pytest
 from compare import DATA_ROOT
 from pyspark.sql import functions as F
@@ -11,9 +13,10 @@ from pyspark.sql import functions as F
 from meterline.functions.cleaning import integer_key
 from meterline.plans.adhoc import guard_requests
 from meterline.plans.analytics import sample_trips_by_month
-from meterline.schemas import TRIP_COLUMNS
+from meterline.schemas import BRONZE_TRIPS, TRIP_COLUMNS
 from meterline.sources.scans import scan_trip_files, scan_zone_csv
 from meterline.warehouse.pipeline import load_fact_increment, monthly_refresh_late_rerun
+from meterline.warehouse.removal import remove_files
 from meterline.warehouse.tables import Warehouse
 
 
@@ -105,3 +108,34 @@ def test_late_rerun_equals_reports_of_the_whole_fact(spark, tables):
     expected = whole.read("borough_rank_changes").where(F.col("month") >= first).select(*rerun.columns)
     assert rerun.exceptAll(expected).isEmpty()
     assert expected.exceptAll(rerun).isEmpty()
+
+
+def stage(spark, wh, files):
+    """Two equal trips without any values for each file."""
+    stamp = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+    rows = [(*[None] * len(TRIP_COLUMNS), stamp, file) for file in files for _ in range(2)]
+    wh.append("bronze_trips", spark.createDataFrame(rows, BRONZE_TRIPS))
+
+
+def test_removing_files_reads_their_folders_only_and_keeps_all_other_rows(spark, workdir):
+    wh = Warehouse(spark, workdir)
+    january, february = (f"trip data/yellow_tripdata_2024-0{n}.parquet" for n in (1, 2))
+    others = ["trip data/late/yellow_tripdata_2024-01.parquet", february, "trip data/other.parquet", ""]
+    stage(spark, wh, [january, "trip data/odd.parquet", *others])
+    gone = spark.createDataFrame([(january,), ("trip data/odd.parquet",), ("trip data/never staged.parquet",)], "key string")
+    assert {r.file_month for r in wh.read_folders_of(gone).collect()} == {"2024-01", "unknown"}
+    remove_files(wh, gone)
+    assert sorted(r.source_file for r in wh.read("bronze_trips").collect()) == sorted(2 * others)
+
+
+def test_stored_stamps_have_statistics_for_filters(spark, workdir):
+    setting = "spark.sql.parquet.outputTimestampType"
+    usual, wh = spark.conf.get(setting), Warehouse(spark, workdir)
+    stage(spark, wh, ["trip data/yellow_tripdata_2024-01.parquet"])
+    load_fact_increment(wh)
+    for table in ("bronze_trips", "fact_trips"):
+        for path in glob.glob(f"{wh.path(table)}/*/*.parquet"):
+            group = pq.ParquetFile(path).metadata.row_group(0)
+            columns = {group.column(i).path_in_schema: group.column(i) for i in range(group.num_columns)}
+            assert columns["load_timestamp"].statistics.has_min_max
+    assert spark.conf.get(setting) == usual
