op5: compare each neighbour of a vector search only once

Symptom: Duplicate search over vectors spent most of its CPU time in Python, in building the neighbour graphs and searching them.
Evidence: A line profile put the largest share into comparing neighbours that the same search had met before, the next into copying vectors for the comparisons and into finding distinct links.
Fix: A search compares only entries it hasn't met yet; vectors are fetched in small blocks, and links are sorted once instead of hashed and searched. Graphs and links found are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 291 -> 266 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 6437 -> 4670 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 102 -> 76 s, peak JVM execution memory of a task 174 -> 174 MB; with hot keys, at 0.6 GB of input CPU 339 -> 290 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -39,7 +39,10 @@ WHOLE_SHARD = 256
 
 def cosines_of_pairs(left: np.ndarray, a: np.ndarray, right: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Products of the unit vectors ``left[a]`` and ``right[b]``, for a part of the pairs at a time."""
-    parts = [np.einsum("nd,nd->n", left[a[i : i + 65536]], right[b[i : i + 65536]]) for i in range(0, len(a), 65536)]
+    parts = [
+        np.einsum("nd,nd->n", left.take(a[i : i + 4096], axis=0), right.take(b[i : i + 4096], axis=0))
+        for i in range(0, len(a), 4096)
+    ]
     return np.concatenate(parts or [np.zeros(0)])
 
 
@@ -84,9 +87,11 @@ class Graph:
             near, cosine = np.take_along_axis(near, best, 1), np.take_along_axis(cosine, best, 1)
             between = np.einsum("qad,qbd->qab", self.vectors[near], self.vectors[near])
             chosen = np.zeros(near.shape, dtype=bool)
+            count = np.zeros(len(near), dtype=int)
             for c in range(near.shape[1]):
                 closer = (between[:, c, :c] > cosine[:, c, None]) & chosen[:, :c]
-                chosen[:, c] = (cosine[:, c] > -2) & ~closer.any(axis=1) & (chosen.sum(axis=1) < NEIGHBOURS)
+                chosen[:, c] = (cosine[:, c] > -2) & ~closer.any(axis=1) & (count < NEIGHBOURS)
+                count += chosen[:, c]
             # The nearest entries are linked in any case, so tight groups stay whole.
             chosen[:, :4] |= cosine[:, :4] > -2
             row, column = np.nonzero(chosen)
@@ -94,23 +99,24 @@ class Graph:
             back_to.append(near[row, column])
         a, b = np.concatenate(back_from), np.concatenate(back_to)
         source, target = np.concatenate([a, b]), np.concatenate([b, a])
-        touched = np.unique(source)
+        touched = np.flatnonzero(np.bincount(source))
         old = links[touched]
         source = np.concatenate([source, np.repeat(touched, old.shape[1])])
         target = np.concatenate([target, old.ravel()])
-        both = np.unique((source.astype(np.int64) << 32 | target)[target >= 0])
-        pairs = np.stack([both >> 32, both & 0xFFFFFFFF], axis=1)
-        cosine = cosines_of_pairs(self.vectors, pairs[:, 0], self.vectors, pairs[:, 1])
-        pairs = pairs[np.lexsort([-cosine, pairs[:, 0]])]
-        begins = np.searchsorted(pairs[:, 0], pairs[:, 0])
-        place = np.arange(len(pairs)) - begins
-        count = np.searchsorted(pairs[:, 0], pairs[:, 0], side="right") - begins
+        both = np.sort((source.astype(np.int64) << 32 | target)[target >= 0])
+        both = both[np.diff(both, prepend=-1) > 0]  # each pair once
+        source, target = both >> 32, both & 0xFFFFFFFF
+        cosine = cosines_of_pairs(self.vectors, source, self.vectors, target)
+        target = target[np.lexsort([-cosine, source])]  # the sources are in order already
+        _, begins, count = np.unique(source, return_index=True, return_counts=True)
+        place = np.arange(len(source)) - np.repeat(begins, count)
+        count = np.repeat(count, count)
         width = links.shape[1]
         # A full entry keeps its nearest half and an even choice of the others.
         far = width // 2 + ((place - width // 2) * (width - width // 2)) // np.maximum(count - width // 2, 1)
         slot = np.where((count > width) & (place >= width // 2), far, place)
         links[touched] = -1
-        links[pairs[::-1, 0], slot[::-1]] = pairs[::-1, 1]
+        links[source[::-1], slot[::-1]] = target[::-1]
 
     def _beam(
         self, links: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int, size: int
@@ -134,10 +140,14 @@ class Graph:
             rows = live[:, None]
             fresh = np.sort(np.where((fresh < 0) | (fresh >= size), size, fresh), axis=1)
             fresh[:, 1:][fresh[:, 1:] == fresh[:, :-1]] = size
-            known = seen[rows, fresh]
+            fresh[seen.take(rows * (size + 1) + fresh)] = size
             seen[rows, fresh] = True
-            cosine = np.einsum("qd,qcd->qc", queries[live], self.vectors[np.minimum(fresh, size - 1)])
-            cosine[known] = -2
+            # Most neighbours were met before: only new entries are compared, in as few columns as hold them.
+            fresh = np.sort(fresh, axis=1)[:, : max(1, (fresh < size).sum(axis=1).max())]
+            known = fresh == size
+            row, column = np.nonzero(~known)
+            cosine = np.full(fresh.shape, -2, dtype=np.float32)
+            cosine[row, column] = cosines_of_pairs(queries, live[row], self.vectors, fresh[row, column])
             all_ids = np.hstack([ids[live], np.where(known, -1, fresh)])
             all_cosines = np.hstack([cosines[live], cosine])
             all_opened = np.hstack([opened[live], known])

@@ -109,3 +109,20 @@ def test_graphs_of_vectors_are_not_copied_to_search_tasks(spark, monkeypatch):
     graphs = vector_dedup._build_graphs(tempfile.mkdtemp(prefix="meterline-test-"))
     own = pd.DataFrame({"id": range(300), "copies": 1, "vector": list(vectors), "shard": 0})
     assert graphs(own).memory_usage(deep=True).sum() < 1000
+
+
+def test_a_search_compares_each_entry_with_a_query_once(monkeypatch):
+    vectors = np.random.default_rng(3).normal(size=(900, 8))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    graph, compared = vector_dedup.Graph(vectors), []
+    real = vector_dedup.cosines_of_pairs
+    monkeypatch.setattr(vector_dedup, "cosines_of_pairs", lambda left, a, right, b: compared.extend(zip(a, b, strict=True)) or real(left, a, right, b))
+    graph._search(graph.links[0], vectors[:40].astype(np.float32), np.zeros((40, 1), dtype=np.int32), 32, len(vectors))
+    assert len(compared) == len(set(compared)) > 40 * 32
+
+
+def test_small_graphs_hold_all_links_of_equal_and_single_vectors():
+    one = np.array([[0.6, 0.8]])
+    for vectors in (one, np.repeat(one, 2, axis=0), np.vstack([one, -one, one])):
+        q, e = vector_dedup.linked(vector_dedup.Graph(vectors), vectors, vectors, 0.9)
+        assert set(zip(q, e, strict=True)) == set(zip(*np.nonzero(vectors @ vectors.T >= 0.9), strict=True))
