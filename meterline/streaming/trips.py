@@ -20,7 +20,7 @@ from meterline.operators.ranking import rank_within
 from meterline.plans.fact import clean_trips
 from meterline.plans.quality import distinct_records
 from meterline.schemas import BRONZE_TRIPS, TRIP_COLUMNS
-from meterline.session import limit_scans, path_exists, use_utc
+from meterline.session import cut_lineage, limit_scans, path_exists, use_utc
 from meterline.sources.landing import TRIP_PATTERN
 from meterline.streaming.landed_files import LandedFiles
 
@@ -115,13 +115,26 @@ def _rank_counted(counted: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
+def stored_records(spark: SparkSession, out_path: str, batch: DataFrame) -> DataFrame:
+    """De-duplicated records of the files that ``batch`` carries; no other record can equal one of the batch.
+
+    The list of files has one row a file, so it is sent to where the records are.
+    """
+    files = batch.select("source_file", F.coalesce(file_month("source_file"), F.lit("unknown")).alias("file_month"))
+    files = cut_lineage(files.distinct())
+    months = [r[0] for r in files.select("file_month").distinct().collect()]  # labels
+    stored = spark.read.parquet(out_path).where(F.col("file_month").isin(months))
+    return stored.join(F.broadcast(files), stored["source_file"].eqNullSafe(files["source_file"]), "left_semi")
+
+
 def dedupe_trips(spark: SparkSession, bronze: DataFrame, out_path: str, checkpoint: str) -> None:
     """Write each distinct trip record once to a de-duplicated table as records stream in.
 
     Each batch collapses its own copies, then anti-joins (NULL equal to NULL) the records the
     table already holds, so a re-staged file, or a batch replayed after a restart, adds nothing.
     The table itself is the de-duplication state; it is partitioned by the month named in the
-    file name, so a batch only reads the partitions of the files it carries.
+    file name, so a batch only reads the partitions of the files it carries, and compares its
+    records with those of the same files only.
     """
     keys = TRIP_COLUMNS + ["source_file"]
 
@@ -129,13 +142,7 @@ def dedupe_trips(spark: SparkSession, bronze: DataFrame, out_path: str, checkpoi
         landed = F.coalesce(file_month("source_file"), F.lit("unknown"))
         fresh = distinct_records(batch).select(*keys, "first_load_timestamp").withColumn("file_month", landed)
         if path_exists(spark, out_path):
-            # The months this batch touches: one value per landed month, a handful per batch.
-            months = [r[0] for r in batch.select(landed).distinct().collect()]
-            existing = (
-                spark.read.parquet(out_path)
-                .where(F.col("file_month").isin(months))
-                .select(*keys, "file_month")
-            )
+            existing = stored_records(spark, out_path, batch).select(*keys, "file_month")
             cond = [fresh[c].eqNullSafe(existing[c]) for c in keys + ["file_month"]]
             fresh = fresh.join(existing, cond, "left_anti")
         fresh.write.mode("append").partitionBy("file_month").parquet(out_path)

@@ -8,6 +8,7 @@ import pytest
 
 from compare import assert_matches_sql, duckdb_rows, tables
 from meterline.plans import adhoc, reports, streams
+from meterline.schemas import BRONZE_TRIPS, TRIP_COLUMNS
 from meterline.warehouse.tables import TABLES
 
 # Requests made up for the test; table names are those the warehouse registers.
@@ -138,3 +139,21 @@ def test_layers_can_be_registered_again(spark):
     assert {r.table_name for r in adhoc.create_warehouse_tables(spark, d).collect()} == set(TABLES)
     rows = adhoc.run_query(spark, d, "SELECT COUNT(*) AS n FROM bronze.staging_yellow_trips").first()
     assert rows["n"] > 0
+
+
+def test_dedupe_stream_compares_records_of_the_same_file_only(spark, workdir):
+    from meterline.streaming import trips as S
+
+    def land(name, *files):
+        rows = [(*[None] * len(TRIP_COLUMNS), None, file) for file in files for _ in range(2)]
+        spark.createDataFrame(rows, BRONZE_TRIPS).write.parquet(f"{workdir}/{name}")
+        return spark.read.parquet(f"{workdir}/{name}")
+
+    first, second = "a/yellow_tripdata_2024-01.parquet", "b/yellow_tripdata_2024-01.parquet"
+    out = f"{workdir}/out"
+    land("one", first, None)
+    S.dedupe_trips(spark, S.staged_trip_stream(spark, workdir, "one"), out, f"{workdir}/c1")
+    later = land("two", second, None)
+    assert [r.source_file for r in S.stored_records(spark, out, later).collect()] == [None]
+    S.dedupe_trips(spark, S.staged_trip_stream(spark, workdir, "two"), out, f"{workdir}/c2")
+    assert sorted(str(r.source_file) for r in spark.read.parquet(out).collect()) == ["None", first, second]
